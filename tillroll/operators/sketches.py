@@ -39,6 +39,6 @@ def distinct_sketch(value: ColumnOrName) -> Column:
 
 
 def frequent_values(value: ColumnOrName, at_most: int) -> Column:
-    """Aggregate: the most frequent non-null values, as an array of ``(item, count)`` estimates."""
-    tracked = COUNTERS_PER_VALUE * at_most
-    return F.call_function("approx_top_k", column(value), F.lit(at_most), F.lit(tracked))
+    """Aggregate: the most frequent values, null included, as ``(item, count)`` estimates."""
+    sizes = F.lit(at_most), F.lit(COUNTERS_PER_VALUE * at_most)
+    return F.call_function("approx_top_k", column(value), *sizes)

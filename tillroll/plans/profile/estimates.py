@@ -48,7 +48,7 @@ def estimate_frequent_keys(
         for name in names
     }
     columns = summarize(for_sketching(lines), measures)
-    candidates = columns.select("column_name", "values", F.inline("frequent"))
+    candidates = columns.select("column_name", "values", F.inline("frequent")).dropna()
     frequent = candidates.where(F.col("count") >= F.col("values") * (0.9 * min_share))
     return frequent.selectExpr("column_name", "item AS key_value", "count AS approx_lines")
 
