@@ -1,4 +1,9 @@
-"""The named queries: every public function of ``(spark, data_dir)`` in the library."""
+"""The named queries: every public function of ``(spark, data_dir)`` in the library.
+
+One that stores tables also takes the ``folder`` to keep them in. Called again with the same folder
+it replaces them, or goes on from them if it is an incremental load or a stream. Without a folder
+it starts afresh in scratch storage.
+"""
 
 import importlib
 import inspect
@@ -27,6 +32,11 @@ def purpose(query: Query) -> str:
     return inspect.getdoc(query).splitlines()[0]
 
 
+def stores_tables(query: Query) -> bool:
+    """Whether a query takes a ``folder`` to keep tables in."""
+    return "folder" in inspect.signature(query).parameters
+
+
 def expected_sql(query: Query) -> str | None:
     """The DuckDB SQL beside a query's code that states its result, if SQL can state it."""
     package = query.__module__.rpartition(".")[0]
@@ -35,8 +45,7 @@ def expected_sql(query: Query) -> str | None:
 
 
 def _is_query(member: object) -> bool:
-    return (
-        inspect.isfunction(member)
-        and not member.__name__.startswith("_")
-        and list(inspect.signature(member).parameters) == ["spark", "data_dir"]
-    )
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    parameters = list(inspect.signature(member).parameters)
+    return parameters in (["spark", "data_dir"], ["spark", "data_dir", "folder"])

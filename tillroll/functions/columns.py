@@ -34,6 +34,16 @@ def row_hash(*values: ColumnOrName) -> Column:
     return F.xxhash64(*columns, *[F.isnull(each) for each in columns])
 
 
+def text_digest(*texts: ColumnOrName) -> Column:
+    """32 bytes that can stand in for several texts: their SHA-256, of which no collision is known.
+
+    The lengths are digested too, so it matters which text is null and where each one ends.
+    """
+    columns = [column(text) for text in texts]
+    lengths = [F.coalesce(F.octet_length(each), F.lit(-1)).cast("string") for each in columns]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *columns), 256))
+
+
 def uniform(*values: ColumnOrName) -> Column:
     """A number strictly between 0 and 1 that looks random but depends only on ``values``.
 

@@ -14,6 +14,9 @@ DAY_FIRST_DATE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 DECIMAL_NUMBER = r"\A(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\z"
 
+# The types that can be inferred for a column; each holds all values of those before it.
+TYPES_BY_WIDTH = ["int", "bigint", "double", "string"]
+
 
 def day_first_date(text: ColumnOrName) -> Column:
     """The date that ``text`` spells as dd/MM/yyyy; null unless that is a real day."""
@@ -32,3 +35,19 @@ def decimal_number(text: ColumnOrName) -> Column:
     """A decimal number, with or without exponent, or ``NaN``, as a double."""
     text = column(text)
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+
+
+def type_width(text: ColumnOrName) -> Column:
+    """The place in ``TYPES_BY_WIDTH`` of the narrowest type that holds ``text``; null for null."""
+    text, whole = column(text), whole_number(text, "bigint")
+    return (
+        F.when(~text.rlike(DECIMAL_NUMBER), TYPES_BY_WIDTH.index("string"))
+        .when(whole.between(-(2**31), 2**31 - 1), TYPES_BY_WIDTH.index("int"))
+        .when(whole.isNotNull(), TYPES_BY_WIDTH.index("bigint"))
+        .when(text.isNotNull(), TYPES_BY_WIDTH.index("double"))
+    )
+
+
+def type_name(width: Column) -> Column:
+    """The type of a column whose widest value has this ``type_width``; text if it has no value."""
+    return F.coalesce(F.get(F.lit(TYPES_BY_WIDTH), width), F.lit("string"))

@@ -13,21 +13,13 @@ from tillroll.operators.cleaning import count_copies, parse_dates
 from tillroll.plans.quality.missing import nulls_around_fill
 from tillroll.plans.quality.thresholds import Thresholds
 from tillroll.session import run_together
+from tillroll.sources import files
 from tillroll.sources.csv_files import read_header, read_order_files
-from tillroll.sources.schemas import (
-    DATE_COLUMNS,
-    ORDER_COLUMNS,
-    require_columns,
-    stored_name,
-    working_name,
-)
+from tillroll.sources.schemas import DATE_COLUMNS, require_order_columns, stored_name
 from tillroll.sources.tables import save_table, stage
 
 log = logging.getLogger(__name__)
 
-# Every order column but the line number is used by cleaning or analysis.
-NEEDED_COLUMNS = tuple(name for name in ORDER_COLUMNS if name != "row_id")
-
 
 @dataclass(frozen=True)
 class CleaningReport:
@@ -56,24 +48,29 @@ def clean_orders(
 
     Exact duplicates go, order dates are read, missing postal codes become the median code, and only
     records with an amount within the outlier fences stay. The saved columns carry the header's
-    names with underscores for spaces; columns the library doesn't know pass through as text.
+    names with underscores for spaces; further columns pass through with inferred types.
 
     The header is taken from the files, which must all agree on it, unless ``header`` declares it.
-    The CSV text is parsed and shuffled once; all later passes read the staged unique records.
+    With ``strict_dates`` an unreadable date fails the job before it touches ``target``.
+    The CSV text is shuffled once; all later passes read the staged unique records.
     """
+    files.require_apart(spark, source, target)
     fields = header or read_header(spark, source)
-    require_columns(fields, NEEDED_COLUMNS, f"the header in {source}")
+    require_order_columns(fields, f"the header in {source}")
     records = read_order_files(spark, source, fields, check_headers=header is None)
     counted = stage(count_copies(records), "unique-records")
     unique = counted.drop("copies")
+    if strict_dates:
+        parse_dates(unique, DATE_COLUMNS, strict=True).agg(*map(F.max, DATE_COLUMNS)).first()
 
     thresholds = Thresholds.of(unique)
-    cleaned = thresholds.apply(unique, strict_dates).toDF(*map(stored_name, fields))
+    cleaned = thresholds.apply(unique).toDF(*map(stored_name, fields))
+    codes_filled = thresholds.median_postal_code is not None
     done = run_together(
         spark,
         {
             "table": partial(save_table, cleaned, target),
-            "nulls": nulls_around_fill(unique).collect,
+            "nulls": nulls_around_fill(unique, codes_filled).collect,
             "counts": _record_counts(counted, thresholds).first,
         },
     )
@@ -88,18 +85,6 @@ def clean_orders(
     return report
 
 
-def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
-    """The cleaned table at ``path``, under the library's working names."""
-    stored = spark.read.parquet(path)
-    require_columns(stored.columns, NEEDED_COLUMNS, f"the table {path}")
-    return stored.toDF(*map(working_name, stored.columns))
-
-
-def read_for_analysis(spark: SparkSession, path: str) -> DataFrame:
-    """The cleaned table at ``path`` with both dates read; it stores the ship date as text."""
-    return parse_dates(read_cleaned(spark, path), DATE_COLUMNS)
-
-
 def _record_counts(counted: DataFrame, thresholds: Thresholds) -> DataFrame:
     kept = thresholds.fences.keeps("sales")
     return counted.agg(

@@ -5,10 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from tillroll.jobs.cleaning import clean_orders, read_for_analysis
+from tillroll.jobs.cleaning import clean_orders
 from tillroll.jobs.reporting import save_reports
 from tillroll.plans.star.schema import Star
 from tillroll.sources import files
+from tillroll.sources.cleaned import read_for_analysis
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +21,7 @@ def refresh(spark: SparkSession, source: str, target: str) -> list[str]:
     skipped while they stay the same. The note is withdrawn before the stage writes anything, so
     half-written output is always redone. Returns the names of the stages that had to run.
     """
+    files.require_apart(spark, source, target)
     cleaned, star, reports = (f"{target}/{name}" for name in ("cleaned", "star", "reports"))
     stages: dict[str, Callable[[], object]] = {
         "cleaned": lambda: clean_orders(spark, source, cleaned),

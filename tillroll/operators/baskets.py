@@ -10,7 +10,7 @@ BLOCK_SIZE = 256
 
 
 def recurring_pairs(contents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The pairs ``item_a < item_b`` that two or more baskets hold, with their number of ``baskets``.
+    """The pairs ``item_a < item_b`` that two or more baskets hold, and how many ``baskets``.
 
     ``contents`` has one row per ``basket`` and ``item`` and is read several times.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import known
-from tillroll.functions.columns import ColumnOrName, column, quoted
+from tillroll.functions.columns import ColumnOrName, column, text_digest
 from tillroll.functions.parsing import day_first_date
 from tillroll.operators.quantiles import exact_quantiles
 
@@ -19,13 +19,27 @@ FENCE_FACTOR = 1.5
 Number = TypeVar("Number", float, Column)
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
+def count_copies(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct row, with the number of its ``copies``.
 
     Null equals null, NaN equals NaN and 0.0 equals -0.0. Copies are counted before the shuffle, so
     a row that is repeated any number of times travels once per task.
+
+    With ``keep`` only these columns are returned. The others still tell rows apart, but their text
+    travels as one digest, which spares most of the shuffle.
     """
-    return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))
+    keep = rows.columns if keep is None else keep
+    unwanted = [name for name, kind in rows.dtypes if kind == "string" and name not in keep]
+    identity = [column(name) for name in rows.columns if name not in unwanted]
+    if unwanted:
+        identity.append(text_digest(*unwanted))
+    counted = rows.groupBy(identity).agg(F.count("*").alias("copies"))
+    return counted.select(*map(column, keep), "copies")
+
+
+def unique_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` of every distinct row."""
+    return count_copies(rows, keep).drop("copies")
 
 
 def parse_dates(rows: DataFrame, names: Sequence[str], strict: bool = False) -> DataFrame:

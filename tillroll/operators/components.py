@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Returns ``node`` and ``component``. A component's smallest node has no row: it labels itself.
     """
-    edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
+    edges = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
     for step in cycle((_large_star, _small_star)):
         edges = materialize(edges.where("high != low").distinct())
         parents = _parents(edges)

@@ -1,18 +1,25 @@
 """One k-means model per group, all fitted in the same passes over the points.
 
-The models are rows of a table that is joined to the points in every pass, so neither the number of
-groups nor the size of one is limited by a single machine.
+Each group is first condensed to a weighted grid of bounded size, and one task fits that. The models
+then become rows of a table that is joined to all points and refined until it has settled on them,
+so neither the number of groups nor the size of one is limited by a single machine.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from tillroll.functions.columns import uniform
 from tillroll.operators.joins import Lookup
 from tillroll.operators.kmeans import MAX_ITERATIONS, SETTLED_SHARE, mean_point, nearest_of
 
+# Cells are a fifth of a deviation wide near the mean and widen in proportion further out. The
+# z-scores of ten billion points then fit in 125 cells per feature.
+CELLS_PER_DEVIATION = 5
+
 # A smaller squared distance is only the rounding of a mean: the point lies on its centre.
 ON_CENTRE = 1e-24
 
@@ -22,17 +29,15 @@ def cluster_per_group(
 ) -> DataFrame:
     """Add each point's ``cluster``, 0 to k - 1, within its ``group``.
 
-    A model starts with one centre and gains one per pass, drawn among its points in proportion to
-    their squared distance (k-means++), until it has ``k`` or one per distinct point. A cluster that
-    runs empty is replaced the same way. ``points`` should be materialized and standardised.
+    A group gets ``k`` non-empty clusters, or one per distinct point if it has fewer. ``points``
+    should be materialized, and standardised within each group.
     """
-    start = points.groupBy(group).agg(F.array(mean_point(features)).alias("centres"))
+    start = _fit_on_grid(points, group, features, k, seed)
     start = start.selectExpr("*", "slice(centres, 1, 0) AS previous", "false AS settled")
     models = Lookup(start, [group])
-    for iteration in range(MAX_ITERATIONS):
+    for _ in range(MAX_ITERATIONS):
         placed = models.join(points.select(group, *features)).where("NOT settled")
-        luck = -F.log(uniform(F.lit(seed), F.lit(iteration), *features))
-        moved = _next_models(models.join(_measure(placed, group, features, k, luck)), group, k)
+        moved = _next_models(models.join(_measure(placed, group, features, k)), group, k)
         everything = moved.unionByName(models.table.where("settled")).repartition(group)
         models = Lookup(everything, [group], moving=F.count_if(~F.col("settled")))
         if not models.measured["moving"]:
@@ -41,46 +46,80 @@ def cluster_per_group(
     return models.join(points).select(*points.columns, cluster.alias("cluster"))
 
 
+def _fit_on_grid(
+    points: DataFrame, group: str, features: Sequence[str], k: int, seed: int
+) -> DataFrame:
+    """Per group, up to ``k`` ``centres`` from k-means++ on the means of its grid cells."""
+
+    # Nested, so that it travels with the task and the executors need no copy of this package.
+    def fit(cells: pa.Table) -> pa.Table:
+        places, sizes = np.array(cells["mean"].to_pylist()), cells["size"].to_numpy()
+        in_order = np.lexsort(places.T)
+        places, sizes = places[in_order], sizes[in_order]
+
+        def costs(centres: list[np.ndarray]) -> np.ndarray:
+            return np.array([np.square(places - centre).sum(axis=1) for centre in centres])
+
+        random, odds, centres = np.random.default_rng(seed), sizes, []
+        while len(centres) < k and odds.any():
+            centres.append(random.choice(places, p=odds / odds.sum()))
+            odds = sizes * costs(centres).min(axis=0)
+        for _ in range(MAX_ITERATIONS):
+            labels, before = costs(centres).argmin(axis=0), centres
+            centres = [np.average(places, 0, sizes * (labels == n)) for n in np.unique(labels)]
+            if np.array_equal(centres, before):
+                break
+        return pa.table({group: cells[group][:1], "centres": [np.array(centres).tolist()]})
+
+    grid = [F.rint(F.asinh(name) * CELLS_PER_DEVIATION) for name in features]
+    condensed = points.groupBy(group, *grid).agg(
+        mean_point(features).alias("mean"), F.count("*").alias("size")
+    )
+    schema = StructType([points.schema[group]]).add("centres", ArrayType(ArrayType(DoubleType())))
+    by_group = condensed.select(group, "mean", "size").groupBy(group)
+    return by_group.applyInArrow(fit, schema.toNullable())
+
+
 def _nearest(features: Sequence[str], centres: str, k: int) -> Column:
     axes = range(len(features))
     return nearest_of(features, {n: [f"get({centres}, {n})[{a}]" for a in axes] for n in range(k)})
 
 
-def _measure(
-    placed: DataFrame, group: str, features: Sequence[str], k: int, luck: Column
-) -> DataFrame:
-    """Per group: its clusters' means, the share of points just reassigned, and a drawn point."""
-    placed = placed.withColumn("near", _nearest(features, "centres", k))
-    before = _nearest(features, "previous", k)["cluster"]
-    claim = F.when(F.col("near.cost") > ON_CENTRE, F.col("near.cost") / luck)
-    placed = placed.select(
-        group, *features, "near.cluster", before.alias("before"), claim.alias("claim")
+def _measure(placed: DataFrame, group: str, features: Sequence[str], k: int) -> DataFrame:
+    """Per group: its clusters' means, the share of points just reassigned, and the farthest one."""
+    placed = placed.withColumn("near", _nearest(features, "centres", k)).select(
+        group,
+        *features,
+        "near.cluster",
+        _nearest(features, "previous", k)["cluster"].alias("before"),
+        F.when(F.col("near.cost") > ON_CENTRE, F.col("near.cost")).alias("cost"),
     )
     clusters = placed.groupBy(group, "cluster").agg(
         mean_point(features).alias("mean"),
         F.expr("count(*) AS size"),
         F.expr("count_if(cluster != before) AS moved"),
-        F.expr("max(claim) AS claim"),
-        F.array(*[F.max_by(name, "claim") for name in features]).alias("drawn"),
+        F.expr("max(cost) AS cost"),
+        F.array(*[F.max_by(name, "cost") for name in features]).alias("farthest"),
     )
     return clusters.groupBy(group).agg(
         F.expr("sort_array(collect_list(struct(cluster, mean))).mean AS means"),
         F.expr("sum(moved) / sum(size) AS moved"),
-        F.expr("max_by(drawn, claim) AS drawn"),
+        F.expr("max_by(farthest, cost) AS farthest"),
     )
 
 
 def _next_models(measured: DataFrame, group: str, k: int) -> DataFrame:
-    """A settled model keeps the centres that were shown to be so; the others move or grow."""
-    grows = f"size(means) < {k} AND drawn IS NOT NULL"
-    same_clusters = "size(previous) = size(centres) AND size(centres) = size(means)"
-    settled = f"NOT ({grows}) AND {same_clusters} AND moved <= {SETTLED_SHARE}"
+    """A settled model keeps the centres that were shown to be so; the others move to the means.
+
+    One that is short of clusters also gains a centre, on the point farthest from the others.
+    """
+    grows = F.expr(f"size(means) < {k} AND farthest IS NOT NULL")
+    same_clusters = F.expr("size(previous) = size(centres) AND size(centres) = size(means)")
+    settled = ~grows & same_clusters & (F.col("moved") <= SETTLED_SHARE)
+    moved_on = F.when(grows, F.array_append("means", F.col("farthest"))).otherwise(F.col("means"))
     return measured.select(
         group,
-        F.expr(
-            f"CASE WHEN {settled} THEN previous WHEN {grows} THEN array_append(means, drawn)"
-            " ELSE means END AS centres"
-        ),
-        F.expr(f"if({grows}, slice(centres, 1, 0), centres) AS previous"),
-        F.expr(f"{settled} AS settled"),
+        F.when(settled, F.col("previous")).otherwise(moved_on).alias("centres"),
+        F.when(grows, F.slice("centres", 1, 0)).otherwise(F.col("centres")).alias("previous"),
+        settled.alias("settled"),
     )

@@ -139,10 +139,11 @@ def rfm_by_market_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_segment_summary(read_table(spark, data_dir, "order_history"))
 
 
-def customer_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_strategy(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write one campaign list per marketing strategy and return all customers with theirs."""
+    folder = folder or scratch_folder(spark, "campaign-lists")
     lines = read_table(spark, data_dir, "order_history")
-    return save_campaign_lists(lines, scratch_folder(spark, "campaign-lists"))
+    return save_campaign_lists(lines, folder)
 
 
 def rfm_quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:

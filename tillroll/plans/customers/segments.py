@@ -83,7 +83,10 @@ def rfm_segments_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments_within(read_table(spark, data_dir, "order_history"), "state")
 
 
-def score_with_saved_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_saved_segments(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Today's customers placed in the segments that were fitted and saved as of a year ago."""
+    folder = folder or scratch_folder(spark, "segment-model")
     lines = read_table(spark, data_dir, "order_history")
-    return score_with_earlier_model(lines, scratch_folder(spark, "segment-model"))
+    return score_with_earlier_model(lines, folder)

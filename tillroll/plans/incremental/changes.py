@@ -57,11 +57,15 @@ def merge_changes(table: KeyedTable, changes: DataFrame) -> MergeReport:
     return report
 
 
-def store_monthly_report(report: KeyedTable, history: DataFrame) -> None:
-    """Store lines and sales per month twice: as first reported (before) and as restated (after)."""
-    months = _per_month(history.withColumn("sign", F.lit(1)))
-    before = "lines AS lines_before", "sales AS sales_before"
-    report.replace(months.selectExpr(*MONTH, *before, "lines AS lines_after", "sales AS sales_after"))
+def first_monthly_report(history: DataFrame) -> DataFrame:
+    """Lines and sales per month, twice: as first reported (before) and as restated (after)."""
+    return _per_month(history.withColumn("sign", F.lit(1))).selectExpr(
+        *MONTH,
+        "lines AS lines_before",
+        "sales AS sales_before",
+        "lines AS lines_after",
+        "sales AS sales_after",
+    )
 
 
 def restate_monthly_report(report: KeyedTable, history: DataFrame, changes: DataFrame) -> None:
@@ -75,7 +79,8 @@ def restate_monthly_report(report: KeyedTable, history: DataFrame, changes: Data
     shifts = _per_month(leaving.union(entering)).withColumn("affected", F.lit(True))
     # A month restated earlier goes back if the change that entered it has been superseded since.
     restated = "lines_after != lines_before OR sales_after != sales_before AS affected"
-    stored = report.read().selectExpr("*", "lines_before AS lines", "sales_before AS sales", restated)
+    as_first_reported = "lines_before AS lines", "sales_before AS sales"
+    stored = report.read().selectExpr("*", *as_first_reported, restated)
     months = (
         stored.unionByName(shifts, allowMissingColumns=True)
         .groupBy(MONTH)
@@ -99,18 +104,22 @@ def _per_month(signed_lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_order_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A stored copy of the history with the log of corrections merged into it."""
-    table = KeyedTable(spark, scratch_folder(spark, "merged-history"), ["row_id"])
-    table.replace(read_table(spark, data_dir, "order_history"))
+    folder = folder or scratch_folder(spark, "merged-history")
+    table = KeyedTable(spark, folder, ["row_id"])
+    table.start_from(read_table(spark, data_dir, "order_history"))
     merge_changes(table, read_table(spark, data_dir, "order_changes"))
     return table.read()
 
 
-def refresh_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_monthly_sales(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The stored monthly sales report before and after the corrections."""
+    folder = folder or scratch_folder(spark, "monthly-report")
     history = read_table(spark, data_dir, "order_history")
-    report = KeyedTable(spark, scratch_folder(spark, "monthly-report"), MONTH)
-    store_monthly_report(report, history)
+    report = KeyedTable(spark, folder, MONTH)
+    report.start_from(first_monthly_report(history))
     restate_monthly_report(report, history, read_table(spark, data_dir, "order_changes"))
     return report.read()

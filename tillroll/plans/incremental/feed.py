@@ -61,9 +61,8 @@ def load_customer_totals(feed: DataFrame, history: DataFrame, folder: str) -> Da
     """
     spark, ledger = feed.sparkSession, f"{folder}/ledger"
     totals = KeyedTable(spark, f"{folder}/totals", ["customer_id"])
-    if not totals.exists():
-        zero = F.lit(0).cast("bigint")
-        totals.replace(customer_totals(history).withColumns({"new_lines": zero, LOAD_NO: zero}))
+    zero = F.lit(0).cast("bigint")
+    totals.start_from(customer_totals(history).withColumns({"new_lines": zero, LOAD_NO: zero}))
     load_no = (totals.read().agg(F.max(LOAD_NO)).first()[0] or 0) + 1
 
     lines = feed.select("row_id", "customer_id", "order_date", "sales").distinct()
@@ -80,26 +79,29 @@ def load_customer_totals(feed: DataFrame, history: DataFrame, folder: str) -> Da
     return totals.read()
 
 
-def append_cleaned_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_cleaned_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The feed's new lines, cleaned by the raw extract's thresholds and appended to the history."""
-    folder = scratch_folder(spark, "appended-history")
-    save_table(read_table(spark, data_dir, "order_history"), f"{folder}/lines")
+    folder = folder or scratch_folder(spark, "appended-history")
+    if not files.is_finished(spark, f"{folder}/lines"):
+        save_table(read_table(spark, data_dir, "order_history"), f"{folder}/lines")
     baseline, feed = (read_table(spark, data_dir, name) for name in ("raw_orders", "order_feed"))
     thresholds = Thresholds.stored(f"{folder}/thresholds.json", baseline)
     return append_new_lines(feed, f"{folder}/lines", thresholds)
 
 
-def upsert_customer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_customer_dim(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A stored dimension with one row per customer, brought up to date from the feed."""
+    folder = folder or scratch_folder(spark, "customers")
     history = read_table(spark, data_dir, "order_history")
-    dimension = KeyedTable(spark, scratch_folder(spark, "customers"), ["customer_id"])
-    dimension.replace(latest_customer_versions(history, ["customer_id"], "order_date", "row_id"))
+    dimension = KeyedTable(spark, folder, ["customer_id"])
+    dimension.start_from(latest_customer_versions(history, ["customer_id"], "order_date", "row_id"))
     return upsert_customers(dimension, read_table(spark, data_dir, "order_feed"))
 
 
-def refresh_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_rfm(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fresh recency, frequency and monetary values, from stored totals and the feed's new lines."""
+    folder = folder or scratch_folder(spark, "customer-totals")
     feed, history = (read_table(spark, data_dir, name) for name in ("order_feed", "order_history"))
-    totals = load_customer_totals(feed, history, scratch_folder(spark, "customer-totals"))
+    totals = load_customer_totals(feed, history, folder)
     customers = with_measures(totals, latest(totals, "last_order_date"))
     return customers.select(*reported_measures(), "new_lines")

@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import all_of
-from tillroll.functions.parsing import DECIMAL_NUMBER, day_first_date, decimal_number, whole_number
+from tillroll.functions.parsing import (
+    day_first_date,
+    decimal_number,
+    type_name,
+    type_width,
+    whole_number,
+)
 from tillroll.operators.cleaning import parse_dates
 from tillroll.operators.joins import Lookup
 from tillroll.scratch import scratch_folder
@@ -22,9 +28,6 @@ from tillroll.sources.tables import read_table, save_tables, stage
 
 log = logging.getLogger(__name__)
 
-# The types a CSV column can have; each holds all values of those before it.
-TYPES_BY_WIDTH = ["int", "bigint", "double", "string"]
-
 
 def record_lines(csv_lines: DataFrame) -> DataFrame:
     """The lines that hold a record: all but the first of each file and blank ones."""
@@ -49,12 +52,11 @@ def infer_file_schemas(csv_lines: DataFrame) -> DataFrame:
     value = F.when(F.isnull("headings"), F.col("text"))
     # Grouping by the heading keeps text out of the aggregate's buffer, which would force a sort.
     parts = values.groupBy("file_name", "n", heading.alias("heading")).agg(
-        F.max(_type_width(value)).alias("width"), F.count(value).alias("filled")
+        F.max(type_width(value)).alias("width"), F.count(value).alias("filled")
     )
-    inferred_type = F.coalesce(F.get(F.lit(TYPES_BY_WIDTH), F.max("width")), F.lit("string"))
     columns = parts.groupBy("file_name", (F.col("n") + 1).alias("position")).agg(
         F.translate(F.max("heading"), " ", "_").alias("column_name"),
-        inferred_type.alias("inferred_type"),
+        type_name(F.max("width")).alias("inferred_type"),
         F.sum("filled").alias("filled"),
     )
     return columns.where("column_name IS NOT NULL")
@@ -97,25 +99,14 @@ def load_with_quarantine(csv_lines: DataFrame, folder: str) -> dict[str, DataFra
     good = F.isnull("reason")
     tables = {"accepted": typed_records(checked.where(good)), "quarantine": checked.where(~good)}
     saved = save_tables(tables, folder)
-    counted = saved | {"checked": record_lines(csv_lines)}
-    counts = run_together(checked.sparkSession, {name: rows.count for name, rows in counted.items()})
+    parts = saved | {"checked": record_lines(csv_lines)}
+    counts = run_together(checked.sparkSession, {name: rows.count for name, rows in parts.items()})
     log.info("CSV lines: %s", counts)
     if counts["accepted"] + counts["quarantine"] != counts["checked"]:
         raise RuntimeError(f"accepted and quarantined lines don't add up: {counts}")
     return saved
 
 
-def _type_width(text: Column) -> Column:
-    """The place in ``TYPES_BY_WIDTH`` of the narrowest type that holds ``text``; null for null."""
-    whole = whole_number(text, "bigint")
-    return (
-        F.when(~text.rlike(DECIMAL_NUMBER), TYPES_BY_WIDTH.index("string"))
-        .when(whole.between(-(2**31), 2**31 - 1), TYPES_BY_WIDTH.index("int"))
-        .when(whole.isNotNull(), TYPES_BY_WIDTH.index("bigint"))
-        .when(text.isNotNull(), TYPES_BY_WIDTH.index("double"))
-    )
-
-
 def csv_typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The received CSV lines as typed order lines, each with the file and line it came from."""
     return typed_records(record_lines(read_table(spark, data_dir, "order_csv_lines")))
@@ -126,7 +117,8 @@ def csv_schema_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_file_schemas(read_table(spark, data_dir, "order_csv_lines"))
 
 
-def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the valid CSV lines, and return those set aside with the reason for each."""
+    folder = folder or scratch_folder(spark, "csv-load")
     csv_lines = read_table(spark, data_dir, "order_csv_lines")
-    return load_with_quarantine(csv_lines, scratch_folder(spark, "csv-load"))["quarantine"]
+    return load_with_quarantine(csv_lines, folder)["quarantine"]

@@ -93,7 +93,10 @@ def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_frequent_keys(lines, ["customer_id", "product_id", "postal_code"])
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Estimated customers and orders per month, quarter and year, from stored monthly sketches."""
+    folder = folder or scratch_folder(spark, "monthly-sketches")
     sketches = monthly_activity_sketches(read_table(spark, data_dir, "order_history"))
-    return activity_by_period(save_table(sketches, scratch_folder(spark, "monthly-sketches")))
+    return activity_by_period(save_table(sketches, folder))

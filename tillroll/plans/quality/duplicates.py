@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import tally
-from tillroll.operators.cleaning import count_copies, parse_dates
+from tillroll.operators.cleaning import count_copies, parse_dates, unique_rows
 from tillroll.sources.schemas import DATE_COLUMNS
 from tillroll.sources.tables import read_table
 
 
 def count_duplicates(raw: DataFrame) -> DataFrame:
     """One row: all, unique and surplus rows, and the row ids that several unique rows share."""
-    by_id = count_copies(raw).groupBy("row_id")
+    by_id = count_copies(raw, ["row_id"]).groupBy("row_id")
     ids = by_id.agg(F.sum("copies").alias("copies"), F.count("*").alias("variants"))
     return ids.agg(
         tally("copies").alias("total_rows"),
@@ -23,7 +23,8 @@ def count_duplicates(raw: DataFrame) -> DataFrame:
 
 def find_inconsistent_orders(raw: DataFrame) -> DataFrame:
     """Orders with several customers, dates or postal codes, or with lines shipped too early."""
-    lines = parse_dates(raw.where("order_id IS NOT NULL").distinct(), DATE_COLUMNS)
+    compared = ["order_id", "customer_id", "postal_code", *DATE_COLUMNS]
+    lines = parse_dates(unique_rows(raw.where("order_id IS NOT NULL"), compared), DATE_COLUMNS)
     # Most orders shrink to one row here, before the distinct counts multiply the rows.
     variants = lines.groupBy("order_id", "customer_id", "order_date", "postal_code").agg(
         F.count("*").alias("lines"),

@@ -1,11 +1,11 @@
 """Missing and unreadable values, and two ways to fill missing postal codes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import column
+from tillroll.functions.columns import all_of, column
 from tillroll.functions.parsing import day_first_date
-from tillroll.operators.cleaning import fill_missing, median, parse_dates
+from tillroll.operators.cleaning import fill_missing, median, parse_dates, unique_rows
 from tillroll.operators.joins import Lookup
 from tillroll.operators.profiling import summarize
 from tillroll.operators.ranking import first_per_group
@@ -27,23 +27,32 @@ def with_date_status(raw: DataFrame, strict: bool = False) -> DataFrame:
     return parse_dates(flagged, DATE_COLUMNS, strict).withColumns(statuses)
 
 
-def nulls_around_fill(unique: DataFrame) -> DataFrame:
+def nulls_around_fill(unique: DataFrame, codes_filled: bool) -> DataFrame:
     """Each column's nulls with both dates read, and as the rows go on to outlier removal.
 
-    By then the postal codes are filled, if there is any code to take the median of, and the ship
-    date is still its original text. Both counts come from one pass.
+    By then the ship date is still its original text. ``codes_filled`` tells whether there was any
+    postal code to take the median of. Both counts come from one pass.
     """
     measures = {}
     for name in unique.columns:
-        as_given = F.count_if(column(name).isNull())
-        before = F.count_if(day_first_date(name).isNull()) if name in DATE_COLUMNS else as_given
-        after = before if name == "order_date" else as_given
-        if name == "postal_code":
-            after = F.when(F.count(name) > 0, 0).otherwise(as_given)
+        before = F.count_if(_as_read(name).isNull())
+        after = F.count_if(column(name).isNull()) if name == "ship_date" else before
+        if name == "postal_code" and codes_filled:
+            after = F.lit(0)
         measures[name] = {"nulls_before": before, "nulls_after": after}
     return summarize(unique, measures)
 
 
+def count_missing(raw: DataFrame) -> DataFrame:
+    """``nulls_around_fill`` for an extract that still has its duplicates.
+
+    A complete row adds to no count, so only the few others are shuffled to find their copies.
+    """
+    complete = all_of(_as_read(name).isNotNull() for name in raw.columns)
+    any_code = not raw.where("postal_code IS NOT NULL").isEmpty()
+    return nulls_around_fill(raw.where(~complete).distinct(), any_code)
+
+
 def fill_with_median_code(raw: DataFrame) -> DataFrame:
     """The unique rows, with the median in place of missing postal codes and ``was_filled``."""
     unique = stage(raw.distinct(), "unique-lines")
@@ -54,18 +63,19 @@ def fill_with_median_code(raw: DataFrame) -> DataFrame:
 
 def repair_codes_by_city(raw: DataFrame) -> DataFrame:
     """A code for each unique row that lacks one: its city's most frequent, or else the median."""
-    unique = stage(raw.distinct().select("row_id", *PLACE, "postal_code"), "unique-places")
+    unique = stage(unique_rows(raw, ["row_id", *PLACE, "postal_code"]), "unique-places")
     uses = unique.dropna(subset=[*PLACE, "postal_code"]).groupBy(*PLACE, "postal_code").count()
     usual = first_per_group(uses, PLACE, [F.desc("count"), "postal_code"]).drop("count")
     lacking = unique.where("postal_code IS NULL").drop("postal_code")
     matched = Lookup(usual, PLACE).join(lacking, "left")
     city_code, median_code = F.col("postal_code"), F.lit(median(unique, "postal_code")).cast("int")
-    return matched.select(
-        "row_id",
-        *PLACE,
-        F.coalesce(city_code, median_code).alias("postal_code"),
-        F.when(city_code.isNotNull(), "city").when(median_code.isNotNull(), "median").alias("source"),
-    )
+    code = F.coalesce(city_code, median_code)
+    source = F.when(city_code.isNotNull(), "city").when(median_code.isNotNull(), "median")
+    return matched.select("row_id", *PLACE, code.alias("postal_code"), source.alias("source"))
+
+
+def _as_read(name: str) -> Column:
+    return day_first_date(name) if name in DATE_COLUMNS else column(name)
 
 
 def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +86,7 @@ def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of the raw extract, before and after the postal code fill."""
-    return nulls_around_fill(read_table(spark, data_dir, "raw_orders").distinct())
+    return count_missing(read_table(spark, data_dir, "raw_orders"))
 
 
 def fill_postal_median(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import known, tally, total
 from tillroll.functions.parsing import day_first_date
-from tillroll.operators.cleaning import QUARTILES, Fences, count_copies, fences_around, outlier_side
+from tillroll.operators.cleaning import (
+    QUARTILES,
+    Fences,
+    count_copies,
+    fences_around,
+    outlier_side,
+    unique_rows,
+)
 from tillroll.operators.joins import Lookup
 from tillroll.operators.quantiles import quantile, value_distribution
 from tillroll.operators.sketches import estimated_quantiles, for_sketching
@@ -20,7 +27,7 @@ TRIM_SCHEMA = (
 
 def count_outliers(raw: DataFrame) -> DataFrame:
     """One row: the unique rows' exact quartiles and fences, and how many lie on each side."""
-    amounts = materialize(raw.distinct().select("sales"))
+    amounts = materialize(unique_rows(raw, ["sales"]))
     fences = Fences.of(amounts, "sales")
     side = fences.side("sales")
     return amounts.agg(
@@ -47,7 +54,8 @@ def outliers_within(lines: DataFrame, group: str) -> DataFrame:
 def monthly_cleaning_impact(raw: DataFrame) -> DataFrame:
     """Per order month, the lines and revenue that each cleaning step removes or changes."""
     month = F.trunc(day_first_date("order_date"), "month").alias("order_month")
-    unique = materialize(count_copies(raw).select(month, "postal_code", "sales", "copies"))
+    counted = count_copies(raw, ["order_date", "postal_code", "sales"])
+    unique = materialize(counted.select(month, "postal_code", "sales", "copies"))
     kept = Fences.of(unique, "sales").keeps("sales")
     return unique.groupBy("order_month").agg(
         F.sum("copies").alias("raw_lines"),
@@ -84,7 +92,7 @@ def trim_until_stable(raw: DataFrame) -> DataFrame:
     The lines are read once. What remains after any pass is a range of the ranked distinct amounts,
     so each pass only queries that much smaller table.
     """
-    remaining = materialize(value_distribution(raw.distinct(), [], "sales"))
+    remaining = materialize(value_distribution(unique_rows(raw, ["sales"]), [], "sales"))
     so_far, lines = F.col("values_so_far"), F.col("values")
     extent = tally(lines), F.min(so_far - lines), total(F.col("sales") * lines)
     lines_in, trimmed_below, _ = remaining.agg(*extent).first()
@@ -109,8 +117,8 @@ def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outliers_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts that are extreme in their own sub-category, so desks aren't judged against pens."""
-    unique = read_table(spark, data_dir, "raw_orders").distinct()
-    lines = materialize(unique.select("row_id", "product_id", "sub_category", "sales"))
+    raw = read_table(spark, data_dir, "raw_orders")
+    lines = materialize(unique_rows(raw, ["row_id", "product_id", "sub_category", "sales"]))
     return outliers_within(lines, "sub_category")
 
 
@@ -119,10 +127,13 @@ def cleaning_impact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_cleaning_impact(read_table(spark, data_dir, "raw_orders"))
 
 
-def approx_outlier_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_outlier_removal(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Remove the raw extract's outliers by estimated quartiles, and report the fences applied."""
+    folder = folder or scratch_folder(spark, "kept-lines")
     raw = read_table(spark, data_dir, "raw_orders")
-    return remove_outliers_approximately(raw, scratch_folder(spark, "kept-lines"))
+    return remove_outliers_approximately(raw, folder)
 
 
 def repeated_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:

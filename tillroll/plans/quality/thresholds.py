@@ -2,12 +2,13 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.cleaning import QUARTILES, Fences, fill_missing, parse_dates
+from tillroll.operators.cleaning import QUARTILES, Fences, fill_missing, parse_dates, unique_rows
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.scratch import materialize
 from tillroll.sources import files
+from tillroll.sources.tables import read_table, stage
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class Thresholds:
         saved = files.read_json(baseline.sparkSession, path)
         if saved is not None:
             return cls(**saved)
-        thresholds = cls.of(materialize(baseline.distinct().select("postal_code", "sales")))
+        thresholds = cls.of(materialize(unique_rows(baseline, ["postal_code", "sales"])))
         files.write_json(baseline.sparkSession, path, asdict(thresholds))
         return thresholds
 
@@ -39,8 +40,19 @@ class Thresholds:
         """The outlier fences for sales."""
         return Fences(self.q1, self.q3)
 
-    def apply(self, lines: DataFrame, strict_dates: bool = False) -> DataFrame:
+    def apply(self, lines: DataFrame) -> DataFrame:
         """Read the order date, fill missing postal codes and keep the lines within the fences."""
-        dated = parse_dates(lines, ["order_date"], strict_dates)
+        dated = parse_dates(lines, ["order_date"])
         filled = fill_missing(dated, "postal_code", self.median_postal_code)
         return filled.where(self.fences.keeps("sales"))
+
+
+def clean_lines(raw: DataFrame) -> DataFrame:
+    """An extract's unique rows, cleaned by their own thresholds."""
+    unique = stage(raw.distinct(), "unique-lines")
+    return Thresholds.of(unique).apply(unique)
+
+
+def clean_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw extract without duplicates and outliers, its order dates read and codes filled."""
+    return clean_lines(read_table(spark, data_dir, "raw_orders"))

@@ -8,6 +8,7 @@ from tillroll.operators.baskets import recurring_pairs
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import Lookup, join_on
 from tillroll.operators.ranking import running_totals, top_per_group
+from tillroll.plans.star.versions import current_products
 from tillroll.scratch import materialize
 from tillroll.sources.tables import read_table
 
@@ -37,6 +38,23 @@ def best_sellers(lines: DataFrame, by: str, n: int = 20) -> DataFrame:
     )
 
 
+def current_product_sales(lines: DataFrame) -> DataFrame:
+    """Lines and sales per category and name that the products have now, best first.
+
+    Unlike the standard category report this one adds up to the fact table: a renamed product counts
+    once, and lines without a product id are reported under no category and no name.
+    """
+    sold = lines.groupBy("product_id").agg(
+        F.count("*").alias("lines"), total("sales").alias("sales")
+    )
+    report = (
+        sold.join(current_products(lines), "product_id", "left")
+        .groupBy("category", "product_name")
+        .agg(F.sum("lines").alias("lines"), total("sales").alias("total_sales"))
+    )
+    return report.orderBy("category", cents("total_sales").desc(), "product_name")
+
+
 def abc_classes(lines: DataFrame) -> DataFrame:
     """All products ranked by revenue, with their cumulative share and class.
 
@@ -113,6 +131,11 @@ def best_sellers_per_subcategory(spark: SparkSession, data_dir: str) -> DataFram
     return best_sellers(read_table(spark, data_dir, "order_history"), "sub_category")
 
 
+def sales_by_current_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products of each category under their current names, with every line counted once."""
+    return current_product_sales(read_table(spark, data_dir, "order_history"))
+
+
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products by revenue, classed A, B or C by cumulative share."""
     return abc_classes(read_table(spark, data_dir, "order_history"))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import share, total
 from tillroll.functions.dates import month_number, month_start
+from tillroll.operators.joins import join_on
 from tillroll.operators.series import fill_gaps
+from tillroll.scratch import materialize
 from tillroll.sources.tables import read_table
 
 MOVING_AVERAGE_DAYS = (7, 28)
@@ -66,15 +68,17 @@ def daily_trend(lines: DataFrame, by: str) -> DataFrame:
     )
 
 
-def forecast_next_year(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+def forecast_next_year(lines: DataFrame, by: Sequence[str], held_out: int = 0) -> DataFrame:
     """Each series' next twelve months, from a level per month of the year and one common slope.
 
     The least squares fit has a closed form. With each month's number centred on the mean number of
     the same month in all years, the slope is sum(centred * sales) / sum(centred ** 2), and a level
     is that month's mean sales. Months without lines add nothing to these sums, so they are implied.
+
+    The table's last ``held_out`` months are treated as still to come.
     """
     dated = lines.where("order_date IS NOT NULL").withColumn("month", month_number("order_date"))
-    first, last = dated.agg(F.min("month"), F.max("month")).first()
+    first, last = dated.agg(F.min("month"), F.max("month") - held_out).first()
     if first is None or last - first + 1 < MIN_FORECAST_MONTHS:
         columns = "date(NULL) AS forecast_month", "double(NULL) AS forecast_sales"
         return lines.selectExpr(*by, *columns).where("false")
@@ -85,7 +89,8 @@ def forecast_next_year(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     middle = F.lit([fmean(months) for months in seasons])[F.col("ahead")]
     years = F.lit([len(months) for months in seasons])[F.col("ahead")]
 
-    observed = dated.groupBy(*by, "month").agg(total("sales").alias("sales"))
+    past = dated.where(F.col("month") <= last)
+    observed = past.groupBy(*by, "month").agg(total("sales").alias("sales"))
     observed = observed.withColumn("ahead", F.pmod(F.col("month") - last - 1, F.lit(12)))
     season_sums = [F.expr(f"sum(if(ahead = {ahead}, sales, 0))") for ahead in range(12)]
     models = observed.groupBy(*by).agg(
@@ -101,6 +106,27 @@ def forecast_next_year(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def backtest_forecast(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """How well each series' last twelve months are forecast from the months before them.
+
+    The forecast's mean absolute error stands beside the mean monthly sales, and beside the error of
+    simply expecting the same as a year before. A series that began in those months has no row.
+    """
+    dated = lines.where("order_date IS NOT NULL")
+    months = dated.groupBy(*by, F.trunc("order_date", "month").alias("order_date"))
+    months = materialize(months.agg(total("sales").alias("sales")))
+    compared = forecast_next_year(months, by, held_out=12)
+    for name, months_back in ("actual", 0), ("year_before", 12):
+        month = F.add_months("order_date", months_back).alias("forecast_month")
+        sold = months.select(*by, month, F.col("sales").alias(name))
+        compared = join_on(compared, sold, [*by, "forecast_month"], "left").fillna(0, [name])
+    return compared.groupBy(*by).agg(
+        F.expr("avg(actual) AS mean_sales"),
+        F.expr("avg(abs(forecast_sales - actual)) AS forecast_error"),
+        F.expr("avg(abs(year_before - actual)) AS year_before_error"),
+    )
+
+
 def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly sales against the month and the year before."""
     return monthly_growth(read_table(spark, data_dir, "order_history"), "category")
@@ -115,3 +141,9 @@ def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next twelve months' sales of every region and sub-category, from trend and season."""
     lines = read_table(spark, data_dir, "order_history")
     return forecast_next_year(lines, ["region", "sub_category"])
+
+
+def sales_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast's error on the last twelve months, to show for which series it can be used."""
+    lines = read_table(spark, data_dir, "order_history")
+    return backtest_forecast(lines, ["region", "sub_category"])

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import tally, total
+from tillroll.operators.joins import Lookup
 from tillroll.plans.star.schema import DIMENSIONS
+from tillroll.scratch import materialize
 from tillroll.sources.tables import read_table
 
 
@@ -58,6 +60,24 @@ def audit_fanout(lines: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [_reconcile(rows, path) for path, rows in paths.items()])
 
 
+def find_split_customers(lines: DataFrame) -> DataFrame:
+    """Customer ids that differ from another only in case or outer spaces.
+
+    Each has its lines and sales, and the ``main_id``: the spelling with most lines, then the first.
+    """
+    spellings = (
+        lines.where("customer_id IS NOT NULL")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("lines"), total("sales").alias("total_sales"))
+    )
+    spellings = materialize(spellings.withColumn("customer", F.lower(F.trim("customer_id"))))
+    main_id = F.min(F.struct(-F.col("lines"), "customer_id"))["customer_id"]
+    customers = spellings.groupBy("customer").agg(
+        main_id.alias("main_id"), F.count("*").alias("spellings")
+    )
+    return Lookup(customers.where("spellings > 1"), ["customer"]).join(spellings).drop("customer")
+
+
 def _sum_up(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).agg(F.sum("lines").alias("lines"), total("sales").alias("sales"))
 
@@ -84,3 +104,8 @@ def dim_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The difference between the fact table's totals and those of the reports, join by join."""
     return audit_fanout(read_table(spark, data_dir, "order_history"))
+
+
+def split_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whom the segmentation counts as several, because their id is spelled two ways."""
+    return find_split_customers(read_table(spark, data_dir, "order_history"))

@@ -66,10 +66,13 @@ class Star(NamedTuple):
         dimensions = {name: rows for name, rows in self.tables.items() if name != "fact_trans"}
         return self._replace(**save_tables(dimensions, folder))
 
-    def register_views(self) -> None:
-        """Make the tables available to ``spark.sql`` for the rest of the session."""
+    def register_views(self, spelling: dict[str, str] | None = None) -> None:
+        """Make the tables available to ``spark.sql`` for the rest of the session.
+
+        ``spelling`` renames columns, so that SQL can use the names of the table they came from.
+        """
         for name, rows in self.tables.items():
-            rows.createOrReplaceTempView(name)
+            rows.withColumnsRenamed(spelling or {}).createOrReplaceTempView(name)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ def _save_dimension(
     return saved, Lookup(collided, DIMENSIONS[name], rows=F.count("*"))
 
 
-def surrogate_key_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def surrogate_key_star(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save the star schema with surrogate keys and return the lines rebuilt from it."""
+    folder = folder or scratch_folder(spark, "keyed-star")
     lines = read_table(spark, data_dir, "order_history")
-    return flatten(save_keyed_star(lines, scratch_folder(spark, "keyed-star")))
+    return flatten(save_keyed_star(lines, folder))

@@ -9,9 +9,13 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _first_use = threading.Lock()
@@ -38,6 +42,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def disposable_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's working data in a new folder, and remove that folder when the block ends.
+
+    DataFrames made inside the block may read from it, so results have to be saved or shown there.
+    """
+    outer, own = shared_folder(spark), scratch_folder(spark, "run")
+    spark.sparkContext.setCheckpointDir(own)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setCheckpointDir(outer)
+        file_system, location = files.resolve(spark, own)
+        file_system.delete(location, True)
+
+
 def _temporary_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")

@@ -4,13 +4,13 @@ Fields are separated by commas and may be enclosed in double quotes, with inner
 backslash is plain text. Incoming records never span lines, so an unclosed quote ends with its line.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, column
-from tillroll.functions.parsing import decimal_number, whole_number
+from tillroll.functions.parsing import decimal_number, type_name, type_width, whole_number
 from tillroll.sources.schemas import (
     ORDER_COLUMNS,
     ORDER_FIELDS,
@@ -60,18 +60,23 @@ def split_fields(line: ColumnOrName, names: Sequence[str]) -> Column:
     return F.from_csv(closed, _as_text(names), QUOTING)
 
 
-def read_numbers(fields: DataFrame) -> DataFrame:
-    """Give the numeric order columns among ``fields`` their types; what is unreadable is null."""
-    types = {name: RAW_TYPES.get(name, "string") for name in fields.columns}
+def read_numbers(fields: DataFrame, types: Mapping[str, str] = RAW_TYPES) -> DataFrame:
+    """Turn the text ``fields`` that ``types`` calls numeric into numbers, or null if unreadable."""
     return fields.withColumns(
         {
             name: decimal_number(name) if data_type == "double" else whole_number(name, data_type)
             for name, data_type in types.items()
-            if data_type != "string"
+            if name in fields.columns and data_type != "string"
         }
     )
 
 
+def infer_types(fields: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """The narrowest type that holds all values of each of these text columns."""
+    widest = [type_name(F.max(type_width(name))) for name in names]
+    return dict(zip(names, fields.agg(*widest).first())) if names else {}
+
+
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The header fields of one of the files under ``path``."""
     return spark.read.options(**INCOMING_FILES).csv(path).columns
@@ -82,12 +87,15 @@ def read_order_files(
 ) -> DataFrame:
     """The records of all files under ``path``, with working names and typed numbers.
 
-    Fields match ``header`` by position; those the library doesn't know stay text. With
-    ``check_headers`` the read fails on a file that starts with another header.
+    Fields match ``header`` by position. The order columns have declared types; if there are others,
+    an extra pass infers theirs. With ``check_headers`` the read fails on a file that starts with
+    another header.
     """
     options = {"enforceSchema": not check_headers, "columnNameOfCorruptRecord": _IRREGULAR_LINE}
     reader = spark.read.options(**INCOMING_FILES, **options)
-    return _typed_records(reader.csv(path, _as_text([*header, _IRREGULAR_LINE])), header)
+    fields = _records(reader.csv(path, _as_text([*header, _IRREGULAR_LINE])), header)
+    others = [name for name in fields.columns if name not in RAW_TYPES]
+    return read_numbers(fields, RAW_TYPES | infer_types(fields, others))
 
 
 def stream_order_files(
@@ -97,7 +105,7 @@ def stream_order_files(
     options = {"maxBytesPerTrigger": bytes_per_batch, "columnNameOfCorruptRecord": _IRREGULAR_LINE}
     reader = spark.readStream.options(**INCOMING_FILES, **options)
     fields = reader.csv(path, _as_text([*ORDER_HEADER, _IRREGULAR_LINE]))
-    return _typed_records(fields, ORDER_HEADER, file_name.alias("file_name"))
+    return read_numbers(_records(fields, ORDER_HEADER, file_name.alias("file_name")))
 
 
 def export_orders(lines: DataFrame, path: str) -> None:
@@ -117,7 +125,7 @@ def _as_text(names: Sequence[str]) -> str:
     return ddl(dict.fromkeys(names, "string"))
 
 
-def _typed_records(fields: DataFrame, header: Sequence[str], *origin: Column) -> DataFrame:
+def _records(fields: DataFrame, header: Sequence[str], *origin: Column) -> DataFrame:
     """Records from the file reader. The few with too few or too many fields are split afresh."""
     regular = F.isnull(_IRREGULAR_LINE)
     fields = fields.withColumn("_split", split_fields(_IRREGULAR_LINE, header))
@@ -125,4 +133,4 @@ def _typed_records(fields: DataFrame, header: Sequence[str], *origin: Column) ->
         F.when(regular, column(name)).otherwise(F.col("_split")[name]).alias(working_name(name))
         for name in header
     ]
-    return read_numbers(fields.select(*origin, *values))
+    return fields.select(*origin, *values)

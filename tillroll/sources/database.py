@@ -18,6 +18,7 @@ from tillroll.sources.tables import stage
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.tillroll.database.url"
+CONNECTIONS = 8
 ROWS_PER_TRANSFER = 5_000
 LOAD_ATTEMPTS = 3
 
@@ -35,7 +36,7 @@ class Database:
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = CONNECTIONS
 
     def write(self, rows: DataFrame, table: str) -> None:
         """Drop ``table`` if it exists and load it afresh with ``rows``."""
@@ -92,7 +93,10 @@ class Database:
 
 @contextmanager
 def open_database(
-    spark: SparkSession, url: str | None = None, properties: Mapping[str, str] | None = None
+    spark: SparkSession,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    connections: int = CONNECTIONS,
 ) -> Iterator[Database]:
     """The database at ``url``, or else at the session's ``URL_SETTING``.
 
@@ -100,7 +104,7 @@ def open_database(
     """
     url = url or spark.conf.get(URL_SETTING, None)
     if url:
-        yield Database(url, properties or {})
+        yield Database(url, properties or {}, connections)
     else:
         with _embedded_database(spark) as database:
             yield database

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 # Spark writes this file last; a folder without it is unfinished.
 SUCCESS_MARKER = "_SUCCESS"
+# The writer option that asks for the marker, whatever the cluster's default.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
@@ -24,22 +26,30 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it doesn't exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Fail if writing ``target`` would replace the input at ``source`` or add to it."""
+    resolved = (resolve(spark, path) for path in (source, target))
+    first, second = (f"{system.makeQualified(path)}".rstrip("/") + "/" for system, path in resolved)
+    if first.startswith(second) or second.startswith(first):
+        raise ValueError(f"the output {target} overlaps the input {source}")
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Replace the file at ``path`` with ``content`` as JSON."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(json.dumps(content, indent=2).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any | None:
     """What ``write_json`` stored; None if the file is absent or a stop cut it short."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return None
     with closing(file_system.open(location)) as stream:
@@ -57,7 +67,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{count}:{combined}"
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path for a URI. PySpark has no public handle on them."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

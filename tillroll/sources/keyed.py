@@ -63,6 +63,11 @@ class KeyedTable:
         self._schema = rows.schema
         self._write(rows, "full")
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, unless an earlier run has already stored one."""
+        if not self.exists():
+            self.replace(rows)
+
     def upsert(self, rows: DataFrame) -> None:
         """Put each of ``rows``, one per key, in place of all stored rows with its key.
 
@@ -142,6 +147,4 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str) -> None:
         folders = self._folders()
         last = int(folders[-1].rpartition("/")[2].partition("-")[0]) if folders else 0
-        folder = f"{self.path}/{last + 1:010d}-{kind}"
-        # The marker is what publishes the folder, so it is written whatever the cluster's default.
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        rows.write.options(**files.MARK_SUCCESS).parquet(f"{self.path}/{last + 1:010d}-{kind}")

@@ -40,10 +40,10 @@ def working_name(name: str) -> str:
     return stored_name(name).replace("-", "_").lower()
 
 
-def require_columns(names: Iterable[str], needed: Iterable[str], origin: str) -> None:
-    """Fail unless each of the ``needed`` working names is among ``names``, in any spelling."""
-    present = {working_name(name) for name in names}
-    missing = [name for name in needed if name not in present]
+def require_order_columns(names: Iterable[str], origin: str) -> None:
+    """Fail unless all order columns are among ``names``, in any spelling; the row id may lack."""
+    present = {"row_id", *map(working_name, names)}
+    missing = [name for name in ORDER_COLUMNS if name not in present]
     if missing:
         raise MissingColumnsError(f"{origin} lacks the columns {', '.join(missing)}")
 

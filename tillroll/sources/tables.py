@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.scratch import scratch_folder
 from tillroll.session import run_together
+from tillroll.sources.files import MARK_SUCCESS
 from tillroll.sources.schemas import TABLE_TYPES, ddl
 
 # Bounds one micro-batch, and so the work that a restart has to repeat.
@@ -44,7 +45,7 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    writer.options(**MARK_SUCCESS).parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -60,7 +61,9 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return save_table(rows, scratch_folder(rows.sparkSession, purpose))
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType
+) -> DataFrame:
     """A few Python tuples as a DataFrame that needs no Python worker to be read."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -18,15 +18,17 @@ def keep_fact_corrected(changes: DataFrame, folder: str, history: DataFrame) ->
     """
     fact = history.select("row_id", *FACT_COLUMNS)
     table = keyed_table(fact, folder, ["row_id"])
-    if not table.exists():
-        table.replace(fact)
+    table.start_from(fact)
     winners = winning_changes(changes, FACT_COLUMNS)
     for_each_batch(winners, folder, lambda changed, _: table.upsert(changed))
     return table.read()
 
 
-def stream_fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_corrections(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The stored fact table after the corrections, however repeated and out of order they come."""
+    folder = folder or scratch_folder(spark, "corrected-fact")
     changes = stream_table(spark, data_dir, "order_changes")
     history = read_table(spark, data_dir, "order_history")
-    return keep_fact_corrected(changes, scratch_folder(spark, "corrected-fact"), history)
+    return keep_fact_corrected(changes, folder, history)

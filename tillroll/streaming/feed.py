@@ -18,6 +18,7 @@ from tillroll.scratch import scratch_folder
 from tillroll.sources.keyed import LOAD_NO, KeyedTable
 from tillroll.sources.schemas import DATE_COLUMNS, ORDER_COLUMNS
 from tillroll.sources.tables import read_table, stage, stream_table
+from tillroll.streaming.redelivery import first_deliveries
 from tillroll.streaming.runner import append_to_table, for_each_batch, update_table
 
 CATEGORY_KEY = ["known", "category", "product_name"]
@@ -29,7 +30,7 @@ CATEGORY_REPORT = (
 
 def unique_lines(feed: DataFrame, *columns: str) -> DataFrame:
     """The ``row_id`` and these columns of each line's first delivery, with their dates read."""
-    lines = feed.select("row_id", *columns).dropDuplicates(["row_id"])
+    lines = first_deliveries(feed.select("row_id", *columns), "row_id")
     return parse_dates(lines, [name for name in DATE_COLUMNS if name in columns])
 
 
@@ -90,7 +91,7 @@ def keep_outlier_alerts(feed: DataFrame, folder: str, fences: Fences) -> DataFra
     """
     reason = F.when(known("sales").isNull(), "no_amount").otherwise(fences.side("sales"))
     checked = feed.select("row_id", "order_id", "customer_id", "sales", reason.alias("reason"))
-    return append_to_table(checked.where("reason IS NOT NULL").dropDuplicates(["row_id"]), folder)
+    return append_to_table(first_deliveries(checked.where("reason IS NOT NULL"), "row_id"), folder)
 
 
 def keep_feed_quality(feed: DataFrame, folder: str) -> DataFrame:
@@ -118,40 +119,49 @@ def keep_feed_quality(feed: DataFrame, folder: str) -> DataFrame:
     return update_table(days, folder, ["sent_date"])
 
 
-def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_orders(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The feed as a typed table that holds every line exactly once."""
+    folder = folder or scratch_folder(spark, "order-lines")
     feed = stream_table(spark, data_dir, "order_feed")
-    return keep_order_lines(feed, scratch_folder(spark, "order-lines"))
+    return keep_order_lines(feed, folder)
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Daily sales per region from the feed, with past days corrected by late lines."""
+    folder = folder or scratch_folder(spark, "daily-sales")
     feed = stream_table(spark, data_dir, "order_feed")
-    return keep_daily_sales(feed, scratch_folder(spark, "daily-sales"))
+    return keep_daily_sales(feed, folder)
 
 
-def stream_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_sales(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The live category best-seller report: the feed matched to the stored product dimension."""
+    folder = folder or scratch_folder(spark, "category-sales")
     products = stage(dimension(read_table(spark, data_dir, "order_history"), "product"), "products")
     feed = stream_table(spark, data_dir, "order_feed")
-    return keep_category_sales(feed, scratch_folder(spark, "category-sales"), products)
+    return keep_category_sales(feed, folder, products)
 
 
-def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_rfm(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each customer's recency, frequency and spending, maintained from the feed."""
+    folder = folder or scratch_folder(spark, "customer-measures")
     feed = stream_table(spark, data_dir, "order_feed")
-    return keep_customer_measures(feed, scratch_folder(spark, "customer-measures"))
+    return keep_customer_measures(feed, folder)
 
 
-def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outlier_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Alerts for feed lines whose amount is missing or outside the raw extract's fences."""
-    folder = scratch_folder(spark, "outlier-alerts")
+    folder = folder or scratch_folder(spark, "outlier-alerts")
     baseline = read_table(spark, data_dir, "raw_orders")
     fences = Thresholds.stored(f"{folder}/thresholds.json", baseline).fences
     return keep_outlier_alerts(stream_table(spark, data_dir, "order_feed"), folder, fences)
 
 
-def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_quality(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Duplicates, missing values and unreadable dates in the feed, per day of sending."""
+    folder = folder or scratch_folder(spark, "feed-quality")
     feed = stream_table(spark, data_dir, "order_feed")
-    return keep_feed_quality(feed, scratch_folder(spark, "feed-quality"))
+    return keep_feed_quality(feed, folder)

@@ -77,8 +77,11 @@ def _with_segments(model: SegmentModel, customers: DataFrame) -> DataFrame:
     return placed.select(*reported_measures(), *centres.columns, strategy)
 
 
-def stream_segment_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_segment_updates(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The four customer segments of the history, with their centres moved along by the feed."""
+    folder = folder or scratch_folder(spark, "live-segments")
     feed = stream_table(spark, data_dir, "order_feed")
     history = read_table(spark, data_dir, "order_history")
-    return keep_segments(feed, scratch_folder(spark, "live-segments"), history)
+    return keep_segments(feed, folder, history)
