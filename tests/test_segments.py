@@ -39,7 +39,9 @@ def purchases_until(data_dir, days_back):
         SELECT
             customer_id, min(age) FILTER (age >= 0), count(*) FILTER (age >= 0) AS n,
             round(sum(sales) FILTER (age >= 0), 6), bool_or(age < 0)
-        FROM (SELECT *, max(order_date) OVER () - order_date - {days_back} AS age FROM order_history)
+        FROM (
+            SELECT *, max(order_date) OVER () - order_date - {days_back} AS age FROM order_history
+        )
         WHERE customer_id IS NOT NULL
         GROUP BY customer_id
         HAVING n > 0
@@ -151,7 +153,7 @@ def test_sweep_describes_settled_fits_whose_cost_never_rises(spark, data_dir):
 
 def test_sweep_replaces_a_fit_that_is_worse_than_the_smaller_one(spark, monkeypatch):
     population = Population.of(dated_customers(customers_at(spark, [0, 1, 2, 500, 1000])))
-    places = sorted(tuple(row) for row in population.points.select(population.scaler.outputs).collect())
+    places = sorted(map(tuple, population.points.select(population.scaler.outputs).collect()))
     stuck = dict(enumerate([*places[:3], tuple(np.mean(places[3:], axis=0).tolist())]))
     fit = Population.fit
     monkeypatch.setattr(
@@ -168,7 +170,8 @@ def test_stability_aligns_five_valid_clusterings(spark, data_dir):
     customers = paired_measures(data_dir)
     assert [row.customer_id for row in rows] == [row[0] for row in customers]
     if rows:
-        points, runs = z_scores([row[1:] for row in customers]), np.array([r.segments for r in rows])
+        points = z_scores([row[1:] for row in customers])
+        runs = np.array([row.segments for row in rows])
         assert runs.shape[1] == 5
         for run in runs.T:
             assert_is_clustering(points, run.tolist())
