@@ -1,6 +1,9 @@
 """The command line."""
 
 import json
+import os
+import subprocess
+import sys
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -68,9 +71,20 @@ def test_list_names_every_query(run):
         (["query", "sales_weekly", "data"], "there is no query"),
         (["query", "sales_yearly", "data", "--folder", "kept"], "keeps no tables"),
         (["report", "cleaned", "out", "--conf", "spark.app.name"], "NAME=VALUE"),
+        (["report", "nowhere", "out"], "tillroll: there is no input at nowhere"),
+        (["query", "sales_yearly", "data", "--output", "data"], "overlaps the input"),
     ],
 )
-def test_bad_arguments_are_explained(arguments, complaint, capsys):
+def test_bad_arguments_are_explained(spark, arguments, complaint, capsys):
     with pytest.raises(SystemExit):
         main(arguments)
     assert complaint in capsys.readouterr().err
+
+
+def test_submitted_settings_take_precedence_over_the_defaults(messy_data, tmp_path):
+    submitted = "--master local[1] --conf spark.sql.session.timeZone=Asia/Tokyo pyspark-shell"
+    environment = {"PYSPARK_SUBMIT_ARGS": submitted, "PYTHONPATH": os.pathsep.join(sys.path)}
+    arguments = "sql", f"{messy_data}/order_history.parquet", "SELECT current_timezone()"
+    command = sys.executable, "-m", "tillroll", *arguments
+    printed = subprocess.check_output(command, cwd=tmp_path, env=os.environ | environment)
+    assert b"Asia/Tokyo" in printed

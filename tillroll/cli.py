@@ -9,6 +9,7 @@ from dataclasses import asdict
 from itertools import product
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import __version__
@@ -46,10 +47,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     spark = build_session(dict(options.conf))
-    with disposable_scratch(spark):
-        for title, rows in options.run(spark, options).items():
-            print(title)
-            rows.show(options.rows, SHOWN_WIDTH)
+    try:
+        with disposable_scratch(spark):
+            for title, rows in options.run(spark, options).items():
+                print(title)
+                rows.show(options.rows, SHOWN_WIDTH)
+    except (AnalysisException, FileNotFoundError, ValueError) as mistake:
+        parser.exit(1, f"tillroll: {str(mistake).strip().splitlines()[0]}\n")
 
 
 def _clean(spark: SparkSession, options: Namespace) -> Mapping[str, DataFrame]:

@@ -54,6 +54,7 @@ def clean_orders(
     With ``strict_dates`` an unreadable date fails the job before it touches ``target``.
     The CSV text is shuffled once; all later passes read the staged unique records.
     """
+    files.require_input(spark, source)
     files.require_apart(spark, source, target)
     fields = header or read_header(spark, source)
     require_order_columns(fields, f"the header in {source}")

@@ -21,6 +21,7 @@ def refresh(spark: SparkSession, source: str, target: str) -> list[str]:
     skipped while they stay the same. The note is withdrawn before the stage writes anything, so
     half-written output is always redone. Returns the names of the stages that had to run.
     """
+    files.require_input(spark, source)
     files.require_apart(spark, source, target)
     cleaned, star, reports = (f"{target}/{name}" for name in ("cleaned", "star", "reports"))
     stages: dict[str, Callable[[], object]] = {

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Name = TypeVar("Name")
@@ -12,8 +12,10 @@ Result = TypeVar("Result")
 
 # No result depends on these; they only make the jobs faster or tidier.
 DEFAULT_SETTINGS = {
+    "spark.log.level": "WARN",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.debug.maxToStringFields": "1000",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,11 +29,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
     Whatever ``spark-submit`` has already set takes precedence over the defaults.
     """
-    conf = SparkConf().setAppName("tillroll")
-    for name, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(name, value)
-    conf.setAll(list((settings or {}).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    given = dict(settings or {})
+    # Python sees the submitted settings only once it is connected to the JVM.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(given.items())))
+    submitted = dict(SparkConf().getAll())
+    defaults = {name: value for name, value in DEFAULT_SETTINGS.items() if name not in submitted}
+    return SparkSession.builder.config(map=defaults | given).getOrCreate()
 
 
 def run_together(

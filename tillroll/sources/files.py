@@ -32,6 +32,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def require_input(spark: SparkSession, path: str) -> None:
+    """Fail unless there is something at ``path``, which may hold wildcards."""
+    file_system, location = resolve(spark, path)
+    if not file_system.globStatus(location):
+        raise FileNotFoundError(f"there is no input at {path}")
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Fail if writing ``target`` would replace the input at ``source`` or add to it."""
     resolved = (resolve(spark, path) for path in (source, target))
