@@ -7,7 +7,7 @@ import pytest
 from tests.tables import blank_tables, messy_tables, write_tables
 from tillroll.session import build_session
 
-pytest.register_assert_rewrite("tests.compare", "tests.clusters")
+pytest.register_assert_rewrite("tests.compare", "tests.clusters", "tests.plans")
 
 
 @pytest.fixture(scope="session")

@@ -57,7 +57,7 @@ def test_query_keeps_its_tables_and_leaves_no_working_data(spark, run, messy_dat
     shared = Path(urlparse(shared_folder(spark)).path)
     before = set(shared.rglob("part-*"))
     run("query", "csv_quarantine", messy_data, "--folder", tmp_path)
-    assert {path.name for path in tmp_path.iterdir()} == {"accepted", "quarantine"}
+    assert {path.name for path in tmp_path.glob("*=*")} == {"status=accepted", "status=quarantined"}
     assert set(shared.rglob("part-*")) <= before
 
 

@@ -24,11 +24,11 @@ from tillroll.operators.components import connected_components
 from tillroll.operators.joins import Lookup
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.ranking import running_totals
-from tillroll.operators.sampling import stratified_sample
+from tillroll.operators.sampling import stored_position, stratified_sample
 from tillroll.plans.customers.rfm import reported_measures, with_measures
 from tillroll.plans.star import surrogate
 from tillroll.plans.star.schema import DIMENSIONS
-from tillroll.sources.tables import read_table, small_table
+from tillroll.sources.tables import read_table, save_table, small_table
 
 PROBABILITIES = [0, 0.1, 0.25, 0.5, 0.9, 1]
 
@@ -167,9 +167,11 @@ def test_components_span_long_chains_and_large_stars(spark):
     assert_same_rows(connected_components(links).collect(), expected.items())
 
 
-def test_each_of_many_copies_has_its_own_chance_in_a_sample(spark):
+def test_each_of_many_copies_has_its_own_chance_in_a_sample(spark, tmp_path):
     rows = spark.range(90_000).selectExpr("'all' AS stratum", "if(id % 3 = 0, 0, id) AS id")
-    drawn = Counter(row.id for row in stratified_sample(rows, ["stratum"], 30, seed=1).collect())
+    stored = save_table(rows, str(tmp_path)).withColumn("position", stored_position())
+    sample = stratified_sample(stored, ["stratum"], "position", 30, seed=1)
+    drawn = Counter(row.id for row in sample.collect())
     assert drawn.total() == 3_000
     assert drawn[0] == pytest.approx(1_000, abs=100)
 

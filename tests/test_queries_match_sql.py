@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.plans import assert_stays_distributed
 from tillroll.catalog import expected_sql, named_queries
 
 QUERIES = {name: query for name, query in named_queries().items() if expected_sql(query)}
@@ -10,4 +11,6 @@ QUERIES = {name: query for name, query in named_queries().items() if expected_sq
 
 @pytest.mark.parametrize("query", QUERIES.values(), ids=QUERIES)
 def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, expected_sql(query))
+    result = query(spark, data_dir)
+    assert_stays_distributed(result)
+    assert_matches_sql(result, data_dir, expected_sql(query))

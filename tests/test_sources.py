@@ -51,7 +51,8 @@ def test_every_record_is_either_accepted_or_quarantined(spark, messy_data, tmp_p
     rejected = {row[:2] for row in csv_quarantine(spark, messy_data, str(tmp_path)).collect()}
     records = csv_typed_ingest(spark, messy_data).collect()
     others = [row for row in records if row[:2] not in rejected]
-    assert_same_rows(spark.read.parquet(str(tmp_path / "accepted")).collect(), others)
+    accepted = spark.read.parquet(str(tmp_path / "status=accepted")).collect()
+    assert_same_rows(accepted, [(*row, None, None) for row in others])
 
 
 def test_one_month_is_read_without_opening_the_others(spark, tmp_path):

@@ -3,10 +3,11 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from tillroll.functions.amounts import tally
 from tillroll.functions.columns import all_of, column, quoted
 from tillroll.operators.sketches import for_sketching, frequent_values
 from tillroll.scratch import materialize
@@ -26,24 +27,22 @@ def join_on(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
 class Lookup:
     """A table with one or a few rows per key, prepared for joining to many, possibly skewed rows.
 
-    The table is computed once and measured on the way. Within Spark's broadcast threshold it is
-    broadcast and the other side isn't shuffled at all. Beyond it both sides are shuffled, and the
-    rows of each hot key are spread over all tasks.
+    The table is computed once and then measured. Within Spark's broadcast threshold it is broadcast
+    and the other side isn't shuffled at all. Beyond it both sides are shuffled, and the rows of
+    each hot key are spread over all tasks.
 
-    ``measures`` are further aggregates to take in the same pass; ``measured`` holds their values.
+    ``measures`` are further aggregates to take with the size; ``measured`` holds their values.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str], **measures: Column) -> None:
-        observation = Observation()
-        measures["bytes"] = F.sum(_row_bytes(table))
-        named = [measure.alias(name) for name, measure in measures.items()]
-        self.table = materialize(table.observe(observation, *named))
-        self.measured = observation.get
+        self.table = materialize(table)
         self.on = list(on)
+        measures["bytes"] = tally(_row_bytes(table))
+        self.measured = self.table.agg(*[m.alias(name) for name, m in measures.items()]).first()
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the table: inner, left, left_semi or left_anti."""
-        if (self.measured["bytes"] or 0) <= _broadcast_threshold(rows.sparkSession):
+        if self.measured["bytes"] <= _broadcast_threshold(rows.sparkSession):
             return join_on(rows, F.broadcast(self.table), self.on, how)
         table = self.table.hint("merge")
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

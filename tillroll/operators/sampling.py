@@ -2,30 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import uniform
-from tillroll.operators.cleaning import count_copies
 from tillroll.operators.joins import Lookup
-from tillroll.sources.tables import stage
 
 BANDS = 4_096
-COPIES_PER_BLOCK = 10_000
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
+def stored_position() -> Column:
+    """Where a row of a Parquet table lies. It tells copies apart, however the files are split."""
+    return F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+
+
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], identity: str, one_in: int, seed: int
+) -> DataFrame:
     """Exactly ceil(n / one_in) of each stratum's n rows, with n in ``stratum_rows``.
 
-    Every row gets a random ticket and the lowest tickets are drawn. Tickets depend on the seed and
-    the row's content only, so the sample is the same however the table is laid out. They fall
-    evenly into bands; counts per band show which bands are drawn whole, and only the one band in
-    which a stratum's quota runs out has to be sorted.
+    Every row gets a random ticket from the seed and its unique ``identity``, and the lowest tickets
+    are drawn. They fall evenly into bands. A first pass counts the rows per band, which shows the
+    bands that fill a stratum's quota; the second pass shuffles only the rows in those.
     """
-    numbered = _number_copies(rows)
-    ticket = uniform(F.lit(seed), *numbered.columns)
-    tickets = numbered.withColumns({"_ticket": ticket, "_band": (ticket * BANDS).cast("int")})
-    tickets = stage(tickets, "sample-tickets")
+    ticket = uniform(F.lit(seed), identity)
+    tickets = rows.withColumns({"_ticket": ticket, "_band": (ticket * BANDS).cast("int")})
 
     stratum = Window.partitionBy(*strata)
     stratum_rows = F.sum("count").over(stratum)
@@ -37,22 +38,6 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     open_bands = bands.where(F.col("_quota") > 0).drop("count")
 
     candidates = Lookup(open_bands, [*strata, "_band"]).join(tickets)
-    rank = F.row_number().over(Window.partitionBy(*strata, "_band").orderBy("_ticket"))
+    rank = F.row_number().over(Window.partitionBy(*strata, "_band").orderBy("_ticket", identity))
     drawn = candidates.withColumn("_rank", rank).where(F.col("_rank") <= F.col("_quota"))
     return drawn.select(*rows.columns, "stratum_rows")
-
-
-def _number_copies(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``_copy`` numbers that tell equal rows apart, so each gets its own ticket.
-
-    A row with very many copies is numbered in blocks, which are dealt out to all tasks.
-    """
-    counted = count_copies(rows)
-    copies, first = F.col("copies"), F.col("_first")
-    few = counted.where(copies <= COPIES_PER_BLOCK).withColumn("_first", F.lit(1))
-    block_starts = F.sequence(F.lit(1), copies, F.lit(COPIES_PER_BLOCK))
-    many = counted.where(copies > COPIES_PER_BLOCK).withColumn("_first", F.explode(block_starts))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = few.unionByName(many.repartition(tasks, "_first"))
-    numbers = F.sequence(first, F.least(first + COPIES_PER_BLOCK - 1, copies))
-    return blocks.select(*rows.columns, F.explode(numbers).alias("_copy"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import kmeans
 from tillroll.plans.customers.model import SEGMENTS, Population
 from tillroll.plans.customers.rfm import dated_customers
+from tillroll.scratch import materialize
 from tillroll.session import run_together
 from tillroll.sources.tables import read_table, small_table
 
@@ -58,7 +59,7 @@ def segment_stability(population: Population, seeds: Sequence[int] = range(1, 6)
     fits = {run: partial(population.fit, seed=seed) for run, seed in enumerate(seeds)}
     models = run_together(points.sparkSession, fits).values()
     labels = F.array(*[kmeans.nearest(features, model.centres)["cluster"] for model in models])
-    labelled = points.select("customer_id", labels.alias("labels"))
+    labelled = materialize(points.select("customer_id", labels.alias("labels")))
 
     versus_first = labelled.selectExpr("posexplode(labels) AS (run, own)", "labels[0] AS first")
     overlaps: dict[int, dict[tuple[int, int], int]] = {run: {} for run in fits}

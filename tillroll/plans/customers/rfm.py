@@ -96,7 +96,7 @@ def save_campaign_lists(lines: DataFrame, path: str) -> DataFrame:
     """Give every customer a ``strategy`` and save them at ``path``, in one folder per strategy."""
     strategy = marketing_strategy("recency", "frequency").alias("strategy")
     customers = customer_measures(lines).select(*reported_measures(), strategy)
-    return save_table(customers, path, partition_by=["strategy"])
+    return save_table(customers, path, partition_by=["strategy"], rebalance=False)
 
 
 def quintile_scores(lines: DataFrame) -> DataFrame:

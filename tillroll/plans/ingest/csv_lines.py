@@ -11,23 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import all_of
-from tillroll.functions.parsing import (
-    day_first_date,
-    decimal_number,
-    type_name,
-    type_width,
-    whole_number,
-)
+from tillroll.functions.parsing import type_name, type_width
 from tillroll.operators.cleaning import parse_dates
 from tillroll.operators.joins import Lookup
 from tillroll.scratch import scratch_folder
 from tillroll.session import run_together
 from tillroll.sources.csv_files import field_count, has_unclosed_quote, read_numbers, split_fields
 from tillroll.sources.schemas import DATE_COLUMNS, ORDER_COLUMNS
-from tillroll.sources.tables import read_table, save_tables, stage
+from tillroll.sources.tables import read_table, save_table
 
 log = logging.getLogger(__name__)
 
+ORIGIN = ("file_name", "line_no")
+
 
 def record_lines(csv_lines: DataFrame) -> DataFrame:
     """The lines that hold a record: all but the first of each file and blank ones."""
@@ -36,8 +32,7 @@ def record_lines(csv_lines: DataFrame) -> DataFrame:
 
 def typed_records(lines: DataFrame) -> DataFrame:
     """Each line's origin and its order columns; unreadable numbers and dates are null."""
-    split = lines.withColumn("fields", split_fields("line_text", ORDER_COLUMNS))
-    return parse_dates(read_numbers(split.select("file_name", "line_no", "fields.*")), DATE_COLUMNS)
+    return _with_values(lines).select(*ORIGIN, *ORDER_COLUMNS)
 
 
 def infer_file_schemas(csv_lines: DataFrame) -> DataFrame:
@@ -63,50 +58,58 @@ def infer_file_schemas(csv_lines: DataFrame) -> DataFrame:
 
 
 def validate_lines(csv_lines: DataFrame) -> DataFrame:
-    """Every record line with the first ``reason`` to reject it, which is null for a good one."""
+    """Every record, typed and as text, with the first ``reason`` to reject it, if there is one."""
     headers = csv_lines.where("line_no = 1").drop("line_no").withColumn("is_header", F.lit(True))
     lines = Lookup(headers, ["file_name", "line_text"]).join(record_lines(csv_lines), "left")
-    lines = lines.withColumn("fields", split_fields("line_text", ORDER_COLUMNS))
-
-    field = F.col("fields")
-    amount = decimal_number(field["sales"])
-    numbers = {
-        "row_id": whole_number(field["row_id"], "bigint"),
-        "postal_code": whole_number(field["postal_code"], "int"),
-        "sales": F.when(F.abs(amount) < math.inf, amount),
-    }
-    dates = {name: day_first_date(field[name]) for name in DATE_COLUMNS}
 
-    def readable(values: dict[str, Column]) -> Column:
-        return all_of(field[name].isNull() | value.isNotNull() for name, value in values.items())
+    def readable(*names: str) -> Column:
+        return all_of(F.col("fields")[name].isNull() | F.isnotnull(name) for name in names)
 
     reason = (
         F.when(F.col("is_header"), "header")
         .when(has_unclosed_quote("line_text"), "quoting")
         .when(field_count("line_text") != len(ORDER_COLUMNS), "field_count")
-        .when(~readable(numbers), "bad_number")
-        .when(~readable(dates), "bad_date")
+        .when(~readable("row_id", "postal_code", "sales"), "bad_number")
+        .when(F.isnan("sales") | (F.abs("sales") == math.inf), "bad_number")
+        .when(~readable(*DATE_COLUMNS), "bad_date")
     )
-    return lines.select("file_name", "line_no", reason.alias("reason"), "line_text")
+    checked = _with_values(lines).withColumn("reason", reason)
+    return checked.select(*ORIGIN, *ORDER_COLUMNS, "reason", "line_text")
 
 
 def load_with_quarantine(csv_lines: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Save good lines as the typed table ``accepted`` and bad ones as ``quarantine`` in ``folder``.
+    """Save good lines typed and bad ones as text; returns ``accepted`` and ``quarantined``.
 
-    Fails unless the two saved tables together account for every record line.
+    One pass writes both, as the folders ``status=accepted`` and ``status=quarantined``. The load
+    fails unless together they account for every record line.
     """
-    checked = stage(validate_lines(csv_lines), "checked-lines")
     good = F.isnull("reason")
-    tables = {"accepted": typed_records(checked.where(good)), "quarantine": checked.where(~good)}
-    saved = save_tables(tables, folder)
+    checked = validate_lines(csv_lines).withColumns(
+        {
+            "status": F.when(good, "accepted").otherwise("quarantined"),
+            "line_text": F.when(~good, F.col("line_text")),
+        }
+    )
+    stored = save_table(checked, folder, partition_by=["status"], rebalance=False)
+    contents = {"accepted": ORDER_COLUMNS, "quarantined": ("reason", "line_text")}
+    saved = {
+        status: stored.where(F.col("status") == status).select(*ORIGIN, *columns)
+        for status, columns in contents.items()
+    }
     parts = saved | {"checked": record_lines(csv_lines)}
-    counts = run_together(checked.sparkSession, {name: rows.count for name, rows in parts.items()})
+    counts = run_together(stored.sparkSession, {name: rows.count for name, rows in parts.items()})
     log.info("CSV lines: %s", counts)
-    if counts["accepted"] + counts["quarantine"] != counts["checked"]:
+    if counts["accepted"] + counts["quarantined"] != counts["checked"]:
         raise RuntimeError(f"accepted and quarantined lines don't add up: {counts}")
     return saved
 
 
+def _with_values(lines: DataFrame) -> DataFrame:
+    """Add each line's text ``fields``, and the order columns that are read from them."""
+    split = lines.withColumn("fields", split_fields("line_text", ORDER_COLUMNS))
+    return parse_dates(read_numbers(split.select("*", "fields.*")), DATE_COLUMNS)
+
+
 def csv_typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The received CSV lines as typed order lines, each with the file and line it came from."""
     return typed_records(record_lines(read_table(spark, data_dir, "order_csv_lines")))
@@ -121,4 +124,4 @@ def csv_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None
     """Load the valid CSV lines, and return those set aside with the reason for each."""
     folder = folder or scratch_folder(spark, "csv-load")
     csv_lines = read_table(spark, data_dir, "order_csv_lines")
-    return load_with_quarantine(csv_lines, folder)["quarantine"]
+    return load_with_quarantine(csv_lines, folder)["quarantined"]

@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.profiling import categorical_profile, missing_profile, numeric_profile
-from tillroll.operators.sampling import stratified_sample
+from tillroll.operators.sampling import stored_position, stratified_sample
 from tillroll.plans.star.schema import FACT_COLUMNS, fact_table
 from tillroll.sources.tables import read_table
 
 
 def exploration_sample(lines: DataFrame, one_in: int = 100, seed: int = 1) -> DataFrame:
-    """One in ``one_in`` fact rows of every year and region; ``stratum_lines`` gives the weights."""
-    rows = lines.select("row_id", *FACT_COLUMNS, "region", F.year("order_date").alias("year"))
-    drawn = stratified_sample(rows, ["year", "region"], one_in, seed)
-    return drawn.drop("year").withColumnRenamed("stratum_rows", "stratum_lines")
+    """One in ``one_in`` fact rows of every year and region; ``stratum_lines`` gives the weights.
+
+    ``lines`` must come from a Parquet table, where even equal lines have a position of their own.
+    """
+    rows = lines.withColumns({"year": F.year("order_date"), "position": stored_position()})
+    rows = rows.select("row_id", *FACT_COLUMNS, "region", "year", "position")
+    drawn = stratified_sample(rows, ["year", "region"], "position", one_in, seed)
+    return drawn.drop("year", "position").withColumnRenamed("stratum_rows", "stratum_lines")
 
 
 def fact_profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:

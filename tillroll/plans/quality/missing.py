@@ -9,6 +9,7 @@ from tillroll.operators.cleaning import fill_missing, median, parse_dates, uniqu
 from tillroll.operators.joins import Lookup
 from tillroll.operators.profiling import summarize
 from tillroll.operators.ranking import first_per_group
+from tillroll.scratch import materialize
 from tillroll.sources.schemas import DATE_COLUMNS
 from tillroll.sources.tables import read_table, stage
 
@@ -55,10 +56,9 @@ def count_missing(raw: DataFrame) -> DataFrame:
 
 def fill_with_median_code(raw: DataFrame) -> DataFrame:
     """The unique rows, with the median in place of missing postal codes and ``was_filled``."""
-    unique = stage(raw.distinct(), "unique-lines")
-    code = median(unique, "postal_code")
-    flagged = unique.withColumn("was_filled", F.isnull("postal_code") & F.lit(code is not None))
-    return fill_missing(flagged, "postal_code", code)
+    code = median(materialize(unique_rows(raw, ["postal_code"])), "postal_code")
+    was_filled = F.isnull("postal_code") & F.lit(code is not None)
+    return fill_missing(raw.distinct().withColumn("was_filled", was_filled), "postal_code", code)
 
 
 def repair_codes_by_city(raw: DataFrame) -> DataFrame:

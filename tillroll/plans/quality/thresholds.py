@@ -8,7 +8,7 @@ from tillroll.operators.cleaning import QUARTILES, Fences, fill_missing, parse_d
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.scratch import materialize
 from tillroll.sources import files
-from tillroll.sources.tables import read_table, stage
+from tillroll.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -25,13 +25,18 @@ class Thresholds:
         found = exact_quantiles(unique, {"postal_code": [0.5], "sales": QUARTILES})
         return cls(*found["postal_code"], *found["sales"])
 
+    @classmethod
+    def of_raw(cls, raw: DataFrame) -> "Thresholds":
+        """Measure the unique rows of an extract that still has its duplicates."""
+        return cls.of(materialize(unique_rows(raw, ["postal_code", "sales"])))
+
     @classmethod
     def stored(cls, path: str, baseline: DataFrame) -> "Thresholds":
         """The thresholds saved at ``path``, which the first call measures on a raw ``baseline``."""
         saved = files.read_json(baseline.sparkSession, path)
         if saved is not None:
             return cls(**saved)
-        thresholds = cls.of(materialize(unique_rows(baseline, ["postal_code", "sales"])))
+        thresholds = cls.of_raw(baseline)
         files.write_json(baseline.sparkSession, path, asdict(thresholds))
         return thresholds
 
@@ -49,8 +54,7 @@ class Thresholds:
 
 def clean_lines(raw: DataFrame) -> DataFrame:
     """An extract's unique rows, cleaned by their own thresholds."""
-    unique = stage(raw.distinct(), "unique-lines")
-    return Thresholds.of(unique).apply(unique)
+    return Thresholds.of_raw(raw).apply(raw.distinct())
 
 
 def clean_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:

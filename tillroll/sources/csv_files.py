@@ -31,7 +31,8 @@ EXPORTED_FILES = QUOTING | {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-QUOTED_FIELD = r'(?<=\A|,)"(?:[^"]++|"")*+"?'
+# A quote at the start of a field, through its closing quote or the end of the line.
+QUOTED_FIELD = r'"(?<![^,]")(?:[^"]++|"")*+"?'
 
 # Exported values may hold line breaks, so each file is read by one task and has to stay small.
 RECORDS_PER_EXPORTED_FILE = 500_000
@@ -47,8 +48,7 @@ def has_unclosed_quote(line: ColumnOrName) -> Column:
 
 def field_count(line: ColumnOrName) -> Column:
     """The number of fields in a line."""
-    bare = F.regexp_replace(column(line), QUOTED_FIELD, "")
-    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
+    return F.size(F.split(F.regexp_replace(column(line), QUOTED_FIELD, ""), ","))
 
 
 def split_fields(line: ColumnOrName, names: Sequence[str]) -> Column:

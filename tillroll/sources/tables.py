@@ -36,13 +36,15 @@ def stream_table(
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 
-def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def save_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
+) -> DataFrame:
     """Replace the Parquet folder at ``path`` with ``rows``, and return what it now holds.
 
-    Partitions are rebalanced first: a small one becomes one file, a large one is written by as
-    many tasks as its size calls for.
+    With ``rebalance`` a small partition becomes one file, and a large one is written by as many
+    tasks as its size calls for. That takes a shuffle, which a handful of partitions isn't worth.
     """
-    if partition_by:
+    if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.options(**MARK_SUCCESS).parquet(path, partitionBy=list(partition_by) or None)
