@@ -83,18 +83,22 @@ def value_distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFr
     return running_totals(counts, [value], {"values": F.col("values")}, by)
 
 
-def quantile(
-    value: ColumnOrName,
-    probability: float,
-    so_far: ColumnOrName = "values_so_far",
-    in_all: ColumnOrName = "values_in_all",
-) -> Column:
+def quantile(value: ColumnOrName, probability: float) -> Column:
     """Aggregate over running counts: the value at ascending position ceil(probability * n)."""
     numerator, denominator = _exactly(probability).as_integer_ratio()
-    reached = column(so_far) * denominator >= column(in_all) * numerator
+    reached = F.col("values_so_far") * denominator >= F.col("values_in_all") * numerator
     return F.min(F.when(reached, column(value)))
 
 
+def values_at(distribution: DataFrame, value: str, positions: Sequence[int]) -> list[float]:
+    """The values at these ascending positions, counted from 1, of an ungrouped distribution."""
+    first, last = F.col("values_so_far") - F.col("values") + 1, F.col("values_so_far")
+    wanted = distribution.withColumn("position", F.explode(F.lit(list(positions))))
+    found = wanted.where(F.col("position").between(first, last)).select("position", value)
+    values = dict(found.collect())
+    return [values[position] for position in positions]
+
+
 def _exactly(probability: float) -> Fraction:
     """The fraction that was meant: 0.9 is nine tenths, although the double is a little more."""
     if not 0 <= probability <= 1:

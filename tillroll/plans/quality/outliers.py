@@ -1,5 +1,7 @@
 """Outlying amounts: where the fences lie, what they remove, and what that costs in revenue."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tillroll.operators.cleaning import (
     unique_rows,
 )
 from tillroll.operators.joins import Lookup
-from tillroll.operators.quantiles import quantile, value_distribution
+from tillroll.operators.quantiles import quantile, value_distribution, values_at
 from tillroll.operators.sketches import estimated_quantiles, for_sketching
 from tillroll.scratch import materialize, scratch_folder
 from tillroll.sources.tables import read_table, save_table, small_table
@@ -91,18 +93,18 @@ def trim_until_stable(raw: DataFrame) -> DataFrame:
     The lines are read once. What remains after any pass is a range of the ranked distinct amounts,
     so each pass only queries that much smaller table.
     """
-    remaining = materialize(value_distribution(unique_rows(raw, ["sales"]), [], "sales"))
+    ranked = materialize(value_distribution(unique_rows(raw, ["sales"]), [], "sales"))
     so_far, lines = F.col("values_so_far"), F.col("values")
     extent = tally(lines), F.min(so_far - lines), total(F.col("sales") * lines)
-    lines_in, trimmed_below, _ = remaining.agg(*extent).first()
-    passes = []
+    lines_in, below, _ = ranked.agg(*extent).first()
+    lowest, highest, passes = -math.inf, math.inf, []
     while lines_in:
-        counts = so_far - trimmed_below, F.lit(lines_in).cast("bigint")
-        q1, q3 = remaining.agg(*[quantile("sales", p, *counts) for p in QUARTILES]).first()
-        fences = Fences(q1, q3)
-        remaining = remaining.where(fences.keeps("sales"))
-        kept, trimmed_below, sales = remaining.agg(*extent).first()
-        passes.append((len(passes) + 1, lines_in, q1, q3, *fences.limits, lines_in - kept, sales))
+        q1, q3 = values_at(ranked, "sales", [below + math.ceil(p * lines_in) for p in QUARTILES])
+        lower, upper = fences_around(q1, q3)
+        lowest, highest = max(lowest, lower), min(highest, upper)
+        remaining = ranked.where(F.col("sales").between(lowest, highest))
+        kept, below, sales = remaining.agg(*extent).first()
+        passes.append((len(passes) + 1, lines_in, q1, q3, lower, upper, lines_in - kept, sales))
         if kept == lines_in:
             break
         lines_in = kept

@@ -40,6 +40,8 @@ class Database:
 
     def write(self, rows: DataFrame, table: str) -> None:
         """Drop ``table`` if it exists and load it afresh with ``rows``."""
+        if rows.rdd.getNumPartitions() < self.connections:
+            rows = rows.repartition(self.connections)
         writer = rows.write.options(batchsize=ROWS_PER_TRANSFER, numPartitions=self.connections)
         writer.jdbc(self.url, table, "overwrite", dict(self.properties))
 

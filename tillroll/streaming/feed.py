@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.amounts import known, total
 from tillroll.operators.cleaning import Fences, parse_dates
+from tillroll.operators.joins import Lookup
 from tillroll.plans.customers.rfm import MEASURES, customer_totals, latest, with_measures
 from tillroll.plans.quality.thresholds import Thresholds
 from tillroll.plans.star.schema import dimension
@@ -56,17 +57,17 @@ def keep_category_sales(feed: DataFrame, folder: str, products: DataFrame) -> Da
     """The category report over the feed, by the names in the stored dimension ``products``.
 
     Lines of products that it lacks share one row with ``known`` false. Each batch is summed per
-    product before the join, so a best seller reaches it as one row.
+    product before the join, and the dimension is cut down to those products.
     """
     schema = StructType.fromDDL(CATEGORY_REPORT)
     report = KeyedTable(feed.sparkSession, f"{folder}/table", CATEGORY_KEY, schema)
     names = products.select("product_id", F.lit(True).alias("known"), "category", "product_name")
 
     def add(batch: DataFrame, load_no: int) -> None:
-        sold = batch.groupBy("product_id").agg(
-            F.count("*").alias("lines"), total(known("sales")).alias("total_sales")
-        )
-        named = sold.join(names, "product_id", "left").fillna(False, ["known"])
+        totals = F.count("*").alias("lines"), total(known("sales")).alias("total_sales")
+        sold = Lookup(batch.groupBy("product_id").agg(*totals), ["product_id"])
+        versions = sold.join(names, "left_semi")
+        named = sold.table.join(versions, "product_id", "left").fillna(False, ["known"])
         report.accumulate(named, load_no, {"lines": F.sum, "total_sales": total})
 
     for_each_batch(unique_lines(feed, "product_id", "sales"), folder, add)
