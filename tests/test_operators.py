@@ -13,6 +13,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.clusters import assert_is_clustering, z_scores
 from tests.compare import assert_same_rows
 from tests.tables import BAD_DATES
 from tillroll.functions.amounts import total
@@ -21,6 +22,8 @@ from tillroll.functions.strategy import marketing_strategy
 from tillroll.operators.baskets import recurring_pairs
 from tillroll.operators.cleaning import Fences, count_copies, parse_dates
 from tillroll.operators.components import connected_components
+from tillroll.operators.cubes import distinct_counts
+from tillroll.operators.grouped_kmeans import cluster_per_group
 from tillroll.operators.joins import Lookup
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.ranking import running_totals
@@ -52,6 +55,11 @@ def test_interpolated_quantiles_equal_numpy(spark):
     assert found == pytest.approx(np.quantile(values, PROBABILITIES), rel=1e-12)
 
 
+def test_text_has_no_quantiles(spark):
+    with pytest.raises(ValueError, match="code"):
+        exact_quantiles(small_table(spark, [("05408",)], "code string"), {"code": [0.5]})
+
+
 @pytest.mark.parametrize("keep", [["a", "b", "x"], ["x"], []])
 def test_copies_are_rows_that_are_equal_in_all_columns(spark, keep):
     texts = [("a", None), (None, "a"), ("a", ""), ("a,", "b"), ("a", ",b"), ("A", ""), (None, None)]
@@ -159,6 +167,34 @@ def test_recurring_pairs_are_exact_for_baskets_of_any_size(spark, block_size):
     assert_same_rows(found.collect(), [(*pair, n) for pair, n in counts.items() if n >= 2])
 
 
+def test_distinct_counts_equal_those_of_a_plain_cube(spark, as_if_large):
+    pick = random.Random(4)
+    keys = [None, *[0] * 30, *range(60)]
+    values = [(pick.choice(keys), *pick.choices([None, 1, 1, 2], k=3)) for _ in range(200)]
+    rows = small_table(spark, values, "key int, a int, b int, c int")
+    cube = rows.dropna(subset="key").cube("a", "b", "c")
+    expected = cube.agg(F.grouping_id().alias("id"), F.count_distinct("key").alias("keys"))
+    found = distinct_counts(rows, ["a", "b", "c"], "key")
+    assert_same_rows(found.collect(), expected.select("id", "a", "b", "c", "keys").collect())
+
+
+def test_large_groups_are_clustered_as_well_as_small_ones(spark):
+    draw = np.random.default_rng(5)
+    groups = {
+        "large": z_scores(draw.lognormal(size=(3_000, 2))),
+        "small": z_scores(draw.normal(size=(40, 2))),
+        "within one cell": z_scores([*draw.normal(size=(300, 2)), (1e6, 1e6)]),
+        None: z_scores([(0, 0), (1, 1)] * 100),
+    }
+    rows = [(name, *point) for name, points in groups.items() for point in points.tolist()]
+    points = small_table(spark, rows, "name string, x double, y double")
+    clustered = cluster_per_group(points, "name", ["x", "y"], k=4, seed=1, small_group=50).collect()
+    assert len(clustered) == len(rows)
+    for name in groups:
+        members = [row for row in clustered if row.name == name]
+        assert_is_clustering(np.array([row[1:3] for row in members]), [row[3] for row in members])
+
+
 def test_components_span_long_chains_and_large_stars(spark):
     chain = random.Random(3).sample(range(100), 100)
     star = [(499, leaf) for leaf in range(200, 500)]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import Lookup
 from tillroll.scratch import materialize
+from tillroll.session import shuffle_tasks
 
 BLOCK_SIZE = 256
 
@@ -39,34 +40,27 @@ def _count(meetings: DataFrame) -> DataFrame:
 
 
 def _pair_whole_baskets(contents: DataFrame) -> DataFrame:
-    baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    firsts = baskets.selectExpr("items", "posexplode(items) AS (at, item_a)")
-    return firsts.selectExpr("item_a", "explode(slice(items, at + 2, size(items))) AS item_b")
+    firsts, seconds = (contents.selectExpr("basket", f"item AS item_{side}") for side in "ab")
+    return _meet(firsts, seconds, ["basket"])
 
 
 def _pair_in_blocks(contents: DataFrame, block_size: int) -> DataFrame:
-    """Deal each basket's items into blocks, and pair any two blocks in a group of their own."""
+    """Deal each basket's items into blocks, and let any two blocks meet under a key of their own."""
     blocks = F.ceil(F.col("size") / block_size)
-    dealt = contents.select(
-        "basket",
-        "item",
-        F.pmod(F.xxhash64("item"), blocks).alias("own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
-    )
-    dealt = dealt.selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high")
-    # A fixed number of tasks: these rows are small, but each group expands into many pairs.
-    tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = (
-        dealt.repartition(tasks, "basket", "low", "high")
-        .groupBy("basket", "low", "high")
-        .agg(
-            F.expr("collect_list(item) FILTER (WHERE own = low) AS lefts"),
-            F.expr("collect_list(item) FILTER (WHERE own = high) AS rights"),
-        )
-    )
-    met = tiles.withColumn("x", F.explode("lefts")).withColumn("y", F.explode("rights"))
-    once = met.where("low != high OR x < y")
-    return once.selectExpr("least(x, y) AS item_a", "greatest(x, y) AS item_b")
+    own_block = F.pmod(F.xxhash64("item"), blocks)
+    other_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    dealt = contents.select("basket", "item", own_block, other_block)
+    firsts = dealt.toDF("basket", "item_a", "block_a", "block_b")
+    seconds = dealt.toDF("basket", "item_b", "block_b", "block_a")
+    return _meet(firsts, seconds, ["basket", "block_a", "block_b"])
+
+
+def _meet(firsts: DataFrame, seconds: DataFrame, on: list[str]) -> DataFrame:
+    """The items that share a key, of which no side has more than about a block."""
+    # A fixed number of tasks: these rows are small, but each key expands into many pairs.
+    tasks = shuffle_tasks(firsts.sparkSession)
+    met = firsts.repartition(tasks, *on).join(seconds.repartition(tasks, *on).hint("merge"), on)
+    return met.where("item_a < item_b").select("item_a", "item_b")
 
 
 def _add_missed_meeting(counts: DataFrame, sat_out: DataFrame, bulk: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """One k-means model per group, all fitted in the same passes over the points.
 
-Each group is first condensed to a weighted grid of bounded size, and one task fits that. The models
-then become rows of a table that is joined to all points and refined until it has settled on them,
-so neither the number of groups nor the size of one is limited by a single machine.
+A small group is fitted outright by one task. A large one is first condensed to a weighted grid of
+bounded size, and one task fits that. Its model then becomes a row of a table that is joined to all
+points and refined until it has settled on them, so neither the number of groups nor the size of one
+is limited by a single machine.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,9 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from tillroll.operators.joins import Lookup
 from tillroll.operators.kmeans import MAX_ITERATIONS, SETTLED_SHARE, mean_point, nearest_of
 
+# Groups of up to this many points need no grid.
+SMALL_GROUP = 2_000
+
 # Cells are a fifth of a deviation wide near the mean and widen in proportion further out. The
 # z-scores of ten billion points then fit in 125 cells per feature.
 CELLS_PER_DEVIATION = 5
@@ -25,35 +29,52 @@ ON_CENTRE = 1e-24
 
 
 def cluster_per_group(
-    points: DataFrame, group: str, features: Sequence[str], k: int, seed: int
+    points: DataFrame,
+    group: str,
+    features: Sequence[str],
+    k: int,
+    seed: int,
+    small_group: int = SMALL_GROUP,
 ) -> DataFrame:
     """Add each point's ``cluster``, 0 to k - 1, within its ``group``.
 
     A group gets ``k`` non-empty clusters, or one per distinct point if it has fewer. ``points``
     should be materialized, and standardised within each group.
     """
-    start = _fit_on_grid(points, group, features, k, seed)
-    start = start.selectExpr("*", "slice(centres, 1, 0) AS previous", "false AS settled")
-    models = Lookup(start, [group])
+    moving = F.count_if(~F.col("settled"))
+    start = _fit_cells(_condense(points, group, features, small_group), group, k, seed)
+    models = Lookup(start.withColumn("previous", F.slice("centres", 1, 0)), [group], moving=moving)
     for _ in range(MAX_ITERATIONS):
+        if not models.measured["moving"]:
+            break
         placed = models.join(points.select(group, *features)).where("NOT settled")
         moved = _next_models(models.join(_measure(placed, group, features, k)), group, k)
         everything = moved.unionByName(models.table.where("settled")).repartition(group)
-        models = Lookup(everything, [group], moving=F.count_if(~F.col("settled")))
-        if not models.measured["moving"]:
-            break
+        models = Lookup(everything, [group], moving=moving)
     cluster = _nearest(features, "centres", k)["cluster"]
     return models.join(points).select(*points.columns, cluster.alias("cluster"))
 
 
-def _fit_on_grid(
-    points: DataFrame, group: str, features: Sequence[str], k: int, seed: int
+def _condense(
+    points: DataFrame, group: str, features: Sequence[str], small_group: int
 ) -> DataFrame:
-    """Per group, up to ``k`` ``centres`` from k-means++ on the means of its grid cells."""
+    """The ``mean`` and ``size`` of each group's cells; ``exact`` ones hold equal points only."""
+    sizes = points.groupBy(group).agg((F.count("*") <= small_group).alias("exact"))
+    cell = [
+        F.when(F.col("exact"), F.col(name)).otherwise(F.rint(F.asinh(name) * CELLS_PER_DEVIATION))
+        for name in features
+    ]
+    cells = Lookup(sizes, [group]).join(points).groupBy(group, "exact", *cell)
+    measured = cells.agg(mean_point(features).alias("mean"), F.count("*").alias("size"))
+    return measured.select(group, "exact", "mean", "size")
+
+
+def _fit_cells(cells: DataFrame, group: str, k: int, seed: int) -> DataFrame:
+    """Per group, up to ``k`` ``centres`` from k-means++, and whether they are ``settled`` yet."""
 
     # Nested, so that it travels with the task and the executors need no copy of this package.
-    def fit(cells: pa.Table) -> pa.Table:
-        places, sizes = np.array(cells["mean"].to_pylist()), cells["size"].to_numpy()
+    def fit(own: pa.Table) -> pa.Table:
+        places, sizes = np.array(own["mean"].to_pylist()), own["size"].to_numpy()
         in_order = np.lexsort(places.T)
         places, sizes = places[in_order], sizes[in_order]
 
@@ -67,17 +88,15 @@ def _fit_on_grid(
         for _ in range(MAX_ITERATIONS):
             labels, before = costs(centres).argmin(axis=0), centres
             centres = [np.average(places, 0, sizes * (labels == n)) for n in np.unique(labels)]
-            if np.array_equal(centres, before):
+            if at_rest := np.array_equal(centres, before):
                 break
-        return pa.table({group: cells[group][:1], "centres": [np.array(centres).tolist()]})
+        settled = own["exact"][0].as_py() and at_rest and len(centres) == min(k, len(places))
+        model = {"centres": [np.array(centres).tolist()], "settled": [settled]}
+        return pa.table({group: own[group][:1], **model})
 
-    grid = [F.rint(F.asinh(name) * CELLS_PER_DEVIATION) for name in features]
-    condensed = points.groupBy(group, *grid).agg(
-        mean_point(features).alias("mean"), F.count("*").alias("size")
-    )
-    schema = StructType([points.schema[group]]).add("centres", ArrayType(ArrayType(DoubleType())))
-    by_group = condensed.select(group, "mean", "size").groupBy(group)
-    return by_group.applyInArrow(fit, schema.toNullable())
+    schema = StructType([cells.schema[group]])
+    schema = schema.add("centres", ArrayType(ArrayType(DoubleType()))).add("settled", "boolean")
+    return cells.groupBy(group).applyInArrow(fit, schema.toNullable())
 
 
 def _nearest(features: Sequence[str], centres: str, k: int) -> Column:

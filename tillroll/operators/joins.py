@@ -11,6 +11,7 @@ from tillroll.functions.amounts import tally
 from tillroll.functions.columns import all_of, column, quoted
 from tillroll.operators.sketches import for_sketching, frequent_values
 from tillroll.scratch import materialize
+from tillroll.session import shuffle_tasks
 
 MAX_HOT_KEYS = 1_000
 
@@ -45,7 +46,7 @@ class Lookup:
         if self.measured["bytes"] <= _broadcast_threshold(rows.sparkSession):
             return join_on(rows, F.broadcast(self.table), self.on, how)
         table = self.table.hint("merge")
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(rows.sparkSession)
         # Hashes depend on the type, so both sides hash the key as the table types it.
         key = F.xxhash64(*[column(name).try_cast(table.schema[name].dataType) for name in self.on])
         hot_keys = _hot_values(rows, key, tasks)
@@ -64,12 +65,12 @@ def stored_keys(stored: DataFrame, wanted: Lookup) -> DataFrame:
 
 
 def unseen(arrived: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``arrived``, which has one per key, whose key the much larger ``stored`` lacks.
+    """The rows of ``arrived`` whose key the much larger ``stored`` lacks.
 
     A plain anti join would shuffle every stored key, however few rows have arrived.
     """
-    wanted = Lookup(arrived.select(*key), key)
-    return join_on(arrived, stored_keys(stored, wanted), key, "left_anti")
+    wanted = Lookup(arrived.select(*key).distinct(), key)
+    return Lookup(stored_keys(stored, wanted), key).join(arrived, "left_anti")
 
 
 def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillroll.functions.amounts import known
 from tillroll.functions.columns import ColumnOrName, column
@@ -43,6 +44,9 @@ def exact_quantiles(
     a wanted position. Prices and codes take two passes, and nothing but bin counts is shuffled.
     ``rows`` should be a stored or materialized table.
     """
+    others = [name for name in wanted if not isinstance(rows.schema[name].dataType, NumericType)]
+    if others:
+        raise ValueError(f"only numbers have quantiles, not the columns {', '.join(others)}")
     histograms = _histograms(rows, [_Bin(name) for name in wanted])
     positions = {}
     for name, probabilities in wanted.items():

@@ -1,5 +1,7 @@
 """One-pass estimates whose memory doesn't grow with the data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,19 @@ def estimated_quantiles(value: ColumnOrName, probabilities: list[float]) -> Colu
     return F.percentile_approx(column(value), probabilities, QUANTILE_ACCURACY)
 
 
-def distinct_sketch(value: ColumnOrName) -> Column:
-    """Aggregate: a mergeable HyperLogLog sketch of the non-null values.
+def hashed_for_counting(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``rows`` with a 64-bit hash in place of each non-null value of these columns.
 
-    They are hashed first, because the sketch takes few types and would skip empty text.
+    The sketch takes few types and would skip empty text. Hashing in a step of its own runs as
+    generated code, which nothing inside a sketch aggregate does.
     """
-    value = column(value)
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_PRECISION)
+    hashes = {name: F.when(column(name).isNotNull(), F.xxhash64(column(name))) for name in names}
+    return for_sketching(rows.withColumns(hashes))
+
+
+def distinct_sketch(hashes: ColumnOrName) -> Column:
+    """Aggregate: a mergeable HyperLogLog sketch of a column from ``hashed_for_counting``."""
+    return F.hll_sketch_agg(column(hashes), DISTINCT_PRECISION)
 
 
 def frequent_values(value: ColumnOrName, at_most: int) -> Column:

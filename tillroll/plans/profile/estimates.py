@@ -14,6 +14,7 @@ from tillroll.operators.sketches import (
     estimated_quantiles,
     for_sketching,
     frequent_values,
+    hashed_for_counting,
 )
 from tillroll.scratch import scratch_folder
 from tillroll.sources.tables import read_table, save_table
@@ -55,7 +56,7 @@ def estimate_frequent_keys(
 
 def monthly_activity_sketches(lines: DataFrame) -> DataFrame:
     """One row of bounded size per month: its lines, and sketches of its customers and orders."""
-    dated = for_sketching(lines.where("order_date IS NOT NULL"))
+    dated = hashed_for_counting(lines.where("order_date IS NOT NULL"), ["customer_id", "order_id"])
     return dated.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(
         F.count("*").alias("lines"),
         distinct_sketch("customer_id").alias("customers"),

@@ -25,9 +25,10 @@ def best_sellers(lines: DataFrame, by: str, n: int = 20) -> DataFrame:
     products = sold.groupBy(*groups, "product_id").agg(
         F.count("*").alias("lines"), total("sales").alias("total_sales")
     )
+    products = materialize(products)
     best_first = [cents("total_sales").desc(), "product_id"]
     best = top_per_group(products, groups, best_first, n, "position")
-    group_sales = sold.groupBy(groups).agg(total("sales").alias("group_sales"))
+    group_sales = products.groupBy(groups).agg(total("total_sales").alias("group_sales"))
     return join_on(best, group_sales, groups).select(
         *groups,
         "position",

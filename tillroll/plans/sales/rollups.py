@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import share, total
+from tillroll.functions.amounts import share, tally, total
+from tillroll.operators.cubes import ROLLED_UP, distinct_counts, in_every_subtotal
 from tillroll.sources.tables import read_table
 
 PLACE_LEVELS = ("country", "region", "state", "city")
@@ -32,14 +33,14 @@ def cube(lines: DataFrame) -> DataFrame:
     ``rolled_up`` has one bit per axis that is summed over, the first axis highest.
     """
     lines = lines.withColumn("year", F.year("order_date"))
-    measures = _in_every_subtotal(_cells(lines, CUBE_AXES))
+    measures = in_every_subtotal(_cells(lines, CUBE_AXES), CUBE_AXES)
     for counted, key in ("orders", "order_id"), ("customers", "customer_id"):
-        members = _distinct_members(lines, key).withColumn(counted, F.lit(True))
-        measures = measures.unionByName(members, allowMissingColumns=True)
-    return measures.groupBy("rolled_up", *CUBE_AXES).agg(
+        counts = distinct_counts(lines, CUBE_AXES, key).withColumnRenamed("count", counted)
+        measures = measures.unionByName(counts, allowMissingColumns=True)
+    return measures.groupBy(ROLLED_UP, *CUBE_AXES).agg(
         F.sum("lines").alias("lines"),
-        F.count("orders").alias("orders"),
-        F.count("customers").alias("customers"),
+        tally("orders").alias("orders"),
+        tally("customers").alias("customers"),
         total("sales").alias("total_sales"),
     )
 
@@ -49,26 +50,6 @@ def _cells(lines: DataFrame, axes: tuple[str, ...]) -> DataFrame:
     return lines.groupBy(*axes).agg(F.count("*").alias("lines"), total("sales").alias("sales"))
 
 
-def _in_every_subtotal(cells: DataFrame) -> DataFrame:
-    """Each row once per subset of the axes, with those summed over set to null."""
-    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_AXES) - 1)))
-    kept = {
-        axis: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(axis))
-        for bit, axis in enumerate(reversed(CUBE_AXES))
-    }
-    return cells.withColumn("rolled_up", subsets).withColumns(kept)
-
-
-def _distinct_members(lines: DataFrame, key: str) -> DataFrame:
-    """One row for each distinct ``key`` in each cell and subtotal.
-
-    Spark's own cube would shuffle every key 16 times. Here a key's distinct cells, at most as many
-    as the cube has, are brought together first, so that its subtotals are told apart in place.
-    """
-    cells = lines.where(F.isnotnull(key)).select(key, *CUBE_AXES).distinct().repartition(key)
-    return _in_every_subtotal(cells).distinct().drop(key)
-
-
 def location_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rolled up from city to state, region, country and total, with shares of the parent."""
     return roll_up_places(read_table(spark, data_dir, "order_history"))

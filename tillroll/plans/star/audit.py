@@ -1,6 +1,6 @@
 """How far the dimensions' keys are from unique, and what that does to the reports."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from tillroll.functions.amounts import tally, total
 from tillroll.operators.joins import Lookup
 from tillroll.plans.star.schema import DIMENSIONS
 from tillroll.scratch import materialize
+from tillroll.session import run_together
 from tillroll.sources.tables import read_table
 
 
@@ -49,6 +50,8 @@ def audit_fanout(lines: DataFrame) -> DataFrame:
     for name, (key, *_) in DIMENSIONS.items():
         weight = F.when(F.isnull(key), 0).otherwise(F.col("versions"))
         paths[name] = key_versions(lines, name).withColumn("weight", weight)
+    used_twice = {name: partial(materialize, paths[name]) for name in ("customer", "location")}
+    paths |= run_together(lines.sparkSession, used_twice)
 
     customers = paths["customer"].selectExpr("customer_id", "weight AS names")
     places = paths["location"].selectExpr("postal_code", "weight AS places")
