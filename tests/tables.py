@@ -53,11 +53,12 @@ def frame(spark, name, rows):
 
 
 def deliver(data_dir, name, rows):
-    """Add one more file to a standard table."""
+    """Add one more file to a standard table and return its path. It appears only when whole."""
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(name, rows), folder / f"part-{number}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / "_arriving")
+    return (folder / "_arriving").rename(folder / f"part-{number}.parquet")
 
 
 def write_tables(data_dir, **tables):

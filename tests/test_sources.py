@@ -1,7 +1,7 @@
 """CSV files, keyed tables, databases and working storage."""
 
 import csv
-from datetime import date
+from datetime import date, timedelta
 from unittest.mock import Mock
 
 import pytest
@@ -18,7 +18,7 @@ from tillroll.scratch import shared_folder
 from tillroll.sources import csv_files, files
 from tillroll.sources.database import Database, LoadMismatchError, open_database
 from tillroll.sources.keyed import DELETED, LOAD_NO, KeyedTable
-from tillroll.sources.tables import small_table
+from tillroll.sources.tables import append_rows, save_table, small_table
 
 FIELDS = st.lists(st.text(alphabet='a ,"\\é#', max_size=5), min_size=2, max_size=5)
 
@@ -75,6 +75,15 @@ def test_each_strategy_gets_a_campaign_list(spark, sample_data, tmp_path):
         assert_same_rows(listed, [row[:-1] for row in customers if row.strategy == strategy])
 
 
+def test_appended_rows_are_read_back_without_opening_older_files(spark, tmp_path):
+    folder = tmp_path / "two words"
+    save_table(spark.range(5), str(folder))
+    for older in folder.glob("*.parquet"):
+        older.write_text("deliberately corrupted")
+    assert_same_rows(append_rows(spark.range(3, 7), str(folder)).collect(), zip(range(3, 7)))
+    assert append_rows(spark.range(0), str(folder)).isEmpty()
+
+
 def test_keyed_table_follows_upserts_and_deletes_through_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], max_deltas=3)
     expected = [(1, 0), (1, 0), (2, 0), (2, 0), (None, 0)]
@@ -87,6 +96,21 @@ def test_keyed_table_follows_upserts_and_deletes_through_compaction(spark, tmp_p
     assert len(table.superseded()) == len(list(tmp_path.iterdir())) - 1
 
 
+def test_few_changes_do_not_rewrite_a_large_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_deltas=2)
+    expected = dict.fromkeys(range(100), 0)
+    table.replace(small_table(spark, list(expected.items()), "id int, n int"))
+    for n, (key, deleted) in enumerate([(1, True), (2, False), (2, False), (3, True)], start=1):
+        table.upsert(small_table(spark, [(key, n, deleted)], f"id int, n int, {DELETED} boolean"))
+        expected[key] = n
+        if deleted:
+            del expected[key]
+        assert_same_rows(table.read().collect(), expected.items())
+    in_use = {str(path) for path in tmp_path.iterdir()} - set(table.superseded())
+    assert [folder.rpartition("-")[2] for folder in sorted(in_use)] == ["full", "merged"]
+    assert len(list(tmp_path.glob("*-full"))) == 1
+
+
 def test_keyed_table_ignores_a_write_that_did_not_finish(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.replace(spark.range(1))
@@ -116,6 +140,22 @@ def test_rows_that_a_retried_task_inserted_twice_are_loaded_again(spark, monkeyp
     assert not loads
 
 
+def test_stray_date_does_not_leave_the_reading_to_one_connection(spark):
+    days = [date(2024, 1, 1) + timedelta(days=n) for n in range(200)] + [date(9024, 1, 1), None]
+    rows = small_table(spark, list(zip(days)), "day date")
+    with open_database(spark) as database:
+        arrived = database.publish(rows, "days")
+    assert_same_rows(arrived.collect(), zip(days))
+    parts = arrived.groupBy(F.col("_metadata.file_name")).count().collect()
+    assert len(parts) == database.connections and max(part["count"] for part in parts) < 60
+
+
+def test_embedded_database_keeps_its_settings_to_itself(spark):
+    with open_database(spark):
+        durability = "java_method('java.lang.System', 'getProperty', 'derby.system.durability', '')"
+        assert spark.range(1).selectExpr(durability).first()[0] == ""
+
+
 def test_load_fails_if_the_database_alters_a_value(spark, monkeypatch):
     def write_trimmed(self, rows, table, write=Database.write):
         write(self, rows.withColumn("name", F.rtrim("name")), table)

@@ -1,6 +1,9 @@
 """Streams give the same tables whatever the order of arrival, the batches and the restarts."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -19,6 +22,7 @@ from tillroll.sources.tables import read_table, stream_table
 from tillroll.streaming import feed
 from tillroll.streaming.corrections import stream_fact_corrections
 from tillroll.streaming.landing import land_order_files, load_summary
+from tillroll.streaming.runner import INTERVAL_SETTING
 from tillroll.streaming.segments import stream_segment_updates
 
 STREAMS = [
@@ -73,6 +77,31 @@ def test_backlog_is_worked_off_in_bounded_batches(spark, messy_data, tmp_path):
     assert len(list((tmp_path / "table").iterdir())) == 2
 
 
+def test_stream_with_an_interval_runs_until_it_is_stopped(spark, configure, tmp_path):
+    configure({INTERVAL_SETTING: "100 milliseconds"})
+    data_dir = write_tables(tmp_path / "data")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(feed.stream_dedup_orders, spark, data_dir, str(tmp_path / "job"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for row_id in 1, 2, 1:
+                deliver(data_dir, "order_feed", [{"row_id": row_id}])
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_same_rows(running.result().select("row_id").collect(), [(1,), (2,)])
+
+
+def test_file_that_is_much_older_than_the_others_still_counts(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", order_feed=[{"row_id": 1}])
+    feed.stream_dedup_orders(spark, data_dir, str(tmp_path / "job"))
+    a_year_ago = time.time() - timedelta(days=365).total_seconds()
+    os.utime(deliver(data_dir, "order_feed", [{"row_id": 2}]), (a_year_ago, a_year_ago))
+    assert feed.stream_dedup_orders(spark, data_dir, str(tmp_path / "job")).count() == 2
+
+
 def test_older_change_neither_overwrites_nor_revives(spark, tmp_path):
     def change(change_id, hour, change_type, row_id):
         made = {"change_id": change_id, "changed_at": datetime(2025, 1, 1, hour)}
@@ -108,6 +137,15 @@ def test_each_file_is_landed_once(spark, tmp_path):
     )
 
 
+def test_file_with_other_columns_is_not_landed(spark, tmp_path):
+    swapped = HEADER_LINE.replace("City,State", "State,City")
+    source = write_order_file(tmp_path / "in", "swapped.csv", [f"1,{RECORDS[0]}"], swapped)
+    with pytest.raises(Exception, match="swapped.csv"):
+        land_order_files(spark, source, str(tmp_path / "job"))
+    write_order_file(tmp_path / "in", "swapped.csv", [f"1,{RECORDS[0]}"], HEADER_LINE)
+    assert land_order_files(spark, source, str(tmp_path / "job")).count() == 1
+
+
 def assert_segments_are_current(spark, rows, data_dir):
     everyone = sql_rows(data_dir, expected_sql(refresh_rfm))
     assert_same_rows([row[:4] for row in rows], [row[:4] for row in everyone if row[1] is not None])

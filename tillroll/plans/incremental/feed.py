@@ -1,10 +1,12 @@
 """Loading newly arrived lines into stored tables. Every load can be repeated after a stop."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import parse_dates
-from tillroll.operators.joins import Lookup, unseen
+from tillroll.operators.joins import unseen
 from tillroll.plans.customers.rfm import (
     COMBINE_TOTALS,
     customer_totals,
@@ -15,10 +17,11 @@ from tillroll.plans.customers.rfm import (
 from tillroll.plans.quality.thresholds import Thresholds
 from tillroll.plans.star.versions import CUSTOMER_ATTRIBUTES, latest_customer_versions
 from tillroll.scratch import materialize, scratch_folder
+from tillroll.session import run_together
 from tillroll.sources import files
 from tillroll.sources.keyed import LOAD_NO, KeyedTable
 from tillroll.sources.schemas import working_name
-from tillroll.sources.tables import read_table, save_table
+from tillroll.sources.tables import append_rows, read_table, save_once
 
 
 def append_new_lines(feed: DataFrame, table_path: str, thresholds: Thresholds) -> DataFrame:
@@ -26,14 +29,10 @@ def append_new_lines(feed: DataFrame, table_path: str, thresholds: Thresholds) -
 
     The table's own row ids say what is loaded, so a load that stopped halfway is simply run again.
     """
-    spark = feed.sparkSession
-    stored = spark.read.parquet(table_path)
+    stored = feed.sparkSession.read.parquet(table_path)
     names = [working_name(name) for name in stored.columns]
-    cleaned = thresholds.apply(feed.select(names).distinct())
-    new = materialize(unseen(cleaned, stored.toDF(*names), ["row_id"]))
-    new.toDF(*stored.columns).write.parquet(table_path, mode="append")
-    reread = spark.read.schema(stored.schema).parquet(table_path).toDF(*names)
-    return Lookup(new.select("row_id"), ["row_id"]).join(reread, "left_semi")
+    new = unseen(thresholds.apply(feed.select(names)), stored.toDF(*names), ["row_id"]).distinct()
+    return append_rows(new.toDF(*stored.columns), table_path).toDF(*names)
 
 
 def upsert_customers(dimension: KeyedTable, feed: DataFrame) -> DataFrame:
@@ -82,10 +81,14 @@ def load_customer_totals(feed: DataFrame, history: DataFrame, folder: str) -> Da
 def append_cleaned_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The feed's new lines, cleaned by the raw extract's thresholds and appended to the history."""
     folder = folder or scratch_folder(spark, "appended-history")
-    if not files.is_finished(spark, f"{folder}/lines"):
-        save_table(read_table(spark, data_dir, "order_history"), f"{folder}/lines")
-    baseline, feed = (read_table(spark, data_dir, name) for name in ("raw_orders", "order_feed"))
-    thresholds = Thresholds.stored(f"{folder}/thresholds.json", baseline)
+    history = read_table(spark, data_dir, "order_history")
+    baseline = read_table(spark, data_dir, "raw_orders")
+    preparations = {
+        "lines": partial(save_once, history, f"{folder}/lines"),
+        "thresholds": partial(Thresholds.stored, f"{folder}/thresholds.json", baseline),
+    }
+    thresholds = run_together(spark, preparations)["thresholds"]
+    feed = read_table(spark, data_dir, "order_feed")
     return append_new_lines(feed, f"{folder}/lines", thresholds)
 
 

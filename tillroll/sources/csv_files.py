@@ -19,7 +19,7 @@ from tillroll.sources.schemas import (
     ddl,
     working_name,
 )
-from tillroll.sources.tables import BYTES_PER_BATCH
+from tillroll.sources.tables import ANY_FILE_AGE, BYTES_PER_BATCH
 
 # A double quote encloses a field and also escapes itself.
 QUOTING = {"quote": '"', "escape": '"'}
@@ -91,19 +91,22 @@ def read_order_files(
     an extra pass infers theirs. With ``check_headers`` the read fails on a file that starts with
     another header.
     """
-    options = {"enforceSchema": not check_headers, "columnNameOfCorruptRecord": _IRREGULAR_LINE}
-    reader = spark.read.options(**INCOMING_FILES, **options)
+    reader = spark.read.options(**_record_options(check_headers))
     fields = _records(reader.csv(path, _as_text([*header, _IRREGULAR_LINE])), header)
     others = [name for name in fields.columns if name not in RAW_TYPES]
     return read_numbers(fields, RAW_TYPES | infer_types(fields, others))
 
 
 def stream_order_files(
-    spark: SparkSession, path: str, file_name: Column, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession, path: str, file_name: Column, check_headers: bool = True
 ) -> DataFrame:
-    """The records of the files that land under ``path``, each with its ``file_name``."""
-    options = {"maxBytesPerTrigger": bytes_per_batch, "columnNameOfCorruptRecord": _IRREGULAR_LINE}
-    reader = spark.readStream.options(**INCOMING_FILES, **options)
+    """The records of the files that land under ``path``, each with its ``file_name``.
+
+    With ``check_headers`` the stream fails on a file that doesn't start with the full order header.
+    """
+    reader = spark.readStream.options(
+        **_record_options(check_headers), **ANY_FILE_AGE, maxBytesPerTrigger=BYTES_PER_BATCH
+    )
     fields = reader.csv(path, _as_text([*ORDER_HEADER, _IRREGULAR_LINE]))
     return read_numbers(_records(fields, ORDER_HEADER, file_name.alias("file_name")))
 
@@ -121,6 +124,11 @@ def read_exported_orders(spark: SparkSession, path: str) -> DataFrame:
     return reader.csv(path, ddl(ORDER_FIELDS)).toDF(*ORDER_COLUMNS)
 
 
+def _record_options(check_headers: bool) -> dict[str, str | bool]:
+    checks = {"enforceSchema": not check_headers, "columnNameOfCorruptRecord": _IRREGULAR_LINE}
+    return INCOMING_FILES | checks
+
+
 def _as_text(names: Sequence[str]) -> str:
     return ddl(dict.fromkeys(names, "string"))
 

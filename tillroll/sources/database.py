@@ -1,18 +1,19 @@
 """Loading tables into a relational database over JDBC, and proving that they arrived."""
 
 import logging
-import tempfile
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from urllib.parse import urlparse
+from datetime import date
+from functools import partial
+from itertools import pairwise
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import column, row_hash
-from tillroll.scratch import shared_folder
+from tillroll.operators.sketches import estimated_quantiles, for_sketching
+from tillroll.sources import embedded
 from tillroll.sources.tables import stage
 
 log = logging.getLogger(__name__)
@@ -45,24 +46,18 @@ class Database:
         writer = rows.write.options(batchsize=ROWS_PER_TRANSFER, numPartitions=self.connections)
         writer.jdbc(self.url, table, "overwrite", dict(self.properties))
 
-    def read(self, spark: SparkSession, table: str, split: Sequence | None = None) -> DataFrame:
+    def read(
+        self, spark: SparkSession, table: str, by: str | None = None, cuts: Sequence = ()
+    ) -> DataFrame:
         """All rows of ``table``, over several connections.
 
-        ``split`` is a numeric or date column with its lowest and highest value; each connection
-        then reads a part of that range. Otherwise rows are dealt out by the length of their text.
+        With a numeric or date column ``by``, each connection reads one range between its ``cuts``.
+        Otherwise rows are dealt out by the length of their text.
         """
         reader = spark.read.options(fetchsize=ROWS_PER_TRANSFER)
-        if split is not None:
-            name, lowest, highest = map(str, split)
-            reader.options(partitionColumn=name, lowerBound=lowest, upperBound=highest)
-            reader.options(numPartitions=self.connections)
-        rows = reader.jdbc(self.url, table, properties=dict(self.properties))
-        texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-        if split is not None or not texts:
-            return rows
-        length = " + ".join(f"COALESCE(LENGTH({self._identifier(name)}), 0)" for name in texts)
-        parts = [f"MOD({length}, {self.connections}) = {n}" for n in range(self.connections)]
-        return reader.jdbc(self.url, table, predicates=parts, properties=dict(self.properties))
+        load = partial(reader.jdbc, self.url, table, properties=dict(self.properties))
+        parts = self._ranges(by, cuts) if cuts else self._length_classes(load().dtypes)
+        return load(predicates=parts or None)
 
     def publish(self, rows: DataFrame, table: str) -> DataFrame:
         """Replace ``table`` with ``rows`` and return a verified copy of what is read back.
@@ -70,24 +65,36 @@ class Database:
         A task that is lost just after its commit runs again and inserts its rows twice. Comparing
         count and checksum finds that, and the table is then loaded again.
         """
-        ranged = _range_column(rows)
-        bounds = [F.min(column(ranged)), F.max(column(ranged))] if ranged else []
-        written = _measure(rows, *bounds)
-        split = (ranged, *written[2:]) if ranged and written[2] is not None else None
+        by = _range_column(rows)
+        written = _measure(rows, by, self.connections)
+        as_written = [column(name).cast(data_type) for name, data_type in rows.dtypes]
         for attempt in range(1, LOAD_ATTEMPTS + 1):
             self.write(rows, table)
-            stored = self.read(rows.sparkSession, table, split)
+            stored = self.read(rows.sparkSession, table, by, written.cuts or ())
             log.info("table %s has the schema %s", table, stored.schema.simpleString())
-            as_written = [column(name).cast(data_type) for name, data_type in rows.dtypes]
             arrived = stage(stored.select(as_written), table)
             found = _measure(arrived)
-            if found[:2] == written[:2]:
+            if (found.rows, found.checksum) == (written.rows, written.checksum):
                 return arrived
             log.warning("table %s differs from its source after load %d", table, attempt)
         raise LoadMismatchError(
-            f"table {table} differs from its source: wrote {written[0]} rows, read {found[0]}"
+            f"table {table} differs from its source: wrote {written.rows} rows, read {found.rows}"
         )
 
+    def _ranges(self, name: str, cuts: Sequence) -> list[str]:
+        """Conditions of which every row meets one, by where its value falls among ``cuts``."""
+        value = self._identifier(name)
+        bounds = [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in sorted(set(cuts))]
+        inner = [f"{value} >= {low} AND {value} < {high}" for low, high in pairwise(bounds)]
+        return [f"{value} IS NULL OR {value} < {bounds[0]}", *inner, f"{value} >= {bounds[-1]}"]
+
+    def _length_classes(self, dtypes: Sequence[tuple[str, str]]) -> list[str]:
+        """Conditions of which every row meets one, by the length of its text; none without text."""
+        texts = [self._identifier(name) for name, data_type in dtypes if data_type == "string"]
+        length = " + ".join(f"COALESCE(LENGTH({text}), 0)" for text in texts)
+        remainders = range(self.connections) if texts else ()
+        return [f"MOD({length}, {self.connections}) = {remainder}" for remainder in remainders]
+
     def _identifier(self, name: str) -> str:
         mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
         return mark + name.replace(mark, mark * 2) + mark
@@ -107,26 +114,11 @@ def open_database(
     url = url or spark.conf.get(URL_SETTING, None)
     if url:
         yield Database(url, properties or {}, connections)
+    elif embedded.is_reachable(spark):
+        with embedded.throwaway_database(spark) as url:
+            yield Database(url, connections=embedded.CONNECTIONS)
     else:
-        with _embedded_database(spark) as database:
-            yield database
-
-
-@contextmanager
-def _embedded_database(spark: SparkSession) -> Iterator[Database]:
-    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-    shared = urlparse(shared_folder(spark))
-    parent = shared.path if shared.scheme == "file" else None
-    java = spark._jvm.java
-    with tempfile.TemporaryDirectory(prefix="database-", dir=parent) as home:
-        java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}/log")
-        try:
-            yield Database(f"jdbc:derby:{home}/mart;create=true")
-        finally:
-            # Derby confirms a shutdown by raising an exception.
-            with suppress(Py4JJavaError):
-                java.sql.DriverManager.getConnection(f"jdbc:derby:{home}/mart;shutdown=true")
 
 
 def _range_column(rows: DataFrame) -> str | None:
@@ -134,7 +126,16 @@ def _range_column(rows: DataFrame) -> str | None:
     return next(suitable, None)
 
 
-def _measure(rows: DataFrame, *others: Column) -> Row:
-    """The row count, a checksum that ignores row order but not repeats, then ``others``."""
-    checksum = F.sum(row_hash(*rows.columns).cast("decimal(38,0)"))
-    return rows.agg(F.count("*"), checksum, *others).first()
+def _measure(rows: DataFrame, by: str | None = None, parts: int = 1) -> Row:
+    """The number of ``rows``, and a ``checksum`` that ignores their order but not their repeats.
+
+    ``cuts`` divide them into ``parts`` of about equal size by the column ``by``. Ranges of equal
+    width wouldn't: one mistyped year would leave all other rows in a single range.
+    """
+    value = column(by) if by else F.lit(None)
+    hashed = rows.select(row_hash(*rows.columns).alias("hash"), value.alias("value"))
+    shares = [part / parts for part in range(1, parts)]
+    cuts = estimated_quantiles("value", shares) if by and shares else F.lit(None)
+    checksum = F.sum(F.col("hash").cast("decimal(38,0)"))
+    measures = F.count("*").alias("rows"), checksum.alias("checksum"), cuts.alias("cuts")
+    return for_sketching(hashed).agg(*measures).first()

@@ -1,8 +1,9 @@
 """A stored table whose rows can be replaced or deleted by key, made of plain Parquet folders.
 
-Every write goes to a new numbered folder: a ``full`` copy of the table, or a ``delta`` with only
-the changed keys. A folder counts once Spark has marked it finished, so a stop leaves the old table
-or the new one, never a mix. An update costs as much as the change, not as the table.
+Every write goes to a new numbered folder: a ``full`` copy of the table, a ``delta`` with only the
+changed keys, or all deltas since the full copy ``merged`` into one. A folder counts once Spark has
+marked it finished, so a stop leaves the old table or the new one, never a mix. An update costs as
+much as the change, not as the table.
 
 A table has one writer at a time. Nothing is ever deleted here, since readers may still be using
 older folders; ``superseded`` lists those that a retention job may remove.
@@ -22,12 +23,15 @@ from tillroll.sources.tables import small_table
 DELETED = "_deleted"
 LOAD_NO = "load_no"
 
+# A table is only rewritten for changes to at least this share of its rows.
+REWRITE_SHARE = 0.1
+
 
 class KeyedTable:
     """The table at ``path``. Null is a key value like any other.
 
     Without ``schema`` the columns are taken from the stored files. Once ``max_deltas`` updates have
-    piled up they are folded into a new full copy, which keeps reading cheap.
+    piled up they are compacted, which keeps reading cheap.
     """
 
     def __init__(
@@ -100,25 +104,35 @@ class KeyedTable:
         self.upsert(behind.withColumn(LOAD_NO, F.lit(load_no).cast("bigint")))
 
     def compact(self) -> None:
-        """Fold all updates into a new full copy."""
-        self.replace(self.read())
+        """Fold the updates into a new full copy, or into one folder while they are few beside it."""
+        full, changed = self._parts()
+        if changed is None:
+            return
+        if full is not None and changed.count() < REWRITE_SHARE * full.count():
+            self._write(changed, "merged")
+        else:
+            self.replace(self.read())
 
     def superseded(self) -> list[str]:
-        """The folders from before the latest full copy, which no new reader opens."""
+        """The older folders that no new reader opens."""
         current = self._current_folders()
-        return [folder for folder in self._folders() if current and folder < current[0]]
+        older = [folder for folder in self._folders() if current and folder < current[-1]]
+        return [folder for folder in older if folder not in current]
 
     def _folders(self) -> list[str]:
         names = files.list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name.endswith(("-full", "-delta"))]
+        kinds = "-full", "-delta", "-merged"
+        return [f"{self.path}/{name}" for name in names if name.endswith(kinds)]
 
     def _current_folders(self) -> list[str]:
-        """The latest finished full copy, if any, and the finished deltas after it."""
+        """The latest finished full copy, if any, and the finished updates that apply to it."""
         current: list[str] = []
         for folder in reversed(self._folders()):
-            if files.is_finished(self.spark, folder):
+            is_full = folder.endswith("-full")
+            merged_since = bool(current) and current[0].endswith("-merged")
+            if (is_full or not merged_since) and files.is_finished(self.spark, folder):
                 current.insert(0, folder)
-                if folder.endswith("-full"):
+                if is_full:
                     break
         return current
 

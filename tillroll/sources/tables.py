@@ -5,15 +5,18 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.scratch import scratch_folder
 from tillroll.session import run_together
-from tillroll.sources.files import MARK_SUCCESS
+from tillroll.sources.files import MARK_SUCCESS, is_finished
 from tillroll.sources.schemas import TABLE_TYPES, ddl
 
 # Bounds one micro-batch, and so the work that a restart has to repeat.
 BYTES_PER_BATCH = 64 << 30
+# Left to itself, a stream skips a file that was last changed a week before the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,7 +36,7 @@ def stream_table(
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     pattern = table_path(data_dir, "{" + name + "}")
     reader = spark.readStream.schema(ddl(TABLE_TYPES[name]))
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    return reader.options(maxBytesPerTrigger=bytes_per_batch, **ANY_FILE_AGE).parquet(pattern)
 
 
 def save_table(
@@ -51,6 +54,23 @@ def save_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_once(rows: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, which is saved from ``rows`` unless an earlier run has finished it."""
+    if is_finished(rows.sparkSession, path):
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return save_table(rows, path)
+
+
+def append_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Add ``rows`` to the Parquet folder at ``path``, and read back only the files that this adds."""
+    reader = rows.sparkSession.read.schema(rows.schema)
+    before = set(reader.parquet(path).inputFiles())
+    rows.write.options(**MARK_SUCCESS).parquet(path, mode="append")
+    table = reader.parquet(path)
+    added = [file.rpartition("/")[2] for file in table.inputFiles() if file not in before]
+    return table.where(F.col("_metadata.file_name").isin(added))
+
+
 def save_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Save several tables side by side, each under its name in ``folder``."""
     spark = next(iter(tables.values())).sparkSession

@@ -18,7 +18,7 @@ from tillroll.plans.star.schema import dimension
 from tillroll.scratch import scratch_folder
 from tillroll.sources.keyed import LOAD_NO, KeyedTable
 from tillroll.sources.schemas import DATE_COLUMNS, ORDER_COLUMNS
-from tillroll.sources.tables import read_table, stage, stream_table
+from tillroll.sources.tables import read_table, save_once, stream_table
 from tillroll.streaming.redelivery import first_deliveries
 from tillroll.streaming.runner import append_to_table, for_each_batch, update_table
 
@@ -139,7 +139,8 @@ def stream_category_sales(
 ) -> DataFrame:
     """The live category best-seller report: the feed matched to the stored product dimension."""
     folder = folder or scratch_folder(spark, "category-sales")
-    products = stage(dimension(read_table(spark, data_dir, "order_history"), "product"), "products")
+    history = read_table(spark, data_dir, "order_history")
+    products = save_once(dimension(history, "product"), f"{folder}/products")
     feed = stream_table(spark, data_dir, "order_feed")
     return keep_category_sales(feed, folder, products)
 

@@ -11,17 +11,24 @@ from tillroll.streaming.runner import append_to_table
 
 
 def land_order_files(
-    spark: SparkSession, source: str, folder: str, file_name: Column | None = None
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    file_name: Column | None = None,
+    check_headers: bool = True,
 ) -> DataFrame:
     """Append the typed records of each file under ``source`` that hasn't been landed yet.
 
     Returns all landed records. Each carries the name of its file, or the value of ``file_name``,
     an expression over ``_metadata``, for senders who deliver one export as several files.
+
+    Fields are matched by position, so a file with another header fails its batch rather than land
+    in the wrong columns. ``check_headers=False`` trusts the order of the fields.
     """
     if file_name is None:
         # The metadata holds the name as part of a URI, in which a plus sign stands for itself.
         file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    records = stream_order_files(spark, source, file_name)
+    records = stream_order_files(spark, source, file_name, check_headers)
     return append_to_table(parse_dates(records, DATE_COLUMNS), folder)
 
 

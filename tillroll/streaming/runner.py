@@ -2,8 +2,11 @@
 
 A job's folder holds its ``table`` and its ``checkpoint``. Each run takes in what has arrived since
 the last one, in bounded micro-batches, and then returns; a scheduler calls it as often as needed.
+With ``INTERVAL_SETTING`` it runs until it is stopped instead, which keeps its state loaded. A job
+may switch between the two ways at any restart.
 """
 
+import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -13,6 +16,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.sources.keyed import KeyedTable
 
+log = logging.getLogger(__name__)
+
+# How often a stream that keeps running looks for new input, such as "30 seconds".
+INTERVAL_SETTING = "spark.tillroll.stream.interval"
+
 # No line is too late to count, so state is never dropped. RocksDB keeps it on the executors' disks
 # rather than their heaps, and each batch saves only what it changed.
 STATE_SETTINGS = {
@@ -28,7 +36,7 @@ _starting = threading.Lock()
 def append_to_table(rows: DataFrame, folder: str) -> DataFrame:
     """Append a stream to a Parquet table, exactly once, and return that table."""
     path = f"{folder}/table"
-    _catch_up(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), folder)
+    _run(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -54,17 +62,21 @@ def for_each_batch(rows: DataFrame, folder: str, store: Callable[[DataFrame, int
     """
     writer = rows.writeStream.outputMode("update")
     writer = writer.foreachBatch(lambda batch, batch_id: store(batch, batch_id + 1))
-    _catch_up(rows.sparkSession, writer, folder)
+    _run(rows.sparkSession, writer, folder)
 
 
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
+def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
+    interval = spark.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = writer.queryName(folder).trigger(**trigger)
     with _starting, _unless_set(spark, STATE_SETTINGS):
-        query = writer.start()
+        query = writer.start(checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if last := query.lastProgress:
+        log.info("stream %s stands at batch %d", folder, last["batchId"])
 
 
 @contextmanager
