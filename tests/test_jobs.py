@@ -1,5 +1,7 @@
 """The batch jobs from end to end: what they save, what they report, and how they rerun."""
 
+from functools import partial
+
 import pytest
 
 from tests import shop
@@ -9,7 +11,11 @@ from tillroll.jobs import refresh as refresh_job
 from tillroll.jobs.analysis import analyse, retail_analysis_job
 from tillroll.jobs.cleaning import clean_orders
 from tillroll.jobs.reporting import ask, report_sales
-from tillroll.jobs.segmentation import rfm_segment_strategies, rfm_segmentation_job
+from tillroll.jobs.segmentation import (
+    rfm_segment_strategies,
+    rfm_segmentation_job,
+    segment_customers,
+)
 from tillroll.plans.quality.thresholds import Thresholds
 from tillroll.plans.star.schema import Star
 from tillroll.sources.database import open_database
@@ -60,6 +66,23 @@ def test_cleaning_keeps_further_columns_and_infers_their_types(spark, tmp_path):
     assert types[:3] == [("Ship_Mode", "string"), ("Qty.", "int"), ("Discount", "double")]
 
 
+def test_further_column_may_be_called_copies(spark, tmp_path):
+    records = [f"7,{record}" for record in shop.RECORDS[:3]]
+    source = shop.write_order_file(tmp_path / "in", "books.csv", records, f"Copies,{shop.HEADER}")
+    report = clean_orders(spark, source, str(tmp_path / "cleaned"))
+    assert (report.total_records, report.kept) == (3, 2)
+    assert {row.Copies for row in spark.read.parquet(str(tmp_path / "cleaned")).collect()} == {7}
+
+
+def test_fence_factor_decides_what_is_an_outlier(spark, tmp_path):
+    source, target = shop.write_order_file(tmp_path / "in"), str(tmp_path / "cleaned")
+    report = clean_orders(spark, source, target, fence_factor=0.25)
+    assert report.thresholds.fences.limits == (12.5, 57.5)
+    assert (report.outliers, report.kept) == (2, 4)
+    with pytest.raises(ValueError, match="fence factor"):
+        clean_orders(spark, source, target, fence_factor=-1)
+
+
 def test_cleaning_refuses_a_header_that_lacks_a_column(spark, tmp_path):
     source = shop.write_order_file(tmp_path / "in", header=shop.HEADER.replace("Sales", "Amount"))
     with pytest.raises(MissingColumnsError, match="sales"):
@@ -101,6 +124,20 @@ def test_reports_are_delivered_and_stored_in_their_order(spark, cleaned, tmp_pat
     assert [spark.table(view).count() for view in Star._fields] == [3, 4, 3, 5, 5]
 
 
+@pytest.mark.parametrize("job", [report_sales, segment_customers, partial(analyse, database=None)])
+def test_analysis_refuses_to_write_into_the_cleaned_table(spark, cleaned, job):
+    with pytest.raises(ValueError, match="overlaps the input"):
+        job(spark, cleaned, cleaned)
+
+
+def test_plain_segmentation_counts_each_line_once(spark, cleaned, tmp_path):
+    customers = segment_customers(spark, cleaned, str(tmp_path), paired=False)["customers"]
+    assert_same_rows(
+        customers.drop("segment").collect(),
+        [("C1", 656, 2, 30.0), ("C2", 364, 2, 70.0), ("C3", 0, 1, 50.0)],
+    )
+
+
 def test_sql_uses_the_column_names_of_the_cleaned_table(spark, cleaned):
     statement = """
         SELECT `Sub-Category`, Product_Name, sum(Sales)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import __version__
 from tillroll.catalog import named_queries, purpose, stores_tables
 from tillroll.jobs import analysis, cleaning, mart, refresh, reporting, segmentation
+from tillroll.operators.cleaning import FENCE_FACTOR
+from tillroll.plans.customers.model import SEED, SEGMENTS
 from tillroll.scratch import disposable_scratch
 from tillroll.session import build_session
 from tillroll.sources import files
@@ -23,6 +25,7 @@ from tillroll.sources.database import CONNECTIONS, Database, open_database
 from tillroll.sources.schemas import TABLE_TYPES
 from tillroll.sources.tables import save_table, table_path
 from tillroll.streaming import landing
+from tillroll.streaming.runner import INTERVAL_SETTING
 
 SHOWN_WIDTH = 60
 
@@ -46,7 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
-    spark = build_session(dict(options.conf))
+    interval = {INTERVAL_SETTING: f"{options.every} seconds"} if options.every else {}
+    spark = build_session(dict(options.conf) | interval)
     try:
         with disposable_scratch(spark):
             for title, rows in options.run(spark, options).items():
@@ -59,7 +63,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _clean(spark: SparkSession, options: Namespace) -> Mapping[str, DataFrame]:
     """Clean the order CSV files into a Parquet table."""
     report = cleaning.clean_orders(
-        spark, options.csv_files, options.target, strict_dates=options.strict_dates
+        spark,
+        options.csv_files,
+        options.target,
+        strict_dates=options.strict_dates,
+        fence_factor=options.fence_factor,
     )
     print(json.dumps(asdict(report), indent=2))
     return {"cleaned": read_cleaned(spark, options.target)}
@@ -100,7 +108,9 @@ def _report(spark: SparkSession, options: Namespace) -> Mapping[str, DataFrame]:
 
 def _segment(spark: SparkSession, options: Namespace) -> Mapping[str, DataFrame]:
     """Segment the customers, and pick a marketing strategy for each segment."""
-    return segmentation.segment_customers(spark, options.cleaned, options.target, options.segments)
+    return segmentation.segment_customers(
+        spark, options.cleaned, options.target, options.segments, options.seed, not options.plain
+    )
 
 
 def _sql(spark: SparkSession, options: Namespace) -> Mapping[str, DataFrame]:
@@ -149,7 +159,7 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, run: Command, *positionals: str) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, every=None)
         for positional in positionals:
             added.add_argument(positional, help=meanings[positional])
         added.add_argument("--rows", type=int, default=20, help="rows to show of each table")
@@ -160,8 +170,14 @@ def _parser() -> ArgumentParser:
 
     clean = command("clean", _clean, "csv_files", "target")
     clean.add_argument("--strict-dates", action="store_true", help="fail on an unreadable date")
+    clean.add_argument(
+        "--fence-factor",
+        type=float,
+        default=FENCE_FACTOR,
+        help="keep amounts within this many interquartile ranges of the quartiles",
+    )
     command("refresh", _refresh, "csv_files", "target")
-    command("land", _land, "csv_files", "target")
+    land = command("land", _land, "csv_files", "target")
     analyse = command("analyse", _analyse, "cleaned", "target")
     for loading in analyse, command("mart", _mart, "cleaned"):
         loading.add_argument("--database", help="the JDBC URL of the mart")
@@ -169,9 +185,15 @@ def _parser() -> ArgumentParser:
         loading.add_argument("--connections", type=int, default=CONNECTIONS, help="per table")
     command("report", _report, "cleaned", "target")
     segment = command("segment", _segment, "cleaned", "target")
-    segment.add_argument("--segments", type=int, default=segmentation.SEGMENTS, help="how many")
+    segment.add_argument("--segments", type=int, default=SEGMENTS, help="how many to form")
+    segment.add_argument("--seed", type=int, default=SEED, help="picks the starting centres")
+    segment.add_argument("--plain", action="store_true", help="count lines, not pairs of lines")
     query = command("query", _query, "name", "data_dir")
     query.add_argument("--folder", help="where the query keeps its tables from run to run")
+    for streaming in land, query:
+        streaming.add_argument(
+            "--every", type=int, metavar="SECONDS", help="keep a stream running, at this interval"
+        )
     for asking in query, command("sql", _sql, "cleaned", "statement"):
         asking.add_argument("--output", help="replace this Parquet folder with the whole result")
     commands.add_parser("list", help="Name the queries; those marked * take --folder.")

@@ -1,6 +1,7 @@
 """The cleaning job: from the order CSV files to the cleaned Parquet table."""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import known, tally
-from tillroll.operators.cleaning import count_copies, parse_dates
+from tillroll.operators.cleaning import FENCE_FACTOR, count_copies, parse_dates
 from tillroll.plans.quality.missing import nulls_around_fill
 from tillroll.plans.quality.thresholds import Thresholds
 from tillroll.session import run_together
@@ -20,6 +21,8 @@ from tillroll.sources.tables import save_table, stage
 
 log = logging.getLogger(__name__)
 
+_COPIES = "_copies"
+
 
 @dataclass(frozen=True)
 class CleaningReport:
@@ -43,28 +46,32 @@ def clean_orders(
     target: str,
     header: Sequence[str] | None = None,
     strict_dates: bool = False,
+    fence_factor: float = FENCE_FACTOR,
 ) -> CleaningReport:
     """Clean the CSV files under ``source`` and replace the Parquet table at ``target``.
 
     Exact duplicates go, order dates are read, missing postal codes become the median code, and only
-    records with an amount within the outlier fences stay. The saved columns carry the header's
-    names with underscores for spaces; further columns pass through with inferred types.
+    records with an amount within ``fence_factor`` interquartile ranges of the quartiles stay. The
+    saved columns carry the header's names with underscores for spaces; further columns pass through
+    with inferred types.
 
     The header is taken from the files, which must all agree on it, unless ``header`` declares it.
     With ``strict_dates`` an unreadable date fails the job before it touches ``target``.
     The CSV text is shuffled once; all later passes read the staged unique records.
     """
+    if not 0 <= fence_factor < math.inf:
+        raise ValueError(f"the fence factor must be a finite number from 0 up, not {fence_factor}")
     files.require_input(spark, source)
     files.require_apart(spark, source, target)
     fields = header or read_header(spark, source)
     require_order_columns(fields, f"the header in {source}")
     records = read_order_files(spark, source, fields, check_headers=header is None)
-    counted = stage(count_copies(records), "unique-records")
-    unique = counted.drop("copies")
+    counted = stage(count_copies(records, counter=_COPIES), "unique-records")
+    unique = counted.drop(_COPIES)
     if strict_dates:
         parse_dates(unique, DATE_COLUMNS, strict=True).agg(*map(F.max, DATE_COLUMNS)).first()
 
-    thresholds = Thresholds.of(unique)
+    thresholds = Thresholds.of(unique, fence_factor)
     cleaned = thresholds.apply(unique).toDF(*map(stored_name, fields))
     codes_filled = thresholds.median_postal_code is not None
     done = run_together(
@@ -89,9 +96,9 @@ def clean_orders(
 def _record_counts(counted: DataFrame, thresholds: Thresholds) -> DataFrame:
     kept = thresholds.fences.keeps("sales")
     return counted.agg(
-        tally("copies").alias("total_records"),
+        tally(_COPIES).alias("total_records"),
         F.count("*").alias("unique_records"),
-        (tally("copies") - F.count("*")).alias("duplicate_records"),
+        (tally(_COPIES) - F.count("*")).alias("duplicate_records"),
         F.count_if(~kept).alias("outliers"),
         F.count_if(known("sales").isNull()).alias("no_amount"),
         F.count_if(kept).alias("kept"),

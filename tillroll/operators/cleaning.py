@@ -19,8 +19,10 @@ FENCE_FACTOR = 1.5
 Number = TypeVar("Number", float, Column)
 
 
-def count_copies(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-    """One row per distinct row, with the number of its ``copies``.
+def count_copies(
+    rows: DataFrame, keep: Sequence[str] | None = None, counter: str = "copies"
+) -> DataFrame:
+    """One row per distinct row, with the number of its copies in the column ``counter``.
 
     Null equals null, NaN equals NaN and 0.0 equals -0.0. Copies are counted before the shuffle, so
     a row that is repeated any number of times travels once per task.
@@ -33,13 +35,13 @@ def count_copies(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFram
     identity = [column(name) for name in rows.columns if name not in unwanted]
     if unwanted:
         identity.append(text_digest(*unwanted))
-    counted = rows.groupBy(identity).agg(F.count("*").alias("copies"))
-    return counted.select(*map(column, keep), "copies")
+    counted = rows.groupBy(identity).agg(F.count("*").alias(counter))
+    return counted.select(*map(column, keep), counter)
 
 
 def unique_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The columns ``keep`` of every distinct row."""
-    return count_copies(rows, keep).drop("copies")
+    return count_copies(rows, keep, "_copies").drop("_copies")
 
 
 def parse_dates(rows: DataFrame, names: Sequence[str], strict: bool = False) -> DataFrame:
@@ -71,9 +73,9 @@ def fill_missing(rows: DataFrame, name: str, value: float | None) -> DataFrame:
     return rows.withColumn(name, F.coalesce(column(name), replacement))
 
 
-def fences_around(q1: Number, q3: Number) -> tuple[Number, Number]:
+def fences_around(q1: Number, q3: Number, factor: float = FENCE_FACTOR) -> tuple[Number, Number]:
     """The lower and upper fence for these quartiles, be they numbers or columns."""
-    reach = (q3 - q1) * FENCE_FACTOR
+    reach = (q3 - q1) * factor
     return q1 - reach, q3 + reach
 
 
@@ -89,6 +91,7 @@ class Fences:
 
     q1: float | None
     q3: float | None
+    factor: float = FENCE_FACTOR
 
     @classmethod
     def of(cls, rows: DataFrame, name: str) -> "Fences":
@@ -98,7 +101,7 @@ class Fences:
     @property
     def limits(self) -> tuple[float | None, float | None]:
         """The lower and the upper fence."""
-        return (None, None) if self.q1 is None else fences_around(self.q1, self.q3)
+        return (None, None) if self.q1 is None else fences_around(self.q1, self.q3, self.factor)
 
     def keeps(self, value: ColumnOrName) -> Column:
         """True for a value between the fences, inclusive; never for null or NaN."""

@@ -4,7 +4,14 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.cleaning import QUARTILES, Fences, fill_missing, parse_dates, unique_rows
+from tillroll.operators.cleaning import (
+    FENCE_FACTOR,
+    QUARTILES,
+    Fences,
+    fill_missing,
+    parse_dates,
+    unique_rows,
+)
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.scratch import materialize
 from tillroll.sources import files
@@ -13,17 +20,21 @@ from tillroll.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Thresholds:
-    """The exact median postal code and sales quartiles; None where there was no value."""
+    """The exact median postal code and sales quartiles; None where there was no value.
+
+    An amount is kept within ``fence_factor`` interquartile ranges of the quartiles.
+    """
 
     median_postal_code: float | None
     q1: float | None
     q3: float | None
+    fence_factor: float = FENCE_FACTOR
 
     @classmethod
-    def of(cls, unique: DataFrame) -> "Thresholds":
+    def of(cls, unique: DataFrame, fence_factor: float = FENCE_FACTOR) -> "Thresholds":
         """Measure stored or materialized lines that are already free of duplicates."""
         found = exact_quantiles(unique, {"postal_code": [0.5], "sales": QUARTILES})
-        return cls(*found["postal_code"], *found["sales"])
+        return cls(*found["postal_code"], *found["sales"], fence_factor)
 
     @classmethod
     def of_raw(cls, raw: DataFrame) -> "Thresholds":
@@ -43,7 +54,7 @@ class Thresholds:
     @property
     def fences(self) -> Fences:
         """The outlier fences for sales."""
-        return Fences(self.q1, self.q3)
+        return Fences(self.q1, self.q3, self.fence_factor)
 
     def apply(self, lines: DataFrame) -> DataFrame:
         """Read the order date, fill missing postal codes and keep the lines within the fences."""
