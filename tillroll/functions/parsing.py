@@ -14,6 +14,11 @@ DAY_FIRST_DATE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 DECIMAL_NUMBER = r"\A(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\z"
 
+# The spellings that a repair also accepts: d/M/yyyy, and yyyy-MM-dd. Spaces may surround them, and
+# a time may follow.
+LOOSE_DAY_FIRST = r"\A *([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})(?: [0-9:]*)? *\z"
+LOOSE_YEAR_FIRST = r"\A *(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T][0-9:]*)? *\z"
+
 # The types that can be inferred for a column; each holds all values of those before it.
 TYPES_BY_WIDTH = ["int", "bigint", "double", "string"]
 
@@ -25,6 +30,15 @@ def day_first_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(DAY_FIRST_DATE), year_first.try_cast("date"))
 
 
+def loose_date(text: ColumnOrName) -> Column:
+    """The date in one of the loose spellings, for repairs. Two-digit years are never guessed."""
+    text = column(text)
+    year_first = F.when(
+        text.rlike(LOOSE_DAY_FIRST), F.regexp_replace(text, LOOSE_DAY_FIRST, "$3-$2-$1")
+    ).otherwise(F.regexp_extract(text, LOOSE_YEAR_FIRST, 1))
+    return year_first.try_cast("date")
+
+
 def whole_number(text: ColumnOrName, data_type: str = "bigint") -> Column:
     """Digits with an optional sign as ``data_type``; null if they don't fit it."""
     text = column(text)

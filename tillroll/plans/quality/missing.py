@@ -1,10 +1,10 @@
-"""Missing and unreadable values, and two ways to fill missing postal codes."""
+"""Missing and unreadable values, and ways to repair postal codes and order dates."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import all_of, column
-from tillroll.functions.parsing import day_first_date
+from tillroll.functions.parsing import day_first_date, loose_date
 from tillroll.operators.cleaning import fill_missing, median, parse_dates, unique_rows
 from tillroll.operators.joins import Lookup
 from tillroll.operators.profiling import summarize
@@ -74,6 +74,26 @@ def repair_codes_by_city(raw: DataFrame) -> DataFrame:
     return matched.select("row_id", *PLACE, code.alias("postal_code"), source.alias("source"))
 
 
+def repair_order_dates(raw: DataFrame) -> DataFrame:
+    """A date for each unique row without a readable one, and its ``source``; null if there is none.
+
+    The first choice is the one date on which the readable lines of the same ``order`` agree, the
+    second what the row's own ``text`` says in another spelling.
+    """
+    day = day_first_date("order_date")
+    undated = unique_rows(raw.where(day.isNull()), ["row_id", "order_id", "order_date", "sales"])
+    undated = materialize(undated.withColumnRenamed("order_date", "date_text"))
+    affected = Lookup(undated.select("order_id").dropna().distinct(), ["order_id"])
+    days = affected.join(raw.select("order_id", day.alias("day")), "left_semi")
+    agreed = F.when(F.min("day") == F.max("day"), F.min("day"))
+    orders = Lookup(days.groupBy("order_id").agg(agreed.alias("agreed")), ["order_id"])
+
+    from_order, from_text = F.col("agreed"), loose_date("date_text")
+    source = F.when(from_order.isNotNull(), "order").when(from_text.isNotNull(), "text")
+    repair = {"order_date": F.coalesce(from_order, from_text), "source": source}
+    return orders.join(undated, "left").withColumns(repair).drop("agreed")
+
+
 def _as_read(name: str) -> Column:
     return day_first_date(name) if name in DATE_COLUMNS else column(name)
 
@@ -97,3 +117,8 @@ def fill_postal_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_postal_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing postal codes repaired from the same city, so sales stay where they were made."""
     return repair_codes_by_city(read_table(spark, data_dir, "raw_orders"))
+
+
+def recover_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates for the raw lines that cleaning leaves undated, whose sales no monthly report shows."""
+    return repair_order_dates(read_table(spark, data_dir, "raw_orders"))
