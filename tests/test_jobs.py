@@ -1,5 +1,7 @@
 """The batch jobs from end to end: what they save, what they report, and how they rerun."""
 
+import json
+from dataclasses import asdict
 from functools import partial
 
 import pytest
@@ -9,7 +11,7 @@ from tests.compare import assert_same_rows
 from tests.stops import stopped_at
 from tillroll.jobs import refresh as refresh_job
 from tillroll.jobs.analysis import analyse, retail_analysis_job
-from tillroll.jobs.cleaning import clean_orders
+from tillroll.jobs.cleaning import REPORT_FILE, clean_orders
 from tillroll.jobs.reporting import ask, report_sales
 from tillroll.jobs.segmentation import (
     rfm_segment_strategies,
@@ -17,9 +19,11 @@ from tillroll.jobs.segmentation import (
     segment_customers,
 )
 from tillroll.plans.quality.thresholds import Thresholds
+from tillroll.plans.sales.reports import sales_by_subcategory_product
 from tillroll.plans.star.schema import Star
 from tillroll.sources.database import open_database
 from tillroll.sources.schemas import MissingColumnsError
+from tillroll.sources.tables import table_path
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +49,7 @@ def test_cleaning_reports_every_step_and_replaces_its_table(spark, tmp_path):
     assert [name for name, n in report.nulls_before_fill.items() if n] == ["postal_code", "sales"]
     assert [name for name, n in report.nulls_after_fill.items() if n] == ["sales"]
     assert (report.schema["Postal Code"], report.schema["Order Date"]) == ("int", "string")
+    assert json.loads((tmp_path / "cleaned" / REPORT_FILE).read_text()) == asdict(report)
 
     saved = spark.read.parquet(target)
     assert saved.columns == shop.HEADER.replace(" ", "_").split(",")
@@ -66,6 +71,13 @@ def test_cleaning_keeps_further_columns_and_infers_their_types(spark, tmp_path):
     assert types[:3] == [("Ship_Mode", "string"), ("Qty.", "int"), ("Discount", "double")]
 
 
+def test_cleaned_table_serves_as_the_history_of_a_data_folder(spark, tmp_path):
+    history = table_path(str(tmp_path / "data"), "order_history")
+    clean_orders(spark, shop.write_order_file(tmp_path / "in"), history)
+    report = sales_by_subcategory_product(spark, str(tmp_path / "data"))
+    assert in_order(report) == shop.REPORTS["sub_category"]
+
+
 def test_further_column_may_be_called_copies(spark, tmp_path):
     records = [f"7,{record}" for record in shop.RECORDS[:3]]
     source = shop.write_order_file(tmp_path / "in", "books.csv", records, f"Copies,{shop.HEADER}")

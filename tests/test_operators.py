@@ -25,7 +25,7 @@ from tillroll.operators.components import connected_components
 from tillroll.operators.cubes import distinct_counts
 from tillroll.operators.grouped_kmeans import cluster_per_group
 from tillroll.operators.joins import Lookup
-from tillroll.operators.quantiles import exact_quantiles
+from tillroll.operators.quantiles import count_values, exact_quantiles
 from tillroll.operators.ranking import running_totals
 from tillroll.operators.sampling import stored_position, stratified_sample
 from tillroll.plans.customers.rfm import reported_measures, with_measures
@@ -55,6 +55,14 @@ def test_interpolated_quantiles_equal_numpy(spark):
     assert found == pytest.approx(np.quantile(values, PROBABILITIES), rel=1e-12)
 
 
+@pytest.mark.parametrize("interpolate", [False, True])
+def test_counted_values_have_the_quantiles_of_their_rows(spark, interpolate):
+    rows = spark.range(5_000).selectExpr("id * id % 97 AS a", "nullif(id % 13, 4) / 8 AS b")
+    wanted = dict.fromkeys("ab", PROBABILITIES)
+    counted = exact_quantiles(count_values(rows, ["a", "b"]), wanted, interpolate, weight="count")
+    assert counted == exact_quantiles(rows, wanted, interpolate)
+
+
 def test_text_has_no_quantiles(spark):
     with pytest.raises(ValueError, match="code"):
         exact_quantiles(small_table(spark, [("05408",)], "code string"), {"code": [0.5]})

@@ -14,11 +14,12 @@ from tests.tables import HEADER_LINE, ODD_TEXT, csv_line, frame
 from tillroll.plans.customers.rfm import customer_strategy
 from tillroll.plans.ingest.csv_lines import csv_quarantine, csv_typed_ingest
 from tillroll.plans.ingest.storage import store_by_month
-from tillroll.scratch import shared_folder
+from tillroll.scratch import disposable_scratch, shared_folder
 from tillroll.sources import csv_files, files
 from tillroll.sources.database import Database, LoadMismatchError, open_database
 from tillroll.sources.keyed import DELETED, LOAD_NO, KeyedTable
-from tillroll.sources.tables import append_rows, save_table, small_table
+from tillroll.sources.schemas import MissingColumnsError
+from tillroll.sources.tables import append_rows, read_table, save_table, small_table, table_path
 
 FIELDS = st.lists(st.text(alphabet='a ,"\\é#', max_size=5), min_size=2, max_size=5)
 
@@ -75,6 +76,13 @@ def test_each_strategy_gets_a_campaign_list(spark, sample_data, tmp_path):
         assert_same_rows(listed, [row[:-1] for row in customers if row.strategy == strategy])
 
 
+@pytest.mark.parametrize(("table", "absent"), [("raw_orders", "sales"), ("order_feed", "row_id")])
+def test_absent_column_is_not_read_as_null(spark, tmp_path, table, absent):
+    save_table(frame(spark, table, [{}]).drop(absent), table_path(str(tmp_path), table))
+    with pytest.raises(MissingColumnsError, match=f"lacks the columns {absent}"):
+        read_table(spark, str(tmp_path), table)
+
+
 def test_appended_rows_are_read_back_without_opening_older_files(spark, tmp_path):
     folder = tmp_path / "two words"
     save_table(spark.range(5), str(folder))
@@ -165,6 +173,11 @@ def test_load_fails_if_the_database_alters_a_value(spark, monkeypatch):
         database.publish(small_table(spark, [("padded ",)], "name string"), "names")
 
 
+def test_given_properties_take_precedence_over_those_for_bulk_loads():
+    options = Database("jdbc:mysql://db/retail", {"useCursorFetch": "false"}).options
+    assert options == {"rewriteBatchedStatements": "true", "useCursorFetch": "false"}
+
+
 def test_database_does_not_show_its_credentials():
     # Made-up credentials.
     assert "hunter" not in repr(Database("jdbc:x://h/db?password=hunter", {"password": "hunter"}))
@@ -178,6 +191,13 @@ def test_cluster_must_name_its_shared_folder_and_its_database():
         pass
 
 
+def test_shared_folder_gets_no_deeper_from_run_to_run(spark):
+    depth = shared_folder(spark).count("/")
+    with disposable_scratch(spark):
+        assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
+    assert shared_folder(spark).count("/") == depth
+
+
 def test_control_file_that_was_cut_short_counts_as_absent(spark, tmp_path):
     files.write_json(spark, str(tmp_path / "whole.json"), {"q1": 0.1})
     (tmp_path / "cut.json").write_text('{"q1": 0')

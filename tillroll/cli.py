@@ -18,7 +18,7 @@ from tillroll.jobs import analysis, cleaning, mart, refresh, reporting, segmenta
 from tillroll.operators.cleaning import FENCE_FACTOR
 from tillroll.plans.customers.model import SEED, SEGMENTS
 from tillroll.scratch import disposable_scratch
-from tillroll.session import build_session
+from tillroll.session import build_session, size_shuffles
 from tillroll.sources import files
 from tillroll.sources.cleaned import read_cleaned
 from tillroll.sources.database import CONNECTIONS, Database, open_database
@@ -51,6 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillroll").setLevel(logging.INFO)
     interval = {INTERVAL_SETTING: f"{options.every} seconds"} if options.every else {}
     spark = build_session(dict(options.conf) | interval)
+    size_shuffles(spark, files.total_bytes(spark, getattr(options, options.input)))
     try:
         with disposable_scratch(spark):
             for title, rows in options.run(spark, options).items():
@@ -159,7 +160,8 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, run: Command, *positionals: str) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run, every=None)
+        (source,) = set(positionals) & {"csv_files", "cleaned", "data_dir"}
+        added.set_defaults(run=run, input=source, every=None)
         for positional in positionals:
             added.add_argument(positional, help=meanings[positional])
         added.add_argument("--rows", type=int, default=20, help="rows to show of each table")

@@ -45,7 +45,7 @@ def _pair_whole_baskets(contents: DataFrame) -> DataFrame:
 
 
 def _pair_in_blocks(contents: DataFrame, block_size: int) -> DataFrame:
-    """Deal each basket's items into blocks, and let any two blocks meet under a key of their own."""
+    """Deal each basket's items into blocks, and let any two meet under a key of their own."""
     blocks = F.ceil(F.col("size") / block_size)
     own_block = F.pmod(F.xxhash64("item"), blocks)
     other_block = F.explode(F.sequence(F.lit(0), blocks - 1))

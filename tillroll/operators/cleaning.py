@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import known
 from tillroll.functions.columns import ColumnOrName, column, text_digest
 from tillroll.functions.parsing import day_first_date
-from tillroll.operators.quantiles import exact_quantiles
+from tillroll.operators.quantiles import count_values, exact_quantiles
 
 # Tukey's rule: an outlier lies over 1.5 interquartile ranges outside the quartiles.
 QUARTILES = [0.25, 0.75]
@@ -44,6 +44,11 @@ def unique_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     return count_copies(rows, keep, "_copies").drop("_copies")
 
 
+def unique_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``count_values`` over the distinct rows: each value's ``count`` leaves out the copies."""
+    return count_values(unique_rows(rows, names), names)
+
+
 def parse_dates(rows: DataFrame, names: Sequence[str], strict: bool = False) -> DataFrame:
     """Turn dd/MM/yyyy text columns into dates; columns that already hold dates pass unchanged.
 
@@ -62,9 +67,9 @@ def parse_dates(rows: DataFrame, names: Sequence[str], strict: bool = False) ->
     return rows.withColumns(dates)
 
 
-def median(rows: DataFrame, name: str) -> float | None:
+def median(rows: DataFrame, name: str, weight: str | None = None) -> float | None:
     """The exact median of a column: a value that occurs in it, never an average."""
-    return exact_quantiles(rows, {name: [0.5]})[name][0]
+    return exact_quantiles(rows, {name: [0.5]}, weight=weight)[name][0]
 
 
 def fill_missing(rows: DataFrame, name: str, value: float | None) -> DataFrame:
@@ -94,9 +99,9 @@ class Fences:
     factor: float = FENCE_FACTOR
 
     @classmethod
-    def of(cls, rows: DataFrame, name: str) -> "Fences":
+    def of(cls, rows: DataFrame, name: str, weight: str | None = None) -> "Fences":
         """The fences around the exact quartiles of a column."""
-        return cls(*exact_quantiles(rows, {name: QUARTILES})[name])
+        return cls(*exact_quantiles(rows, {name: QUARTILES}, weight=weight)[name])
 
     @property
     def limits(self) -> tuple[float | None, float | None]:

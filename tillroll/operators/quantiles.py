@@ -16,6 +16,7 @@ from pyspark.sql.types import NumericType
 from tillroll.functions.amounts import known
 from tillroll.functions.columns import ColumnOrName, column
 from tillroll.operators.ranking import running_totals
+from tillroll.scratch import materialize
 
 # The first pass has this many bins for each doubling in size, under 70,000 over all doubles. Each
 # later pass cuts one bin into equal parts, which leaves a single value after four passes at most.
@@ -33,7 +34,10 @@ class _Bin(NamedTuple):
 
 
 def exact_quantiles(
-    rows: DataFrame, wanted: Mapping[str, Sequence[float]], interpolate: bool = False
+    rows: DataFrame,
+    wanted: Mapping[str, Sequence[float]],
+    interpolate: bool = False,
+    weight: str | None = None,
 ) -> dict[str, list[float | None]]:
     """The ``wanted`` quantiles of each column, ignoring null and NaN; None if it has no values.
 
@@ -42,12 +46,13 @@ def exact_quantiles(
 
     Each pass over ``rows`` returns a histogram, and the next one looks only into the bins that hold
     a wanted position. Prices and codes take two passes, and nothing but bin counts is shuffled.
-    ``rows`` should be a stored or materialized table.
+    ``rows`` should be a stored table, or else come from ``count_values``, with the count as the
+    ``weight``: the number of values that a row stands for.
     """
     others = [name for name in wanted if not isinstance(rows.schema[name].dataType, NumericType)]
     if others:
         raise ValueError(f"only numbers have quantiles, not the columns {', '.join(others)}")
-    histograms = _histograms(rows, [_Bin(name) for name in wanted])
+    histograms = _histograms(rows, [_Bin(name) for name in wanted], weight)
     positions = {}
     for name, probabilities in wanted.items():
         n = sum(part.size for part in histograms[_Bin(name)])
@@ -60,7 +65,7 @@ def exact_quantiles(
         for rank in (math.floor(position), math.ceil(position))
     }
     while wide := {found for found, _ in searches.values() if found.low < found.high}:
-        histograms = _histograms(rows, sorted(wide))
+        histograms = _histograms(rows, sorted(wide), weight)
         for target, (found, rank) in searches.items():
             if found in wide:
                 searches[target] = _locate(histograms[found], rank)
@@ -76,6 +81,15 @@ def exact_quantiles(
     }
 
 
+def count_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The ``count`` of each value of these columns, one column to a row and the others null.
+
+    This is computed once and stands in for ``rows`` that are too costly to read several times. With
+    prices and codes it is a small table, however many rows there are.
+    """
+    return materialize(rows.groupingSets([[name] for name in names], *names).count())
+
+
 def value_distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct values with ``values``, ``values_so_far`` and ``values_in_all``.
 
@@ -124,11 +138,14 @@ def _locate(histogram: Sequence[_Bin], rank: int) -> tuple[_Bin, int]:
     raise RuntimeError("the input changed between two passes")
 
 
-def _histograms(rows: DataFrame, spans: Sequence[_Bin]) -> dict[_Bin, list[_Bin]]:
+def _histograms(
+    rows: DataFrame, spans: Sequence[_Bin], weight: str | None
+) -> dict[_Bin, list[_Bin]]:
     """Cut each of ``spans`` into its non-empty bins, in ascending order, in one pass."""
     probes = [_probe(number, span) for number, span in enumerate(spans)]
-    inside = rows.select(F.inline(F.array(*probes))).where("value IS NOT NULL")
-    counts = inside.groupBy("span", "bin").agg(F.min("value"), F.max("value"), F.count("*"))
+    values = (column(weight) if weight else F.lit(1)).alias("values")
+    inside = rows.select(F.inline(F.array(*probes)), values).where("value IS NOT NULL")
+    counts = inside.groupBy("span", "bin").agg(F.min("value"), F.max("value"), F.sum("values"))
     histograms: dict[_Bin, list[_Bin]] = {span: [] for span in spans}
     for number, _, low, high, size in counts.collect():
         histograms[spans[number]].append(_Bin(spans[number].name, low, high, size))

@@ -1,4 +1,4 @@
--- For each customer with a strategy, the best seller of their favourite sub-category that they lack.
+-- Per customer with a strategy, the best seller of their favourite sub-category that they lack.
 WITH measures AS (
     SELECT
         customer_id,

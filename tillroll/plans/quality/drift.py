@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import known
-from tillroll.operators.cleaning import QUARTILES, Fences, unique_rows
+from tillroll.functions.amounts import known, tally
+from tillroll.operators.cleaning import QUARTILES, Fences, unique_values
 from tillroll.operators.quantiles import exact_quantiles
-from tillroll.scratch import materialize
 from tillroll.sources.tables import read_table
 
 BANDS = 10
@@ -23,22 +22,22 @@ def amount_drift(lines: DataFrame, baseline: DataFrame, by: str) -> DataFrame:
     over the baseline's deciles: by the usual rule of thumb, under 0.1 means that little has changed
     and over 0.25 that the thresholds should be learnt again.
     """
-    earlier = materialize(unique_rows(baseline.where(known("sales").isNotNull()), ["sales"]))
-    q1, q3, *deciles = exact_quantiles(earlier, {"sales": [*QUARTILES, *DECILES]})["sales"]
+    earlier, wanted = unique_values(baseline, ["sales"]), {"sales": [*QUARTILES, *DECILES]}
+    q1, q3, *deciles = exact_quantiles(earlier, wanted, weight="count")["sales"]
     band = sum((F.col("sales") > F.lit(cut)).cast("int") for cut in deciles)
     outside = (~Fences(q1, q3).keeps("sales")).cast("double")
 
-    def describe(rows: DataFrame, *groups: str) -> DataFrame:
-        banded = rows.where(known("sales").isNotNull()).withColumn("band", band)
+    def describe(counted: DataFrame, *groups: str) -> DataFrame:
+        banded = counted.where(known("sales").isNotNull()).withColumn("band", band)
         return banded.groupBy(*groups).agg(
-            F.count("*").alias("amounts"),
-            F.avg(outside).alias("outlier_share"),
+            tally("count").alias("amounts"),
+            (F.sum(outside * F.col("count")) / F.sum("count")).alias("outlier_share"),
             F.array(*map(_band_share, range(BANDS))).alias("shares"),
         )
 
     expected, shares = describe(earlier).first(), F.col("shares")
     index = sum((shares[n] - was) * F.log(shares[n] / was) for n, was in enumerate(expected.shares))
-    return describe(lines, by).select(
+    return describe(lines.withColumn("count", F.lit(1)), by).select(
         by,
         "amounts",
         "outlier_share",
@@ -48,7 +47,8 @@ def amount_drift(lines: DataFrame, baseline: DataFrame, by: str) -> DataFrame:
 
 
 def _band_share(band: int) -> Column:
-    return (F.count_if(F.col("band") == band) + SMOOTHING) / (F.count("*") + SMOOTHING * BANDS)
+    in_band = tally(F.when(F.col("band") == band, F.col("count")))
+    return (in_band + SMOOTHING) / (tally("count") + SMOOTHING * BANDS)
 
 
 def feed_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

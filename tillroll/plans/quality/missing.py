@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import all_of, column
 from tillroll.functions.parsing import day_first_date, loose_date
-from tillroll.operators.cleaning import fill_missing, median, parse_dates, unique_rows
+from tillroll.operators.cleaning import (
+    fill_missing,
+    median,
+    parse_dates,
+    unique_rows,
+    unique_values,
+)
 from tillroll.operators.joins import Lookup
 from tillroll.operators.profiling import summarize
 from tillroll.operators.ranking import first_per_group
 from tillroll.scratch import materialize
 from tillroll.sources.schemas import DATE_COLUMNS
-from tillroll.sources.tables import read_table, stage
+from tillroll.sources.tables import read_table
 
 PLACE = ["country", "state", "city"]
 
@@ -56,19 +62,20 @@ def count_missing(raw: DataFrame) -> DataFrame:
 
 def fill_with_median_code(raw: DataFrame) -> DataFrame:
     """The unique rows, with the median in place of missing postal codes and ``was_filled``."""
-    code = median(materialize(unique_rows(raw, ["postal_code"])), "postal_code")
+    code = median(unique_values(raw, ["postal_code"]), "postal_code", weight="count")
     was_filled = F.isnull("postal_code") & F.lit(code is not None)
     return fill_missing(raw.distinct().withColumn("was_filled", was_filled), "postal_code", code)
 
 
 def repair_codes_by_city(raw: DataFrame) -> DataFrame:
     """A code for each unique row that lacks one: its city's most frequent, or else the median."""
-    unique = stage(unique_rows(raw, ["row_id", *PLACE, "postal_code"]), "unique-places")
-    uses = unique.dropna(subset=[*PLACE, "postal_code"]).groupBy(*PLACE, "postal_code").count()
-    usual = first_per_group(uses, PLACE, [F.desc("count"), "postal_code"]).drop("count")
-    lacking = unique.where("postal_code IS NULL").drop("postal_code")
+    coded = unique_rows(raw.where("postal_code IS NOT NULL"), [*PLACE, "postal_code"])
+    uses = materialize(coded.groupBy(*PLACE, "postal_code").count())
+    usual = first_per_group(uses.dropna(), PLACE, [F.desc("count"), "postal_code"]).drop("count")
+    lacking = unique_rows(raw.where("postal_code IS NULL"), ["row_id", *PLACE])
     matched = Lookup(usual, PLACE).join(lacking, "left")
-    city_code, median_code = F.col("postal_code"), F.lit(median(unique, "postal_code")).cast("int")
+    city_code = F.col("postal_code")
+    median_code = F.lit(median(uses, "postal_code", weight="count")).cast("int")
     code = F.coalesce(city_code, median_code)
     source = F.when(city_code.isNotNull(), "city").when(median_code.isNotNull(), "median")
     return matched.select("row_id", *PLACE, code.alias("postal_code"), source.alias("source"))

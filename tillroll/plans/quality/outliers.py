@@ -14,6 +14,7 @@ from tillroll.operators.cleaning import (
     fences_around,
     outlier_side,
     unique_rows,
+    unique_values,
 )
 from tillroll.operators.joins import Lookup
 from tillroll.operators.quantiles import quantile, value_distribution, values_at
@@ -29,16 +30,16 @@ TRIM_SCHEMA = (
 
 def count_outliers(raw: DataFrame) -> DataFrame:
     """One row: the unique rows' exact quartiles and fences, and how many lie on each side."""
-    amounts = materialize(unique_rows(raw, ["sales"]))
-    fences = Fences.of(amounts, "sales")
-    side = fences.side("sales")
-    return amounts.agg(
-        *fences.columns(),
-        F.count_if(side == "low").alias("low_outliers"),
-        F.count_if(side == "high").alias("high_outliers"),
-        F.count_if(fences.keeps("sales")).alias("kept"),
-        F.count_if(known("sales").isNull()).alias("no_amount"),
-    )
+    amounts = unique_values(raw, ["sales"])
+    fences = Fences.of(amounts, "sales", weight="count")
+    outcomes = {
+        "low_outliers": fences.side("sales") == "low",
+        "high_outliers": fences.side("sales") == "high",
+        "kept": fences.keeps("sales"),
+        "no_amount": known("sales").isNull(),
+    }
+    counts = [tally(F.when(rows, F.col("count"))).alias(name) for name, rows in outcomes.items()]
+    return amounts.agg(*fences.columns(), *counts)
 
 
 def outliers_within(lines: DataFrame, group: str) -> DataFrame:

@@ -10,10 +10,9 @@ from tillroll.operators.cleaning import (
     Fences,
     fill_missing,
     parse_dates,
-    unique_rows,
+    unique_values,
 )
 from tillroll.operators.quantiles import exact_quantiles
-from tillroll.scratch import materialize
 from tillroll.sources import files
 from tillroll.sources.tables import read_table
 
@@ -31,15 +30,17 @@ class Thresholds:
     fence_factor: float = FENCE_FACTOR
 
     @classmethod
-    def of(cls, unique: DataFrame, fence_factor: float = FENCE_FACTOR) -> "Thresholds":
-        """Measure stored or materialized lines that are already free of duplicates."""
-        found = exact_quantiles(unique, {"postal_code": [0.5], "sales": QUARTILES})
+    def of(
+        cls, unique: DataFrame, fence_factor: float = FENCE_FACTOR, weight: str | None = None
+    ) -> "Thresholds":
+        """Measure stored lines that are already free of duplicates, or their counted values."""
+        found = exact_quantiles(unique, {"postal_code": [0.5], "sales": QUARTILES}, weight=weight)
         return cls(*found["postal_code"], *found["sales"], fence_factor)
 
     @classmethod
     def of_raw(cls, raw: DataFrame) -> "Thresholds":
         """Measure the unique rows of an extract that still has its duplicates."""
-        return cls.of(materialize(unique_rows(raw, ["postal_code", "sales"])))
+        return cls.of(unique_values(raw, ["postal_code", "sales"]), weight="count")
 
     @classmethod
     def stored(cls, path: str, baseline: DataFrame) -> "Thresholds":

@@ -5,6 +5,7 @@ single machine may leave that setting out; it then gets a temporary folder for i
 """
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import threading
@@ -53,7 +54,8 @@ def disposable_scratch(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.sparkContext.setCheckpointDir(outer)
+        # Spark adds a folder of its own to the one it is given, so it gets the parent back.
+        spark.sparkContext.setCheckpointDir(posixpath.dirname(outer))
         file_system, location = files.resolve(spark, own)
         file_system.delete(location, True)
 

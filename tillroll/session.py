@@ -1,4 +1,4 @@
-"""Starting a Spark session, and running independent pieces of work in it side by side."""
+"""Starting and sizing a Spark session, and running independent work in it side by side."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +23,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+TASKS_SETTING = "spark.sql.shuffle.partitions"
+INITIAL_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Compressed Parquet takes several times its size once it is rows in memory.
+INPUT_BYTES_PER_TASK = 64 << 20
+# Beyond this many tasks, a shuffle's blocks get so small that spilling is the lesser cost.
+MAX_SHUFFLE_TASKS = 50_000
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -39,9 +46,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map=defaults | given).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Spread shuffles over enough tasks for this much input, unless the session says how many.
+
+    Spark merges the parts that turn out small, so erring on the high side costs little. The state
+    of a stream is not affected.
+    """
+    if not any(spark.conf.get(name, None) for name in (INITIAL_TASKS_SETTING, TASKS_SETTING)):
+        tasks = max(spark.sparkContext.defaultParallelism, input_bytes // INPUT_BYTES_PER_TASK)
+        spark.conf.set(INITIAL_TASKS_SETTING, min(tasks, MAX_SHUFFLE_TASKS))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(INITIAL_TASKS_SETTING, None) or spark.conf.get(TASKS_SETTING))
 
 
 def run_together(

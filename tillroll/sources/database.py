@@ -23,6 +23,12 @@ CONNECTIONS = 8
 ROWS_PER_TRANSFER = 5_000
 LOAD_ATTEMPTS = 3
 
+# Without these a batch is sent row by row, and MySQL's connector holds a whole result in memory.
+BULK_PROPERTIES = {
+    "mysql": {"rewriteBatchedStatements": "true", "useCursorFetch": "true"},
+    "postgresql": {"reWriteBatchedInserts": "true"},
+}
+
 # Column types whose range can be cut into parallel reads, most evenly spread first.
 _RANGE_TYPES = ("date", "bigint", "int")
 
@@ -39,12 +45,19 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = CONNECTIONS
 
+    @property
+    def options(self) -> dict[str, str]:
+        """The JDBC properties, over the ``BULK_PROPERTIES`` of this kind of database."""
+        return BULK_PROPERTIES.get(self._kind, {}) | dict(self.properties)
+
     def write(self, rows: DataFrame, table: str) -> None:
-        """Drop ``table`` if it exists and load it afresh with ``rows``."""
-        if rows.rdd.getNumPartitions() < self.connections:
-            rows = rows.repartition(self.connections)
-        writer = rows.write.options(batchsize=ROWS_PER_TRANSFER, numPartitions=self.connections)
-        writer.jdbc(self.url, table, "overwrite", dict(self.properties))
+        """Drop ``table`` if it exists and load it afresh with ``rows``.
+
+        Each connection loads an equal part in one transaction, so a lost task leaves no rows. The
+        shuffle lets the whole cluster compute the rows, however few the connections.
+        """
+        writer = rows.repartition(self.connections).write.options(batchsize=ROWS_PER_TRANSFER)
+        writer.jdbc(self.url, table, "overwrite", self.options)
 
     def read(
         self, spark: SparkSession, table: str, by: str | None = None, cuts: Sequence = ()
@@ -55,7 +68,7 @@ class Database:
         Otherwise rows are dealt out by the length of their text.
         """
         reader = spark.read.options(fetchsize=ROWS_PER_TRANSFER)
-        load = partial(reader.jdbc, self.url, table, properties=dict(self.properties))
+        load = partial(reader.jdbc, self.url, table, properties=self.options)
         parts = self._ranges(by, cuts) if cuts else self._length_classes(load().dtypes)
         return load(predicates=parts or None)
 
@@ -95,8 +108,12 @@ class Database:
         remainders = range(self.connections) if texts else ()
         return [f"MOD({length}, {self.connections}) = {remainder}" for remainder in remainders]
 
+    @property
+    def _kind(self) -> str:
+        return self.url.removeprefix("jdbc:").partition(":")[0]
+
     def _identifier(self, name: str) -> str:
-        mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        mark = "`" if self._kind in ("mysql", "mariadb") else '"'
         return mark + name.replace(mark, mark * 2) + mark
 
 

@@ -74,6 +74,13 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{count}:{combined}"
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at and under ``path``, which may hold wildcards."""
+    file_system, location = resolve(spark, path)
+    matches = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path for a URI. PySpark has no public handle on them."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -104,7 +104,7 @@ class KeyedTable:
         self.upsert(behind.withColumn(LOAD_NO, F.lit(load_no).cast("bigint")))
 
     def compact(self) -> None:
-        """Fold the updates into a new full copy, or into one folder while they are few beside it."""
+        """Fold the updates into a new full copy, or into one folder while they are still few."""
         full, changed = self._parts()
         if changed is None:
             return

@@ -40,14 +40,19 @@ def working_name(name: str) -> str:
     return stored_name(name).replace("-", "_").lower()
 
 
-def require_order_columns(names: Iterable[str], origin: str) -> None:
-    """Fail unless all order columns are among ``names``, in any spelling; the row id may lack."""
-    present = {"row_id", *map(working_name, names)}
-    missing = [name for name in ORDER_COLUMNS if name not in present]
+def require_columns(names: Iterable[str], needed: Iterable[str], origin: str) -> None:
+    """Fail unless all ``needed`` columns are among ``names``, in any spelling."""
+    present = set(map(working_name, names))
+    missing = [name for name in needed if name not in present]
     if missing:
         raise MissingColumnsError(f"{origin} lacks the columns {', '.join(missing)}")
 
 
+def require_order_columns(names: Iterable[str], origin: str) -> None:
+    """Fail unless all order columns are among ``names``; only the row id may be absent."""
+    require_columns(["row_id", *names], ORDER_COLUMNS, origin)
+
+
 def ddl(types: Mapping[str, str]) -> str:
     """A schema string for columns with these names and types."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
@@ -72,3 +77,5 @@ TABLE_TYPES = {
         **CLEANED_TYPES,
     },
 }
+# The tables whose lines need not be numbered.
+WITHOUT_ROW_IDS = ("raw_orders", "order_history")

@@ -11,7 +11,13 @@ from pyspark.sql.types import StructType
 from tillroll.scratch import scratch_folder
 from tillroll.session import run_together
 from tillroll.sources.files import MARK_SUCCESS, is_finished
-from tillroll.sources.schemas import TABLE_TYPES, ddl
+from tillroll.sources.schemas import (
+    TABLE_TYPES,
+    WITHOUT_ROW_IDS,
+    ddl,
+    require_columns,
+    working_name,
+)
 
 # Bounds one micro-batch, and so the work that a restart has to repeat.
 BYTES_PER_BATCH = 64 << 30
@@ -25,8 +31,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A standard table, under its declared schema."""
-    return spark.read.schema(ddl(TABLE_TYPES[name])).parquet(table_path(data_dir, name))
+    """A standard table, under its declared names and types.
+
+    The files may spell the names as the cleaning job saves them. A column that they lack is an
+    error; Spark alone would read it as null.
+    """
+    path, types = table_path(data_dir, name), TABLE_TYPES[name]
+    stored = {working_name(column): column for column in spark.read.parquet(path).columns}
+    if name in WITHOUT_ROW_IDS:
+        stored.setdefault("row_id", "row_id")
+    require_columns(stored, types, f"the table {path}")
+    schema = ddl({stored[column]: data_type for column, data_type in types.items()})
+    return spark.read.schema(schema).parquet(path).toDF(*types)
 
 
 def stream_table(
@@ -62,7 +78,7 @@ def save_once(rows: DataFrame, path: str) -> DataFrame:
 
 
 def append_rows(rows: DataFrame, path: str) -> DataFrame:
-    """Add ``rows`` to the Parquet folder at ``path``, and read back only the files that this adds."""
+    """Add ``rows`` to the Parquet folder at ``path``, and read back only the new files."""
     reader = rows.sparkSession.read.schema(rows.schema)
     before = set(reader.parquet(path).inputFiles())
     rows.write.options(**MARK_SUCCESS).parquet(path, mode="append")
