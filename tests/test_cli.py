@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -10,7 +11,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests import shop
-from tillroll.catalog import named_queries
+from tillroll.catalog import named_queries, purpose
 from tillroll.cli import main
 from tillroll.scratch import shared_folder
 from tillroll.sources.database import open_database
@@ -65,6 +66,12 @@ def test_list_names_every_query(run):
     assert [line.split()[0] for line in run("list").splitlines()] == list(named_queries())
 
 
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    documented = dict(re.findall(r"^\| `(\w+)`[ †]*\| (.*?) \|", text, re.MULTILINE))
+    assert documented == {name: purpose(query) for name, query in named_queries().items()}
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
