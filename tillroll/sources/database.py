@@ -1,7 +1,7 @@
 """Loading tables into a relational database over JDBC, and proving that they arrived."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -39,11 +39,15 @@ class LoadMismatchError(RuntimeError):
 
 @dataclass(frozen=True)
 class Database:
-    """A database, its JDBC properties, and how many connections one table may use at a time."""
+    """A database, its JDBC properties, and how many connections one table may use at a time.
+
+    ``prepare_table`` is called with the name of each new table while that is still empty.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = CONNECTIONS
+    prepare_table: Callable[[str], None] | None = field(default=None, repr=False)
 
     @property
     def options(self) -> dict[str, str]:
@@ -56,8 +60,11 @@ class Database:
         Each connection loads an equal part in one transaction, so a lost task leaves no rows. The
         shuffle lets the whole cluster compute the rows, however few the connections.
         """
+        if self.prepare_table:
+            rows.limit(0).write.jdbc(self.url, table, "overwrite", self.options)
+            self.prepare_table(table)
         writer = rows.repartition(self.connections).write.options(batchsize=ROWS_PER_TRANSFER)
-        writer.jdbc(self.url, table, "overwrite", self.options)
+        writer.jdbc(self.url, table, "append" if self.prepare_table else "overwrite", self.options)
 
     def read(
         self, spark: SparkSession, table: str, by: str | None = None, cuts: Sequence = ()
@@ -133,7 +140,8 @@ def open_database(
         yield Database(url, properties or {}, connections)
     elif embedded.is_reachable(spark):
         with embedded.throwaway_database(spark) as url:
-            yield Database(url, connections=embedded.CONNECTIONS)
+            prepare = partial(embedded.lock_as_a_whole, spark, url)
+            yield Database(url, connections=embedded.CONNECTIONS, prepare_table=prepare)
     else:
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
 
