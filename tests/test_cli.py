@@ -77,6 +77,8 @@ def test_every_query_is_documented():
     [
         (["query", "sales_weekly", "data"], "there is no query"),
         (["query", "sales_yearly", "data", "--folder", "kept"], "keeps no tables"),
+        (["query", "sales_yearly", "data", "--every", "5"], "--every needs a stream"),
+        (["query", "stream_daily_sales", "data", "--every", "5"], "and a --folder"),
         (["report", "cleaned", "out", "--conf", "spark.app.name"], "NAME=VALUE"),
         (["report", "nowhere", "out"], "tillroll: there is no input at nowhere"),
         (["query", "sales_yearly", "data", "--output", "data"], "overlaps the input"),

@@ -37,6 +37,11 @@ def stores_tables(query: Query) -> bool:
     return "folder" in inspect.signature(query).parameters
 
 
+def is_stream(query: Query) -> bool:
+    """Whether a query reads its input as a stream, and so can keep running."""
+    return query.__module__.startswith(streaming.__name__)
+
+
 def expected_sql(query: Query) -> str | None:
     """The DuckDB SQL beside a query's code that states its result, if SQL can state it."""
     package = query.__module__.rpartition(".")[0]

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import __version__
-from tillroll.catalog import named_queries, purpose, stores_tables
+from tillroll.catalog import is_stream, named_queries, purpose, stores_tables
 from tillroll.jobs import analysis, cleaning, mart, refresh, reporting, segmentation
 from tillroll.operators.cleaning import FENCE_FACTOR
 from tillroll.plans.customers.model import SEED, SEGMENTS
@@ -46,6 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             parser.error(f"there is no query {options.name}; 'tillroll list' names them all")
         if options.folder and not stores_tables(queries[options.name]):
             parser.error(f"{options.name} keeps no tables; --output saves its result")
+        if options.every and not (is_stream(queries[options.name]) and options.folder):
+            parser.error("--every needs a stream, and a --folder to keep its tables in")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
