@@ -75,18 +75,21 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def sum_of_squares_packing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Each piece's sequence, numbered from 0, and its offset there.
 
-    Pieces are placed longest first, and ties go to the tightest gap. The rule is applied twice, and
-    the better packing wins: with a new sequence as one of the choices, which suits few different
-    lengths, and with it as the last resort, which suits many.
+    The rule is applied twice, and the better packing wins. Taking the pieces as they come, with a
+    new sequence as one of the choices, suits few different lengths. Taking the longest first, with
+    a new sequence as the last resort, suits many. Ties go to the tightest gap.
     """
-    packings = [_place_all(lengths, capacity, may_open) for may_open in (True, False)]
-    return min(packings, key=lambda packing: packing[0].max(initial=0))
+    as_they_come = _place_all(lengths, np.arange(len(lengths)), capacity, may_open=True)
+    longest_first = _place_all(lengths, np.argsort(-lengths, stable=True), capacity, may_open=False)
+    return min(as_they_come, longest_first, key=lambda packing: packing[0].max(initial=0))
 
 
-def _place_all(lengths: np.ndarray, capacity: int, may_open: bool) -> tuple[np.ndarray, np.ndarray]:
+def _place_all(
+    lengths: np.ndarray, order: np.ndarray, capacity: int, may_open: bool
+) -> tuple[np.ndarray, np.ndarray]:
     sequences, places = np.zeros((2, len(lengths)), np.int64)
     counts, with_gap, opened = np.zeros(capacity, np.int64), defaultdict(list), 0
-    for piece in np.argsort(-lengths, kind="stable").tolist():
+    for piece in order.tolist():
         length = int(lengths[piece])
         gap = _best_gap(counts, length, may_open)
         if gap == capacity:
