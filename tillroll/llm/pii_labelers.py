@@ -104,11 +104,13 @@ def known_start(kind: str, value: str, before: list[str]) -> int:
 
 
 def known_end(kind: str, value: str, before: list[str]) -> int:
-    """Gazetteer: surnames and street types."""
+    """Gazetteer: street types and surnames; against two words of which neither is a name."""
     words = value.lower().split()
     if kind == "address":
         return _either(not STREET_TYPES.isdisjoint(words[2:]))
-    return int(kind == "name" and words[-1] in SURNAMES)
+    if kind == "name" and words[-1] not in SURNAMES:
+        return -(len(words) > 1 and words[0] not in GIVEN_NAMES)
+    return int(kind == "name")
 
 
 def ordinary_word(kind: str, value: str, before: list[str]) -> int:
@@ -117,8 +119,10 @@ def ordinary_word(kind: str, value: str, before: list[str]) -> int:
 
 
 def personal_cue(kind: str, value: str, before: list[str]) -> int:
-    """Context: for a value that is announced as one of its kind. A title has to be adjacent."""
-    return int(not CUES[kind].isdisjoint(before[-2:] if kind == "name" else before))
+    """Context: for a value announced as one of its kind; against other dates and bare numbers."""
+    if not CUES[kind].isdisjoint(before[-2:] if kind == "name" else before):
+        return 1
+    return -(kind == "birth_date" or (kind in ("phone", "national_id") and value.isdigit()))
 
 
 def impersonal_cue(kind: str, value: str, before: list[str]) -> int:
