@@ -38,6 +38,7 @@ SAMPLES_PER_BUCKET = 64
 # Keeps the splitters that every task receives under 100 MB.
 MAX_BUCKETS = 4_000_000
 
+_IDS_PER_PARTITION = 1 << 33
 _DOCUMENT = ["doc_id", "variant"]
 _FINDING_SCHEMA = "doc_id long, variant long, start int, end int, window binary"
 _CUT_TYPE = "spans array<struct<start: long, end: long>>, kept binary"
@@ -130,7 +131,9 @@ def _choose_splitters(texts: DataFrame, length: int, bucket_suffixes: int) -> np
     spacing = max(min(bucket_suffixes // one_in, size // cores), 1)
     if size // spacing > MAX_BUCKETS:
         raise ValueError(f"more than {MAX_BUCKETS} buckets are needed: raise bucket_suffixes")
-    spaced = sample.orderBy("key").where((F.monotonically_increasing_id() + 1) % spacing == 0)
+    # Each sorted partition gives its first key, so that small partitions leave no wider gap.
+    place_in_partition = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    spaced = sample.orderBy("key").where(place_in_partition % spacing == 0)
     return np.sort(np.array(spaced.toArrow()["key"].to_pylist(), RANGE_KEY))
 
 
