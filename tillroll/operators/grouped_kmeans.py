@@ -1,11 +1,12 @@
 """One k-means model per group, all fitted in the same passes over the points.
 
-A small group is fitted outright by one task. A large one is first condensed to a weighted grid of
-bounded size, and one task fits that. Its model then becomes a row of a table that is joined to all
-points and refined until it has settled on them, so neither the number of groups nor the size of one
-is limited by a single machine.
+Every group, whatever its size, is first condensed to a weighted grid of bounded size, on which one
+task finds the starting centres. The models then become rows of a table that is joined to all points
+and refined until each has settled on them. So neither the number of groups nor the size of one is
+limited by a single machine.
 """
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,17 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from tillroll.operators.joins import Lookup
-from tillroll.operators.kmeans import MAX_ITERATIONS, SETTLED_SHARE, mean_point, nearest_of
+from tillroll.operators.kmeans import (
+    COST_TOLERANCE,
+    MAX_ITERATIONS,
+    NEGLIGIBLE,
+    NotSettledWarning,
+    mean_point,
+    nearest_of,
+)
 
-# Groups of up to this many points need no grid.
-SMALL_GROUP = 2_000
-
-# Cells are a fifth of a deviation wide near the mean and widen in proportion further out. The
-# z-scores of ten billion points then fit in 125 cells per feature.
-CELLS_PER_DEVIATION = 5
-
-# A smaller squared distance is only the rounding of a mean: the point lies on its centre.
-ON_CENTRE = 1e-24
+# Cells are a tenth of a deviation wide near the mean and widen in proportion further out. The
+# z-scores of ten billion points then fit in 250 cells per feature.
+CELLS_PER_DEVIATION = 10
 
 
 def cluster_per_group(
@@ -34,43 +36,40 @@ def cluster_per_group(
     features: Sequence[str],
     k: int,
     seed: int,
-    small_group: int = SMALL_GROUP,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Add each point's ``cluster``, 0 to k - 1, within its ``group``.
 
-    A group gets ``k`` non-empty clusters, or one per distinct point if it has fewer. ``points``
-    should be materialized, and standardised within each group.
+    A group gets ``k`` non-empty clusters, or one per distinct point if it has fewer, with centres
+    that meet ``COST_TOLERANCE``. If ``max_iterations`` don't suffice, a ``NotSettledWarning`` says
+    so. ``points`` should be materialized, and standardised within each group.
     """
     moving = F.count_if(~F.col("settled"))
-    start = _fit_cells(_condense(points, group, features, small_group), group, k, seed)
-    models = Lookup(start.withColumn("previous", F.slice("centres", 1, 0)), [group], moving=moving)
-    for _ in range(MAX_ITERATIONS):
+    start = _fit_cells(_condense(points, group, features), group, k, seed)
+    models = Lookup(start.withColumn("settled", F.lit(False)), [group], moving=moving)
+    for _ in range(max_iterations):
         if not models.measured["moving"]:
             break
         placed = models.join(points.select(group, *features)).where("NOT settled")
         moved = _next_models(models.join(_measure(placed, group, features, k)), group, k)
         everything = moved.unionByName(models.table.where("settled")).repartition(group)
         models = Lookup(everything, [group], moving=moving)
-    cluster = _nearest(features, "centres", k)["cluster"]
+    if unsettled := models.measured["moving"]:
+        complaint = f"{unsettled} groups haven't settled in {max_iterations} iterations"
+        warnings.warn(complaint, NotSettledWarning, 2)
+    cluster = _nearest(features, k)["cluster"]
     return models.join(points).select(*points.columns, cluster.alias("cluster"))
 
 
-def _condense(
-    points: DataFrame, group: str, features: Sequence[str], small_group: int
-) -> DataFrame:
-    """The ``mean`` and ``size`` of each group's cells; ``exact`` ones hold equal points only."""
-    sizes = points.groupBy(group).agg((F.count("*") <= small_group).alias("exact"))
-    cell = [
-        F.when(F.col("exact"), F.col(name)).otherwise(F.rint(F.asinh(name) * CELLS_PER_DEVIATION))
-        for name in features
-    ]
-    cells = Lookup(sizes, [group]).join(points).groupBy(group, "exact", *cell)
-    measured = cells.agg(mean_point(features).alias("mean"), F.count("*").alias("size"))
-    return measured.select(group, "exact", "mean", "size")
+def _condense(points: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
+    """The ``mean`` and ``size`` of each group's cells."""
+    cell = [F.rint(F.asinh(name) * CELLS_PER_DEVIATION) for name in features]
+    measures = mean_point(features).alias("mean"), F.count("*").alias("size")
+    return points.groupBy(group, *cell).agg(*measures).select(group, "mean", "size")
 
 
 def _fit_cells(cells: DataFrame, group: str, k: int, seed: int) -> DataFrame:
-    """Per group, up to ``k`` ``centres`` from k-means++, and whether they are ``settled`` yet."""
+    """Per group, up to ``k`` ``centres`` from k-means++ on its cells."""
 
     # Nested, so that it travels with the task and the executors need no copy of this package.
     def fit(own: pa.Table) -> pa.Table:
@@ -88,42 +87,32 @@ def _fit_cells(cells: DataFrame, group: str, k: int, seed: int) -> DataFrame:
         for _ in range(MAX_ITERATIONS):
             labels, before = costs(centres).argmin(axis=0), centres
             centres = [np.average(places, 0, sizes * (labels == n)) for n in np.unique(labels)]
-            if at_rest := np.array_equal(centres, before):
+            if np.array_equal(centres, before):
                 break
-        settled = own["exact"][0].as_py() and at_rest and len(centres) == min(k, len(places))
-        model = {"centres": [np.array(centres).tolist()], "settled": [settled]}
-        return pa.table({group: own[group][:1], **model})
+        return pa.table({group: own[group][:1], "centres": [np.array(centres).tolist()]})
 
-    schema = StructType([cells.schema[group]])
-    schema = schema.add("centres", ArrayType(ArrayType(DoubleType()))).add("settled", "boolean")
+    schema = StructType([cells.schema[group]]).add("centres", ArrayType(ArrayType(DoubleType())))
     return cells.groupBy(group).applyInArrow(fit, schema.toNullable())
 
 
-def _nearest(features: Sequence[str], centres: str, k: int) -> Column:
+def _nearest(features: Sequence[str], k: int) -> Column:
     axes = range(len(features))
-    return nearest_of(features, {n: [f"get({centres}, {n})[{a}]" for a in axes] for n in range(k)})
+    return nearest_of(features, {n: [f"get(centres, {n})[{a}]" for a in axes] for n in range(k)})
 
 
 def _measure(placed: DataFrame, group: str, features: Sequence[str], k: int) -> DataFrame:
-    """Per group: its clusters' means, the share of points just reassigned, and the farthest one."""
-    placed = placed.withColumn("near", _nearest(features, "centres", k)).select(
-        group,
-        *features,
-        "near.cluster",
-        _nearest(features, "previous", k)["cluster"].alias("before"),
-        F.when(F.col("near.cost") > ON_CENTRE, F.col("near.cost")).alias("cost"),
-    )
-    clusters = placed.groupBy(group, "cluster").agg(
+    """Per group: the ``mean`` and mean ``cost`` of its ``clusters``, and the farthest point."""
+    near = placed.withColumn("near", _nearest(features, k)).select(group, *features, "near.*")
+    clusters = near.groupBy(group, "cluster").agg(
         mean_point(features).alias("mean"),
-        F.expr("count(*) AS size"),
-        F.expr("count_if(cluster != before) AS moved"),
-        F.expr("max(cost) AS cost"),
+        F.avg("cost").alias("cost"),
+        F.max("cost").alias("highest_cost"),
         F.array(*[F.max_by(name, "cost") for name in features]).alias("farthest"),
     )
     return clusters.groupBy(group).agg(
-        F.expr("sort_array(collect_list(struct(cluster, mean))).mean AS means"),
-        F.expr("sum(moved) / sum(size) AS moved"),
-        F.expr("max_by(farthest, cost) AS farthest"),
+        F.expr("sort_array(collect_list(struct(cluster, mean, cost))) AS clusters"),
+        F.max("highest_cost").alias("highest_cost"),
+        F.max_by("farthest", "highest_cost").alias("farthest"),
     )
 
 
@@ -132,13 +121,11 @@ def _next_models(measured: DataFrame, group: str, k: int) -> DataFrame:
 
     One that is short of clusters also gains a centre, on the point farthest from the others.
     """
-    grows = F.expr(f"size(means) < {k} AND farthest IS NOT NULL")
-    same_clusters = F.expr("size(previous) = size(centres) AND size(centres) = size(means)")
-    settled = ~grows & same_clusters & (F.col("moved") <= SETTLED_SHARE)
-    moved_on = F.when(grows, F.array_append("means", F.col("farthest"))).otherwise(F.col("means"))
-    return measured.select(
-        group,
-        F.when(settled, F.col("previous")).otherwise(moved_on).alias("centres"),
-        F.when(grows, F.slice("centres", 1, 0)).otherwise(F.col("centres")).alias("previous"),
-        settled.alias("settled"),
-    )
+    steps = "zip_with(c.mean, centres[c.cluster], (mean, centre) -> pow(mean - centre, 2))"
+    gain = f"aggregate({steps}, 0D, (sum, step) -> sum + step)"
+    at_rest = F.expr(f"forall(clusters, c -> {gain} <= {COST_TOLERANCE} * c.cost + {NEGLIGIBLE})")
+    grows = (F.size("clusters") < k) & (F.col("highest_cost") > NEGLIGIBLE)
+    settled, means = at_rest & ~grows, F.col("clusters.mean")
+    moved_on = F.when(grows, F.array_append(means, F.col("farthest"))).otherwise(means)
+    centres = F.when(settled, F.col("centres")).otherwise(moved_on)
+    return measured.select(group, centres.alias("centres"), settled.alias("settled"))
