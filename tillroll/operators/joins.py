@@ -41,23 +41,50 @@ class Lookup:
         measures["bytes"] = tally(_row_bytes(table))
         self.measured = self.table.agg(*[m.alias(name) for name, m in measures.items()]).first()
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` joined to the table: inner, left, left_semi or left_anti."""
-        if self.measured["bytes"] <= _broadcast_threshold(rows.sparkSession):
+    def join(
+        self, rows: DataFrame, how: str = "inner", hot_keys: list[int] | None = None
+    ) -> DataFrame:
+        """``rows`` joined to the table: inner, left, left_semi or left_anti.
+
+        A table that isn't broadcast reads ``rows`` once more, unless given their ``hot_keys``.
+        """
+        if self.is_small():
             return join_on(rows, F.broadcast(self.table), self.on, how)
         table = self.table.hint("merge")
-        tasks = shuffle_tasks(rows.sparkSession)
-        # Hashes depend on the type, so both sides hash the key as the table types it.
-        key = F.xxhash64(*[column(name).try_cast(table.schema[name].dataType) for name in self.on])
-        hot_keys = _hot_values(rows, key, tasks)
+        if hot_keys is None:
+            (hot_keys,) = find_hot_keys(rows, [self])
         if not hot_keys:
             return join_on(rows, table, self.on, how)
+        tasks = shuffle_tasks(rows.sparkSession)
+        pieces = F.when(self.key_hash().isin(hot_keys), tasks).otherwise(1)
         # A row's partition is the same when its task is retried, which a random salt wouldn't be.
-        pieces = F.when(key.isin(hot_keys), tasks).otherwise(1)
         salted = rows.withColumn(_SALT, F.spark_partition_id() % pieces)
         repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
         return join_on(salted, repeated, [*self.on, _SALT], how).drop(_SALT)
 
+    def is_small(self) -> bool:
+        """Whether the table is within the session's broadcast threshold."""
+        return self.measured["bytes"] <= _broadcast_threshold(self.table.sparkSession)
+
+    def key_hash(self) -> Column:
+        """A hash of the key. Hashes depend on the type, so both sides use that of the table."""
+        schema = self.table.schema
+        return F.xxhash64(*[column(name).try_cast(schema[name].dataType) for name in self.on])
+
+
+def find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
+    """For each lookup, the key hashes that hold more than a task's fair share of ``rows``.
+
+    One pass serves all lookups, and those that are broadcast need none.
+    """
+    tasks, hot = shuffle_tasks(rows.sparkSession), {}
+    if large := [lookup for lookup in lookups if not lookup.is_small()]:
+        sketches = [frequent_values(each.key_hash(), min(tasks, MAX_HOT_KEYS)) for each in large]
+        row_count, *frequent = for_sketching(rows).agg(F.count("*"), *sketches).first()
+        for lookup, candidates in zip(large, frequent):
+            hot[lookup] = [item for item, count in candidates if count * tasks > row_count]
+    return [hot.get(lookup, []) for lookup in lookups]
+
 
 def stored_keys(stored: DataFrame, wanted: Lookup) -> DataFrame:
     """The keys of ``wanted`` that occur in the much larger ``stored``, each once."""
@@ -73,13 +100,6 @@ def unseen(arrived: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFra
     return Lookup(stored_keys(stored, wanted), key).join(arrived, "left_anti")
 
 
-def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
-    """The values that each hold more than a task's fair share of ``rows``."""
-    frequent = frequent_values(value, min(tasks, MAX_HOT_KEYS))
-    row_count, candidates = for_sketching(rows).agg(F.count("*"), frequent).first()
-    return [item for item, count in candidates if count * tasks > row_count]
-
-
 def _row_bytes(table: DataFrame) -> Column:
     """About the memory that a row takes in a broadcast hash table."""
     sizes = [f"{16 + 8 * len(table.columns)}L"]

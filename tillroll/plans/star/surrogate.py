@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import row_hash
-from tillroll.operators.joins import Lookup
+from tillroll.operators.joins import Lookup, find_hot_keys
 from tillroll.plans.star.schema import DIMENSIONS, dimension
 from tillroll.scratch import scratch_folder
 from tillroll.session import run_together
@@ -55,9 +55,10 @@ def check_key(fact: DataFrame, keyed_dimension: DataFrame, key: str) -> None:
 def flatten(tables: dict[str, DataFrame]) -> DataFrame:
     """The fact table joined back to its dimensions: the original lines, with their keys."""
     lines = tables["fact"]
-    lookups = {name: partial(Lookup, tables[name], [key]) for name, key in KEYS.items()}
-    for lookup in run_together(lines.sparkSession, lookups).values():
-        lines = lookup.join(lines)
+    preparations = {name: partial(Lookup, tables[name], [key]) for name, key in KEYS.items()}
+    lookups = list(run_together(lines.sparkSession, preparations).values())
+    for lookup, hot_keys in zip(lookups, find_hot_keys(lines, lookups)):
+        lines = lookup.join(lines, hot_keys=hot_keys)
     return lines.select(*ORDER_COLUMNS, *KEYS.values())
 
 
