@@ -11,9 +11,12 @@ BLOCK_SIZE = 256
 
 
 def recurring_pairs(contents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The pairs ``item_a < item_b`` that two or more baskets hold, and how many ``baskets``.
+    """The pairs ``item_a < item_b`` that two or more ``baskets`` hold.
 
-    ``contents`` has one row per ``basket`` and ``item`` and is read several times.
+    ``baskets_a`` and ``baskets_b`` count all baskets of either item. ``contents`` has one row per
+    ``basket`` and ``item`` and is read several times. An item that is in a single basket can't
+    recur and is never paired. The others carry their counts with them, so pairs are never joined
+    on one item, which might be in a third of them.
 
     Baskets of up to ``block_size`` items are paired directly. Pairing a huge one would mostly yield
     pairs that occur nowhere else, so every item sits out the largest oversized basket that it is
@@ -23,59 +26,74 @@ def recurring_pairs(contents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     oversized = Lookup(sizes.where(F.col("size") > block_size), ["basket"], baskets=F.count("*"))
-    meetings = _pair_whole_baskets(oversized.join(contents, "left_anti"))
+    entries = _recurring_items(oversized.join(contents, "left"))
     if not oversized.measured["baskets"]:
-        return _count(meetings).where("baskets >= 2")
-
-    bulk = materialize(oversized.join(contents))
-    largest = bulk.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("sat_out"))
-    sat_out = Lookup(largest, ["item"])
-    taking_part = sat_out.join(bulk).where("basket != sat_out.basket")
-    counts = _count(meetings.unionByName(_pair_in_blocks(taking_part, block_size)))
-    return _add_missed_meeting(counts, sat_out.table, bulk).where("baskets >= 2")
-
-
-def _count(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+        return _report(_count(_pair_whole_baskets(entries)))
+
+    entries = materialize(entries)
+    bulk = entries.where("size IS NOT NULL")
+    in_blocks = _pair_in_blocks(bulk.where("basket != entry.sat_out.basket"), block_size)
+    counts = _count(_pair_whole_baskets(entries.where("size IS NULL")).unionByName(in_blocks))
+    may_have_missed = F.isnotnull("a.sat_out") & F.isnotnull("b.sat_out")
+    counts = materialize(counts.where((F.col("baskets") >= 2) | may_have_missed))
+    corrected = _add_missed_meeting(counts.where(may_have_missed), bulk)
+    return _report(counts.where(~may_have_missed).unionByName(corrected))
+
+
+def _recurring_items(sized: DataFrame) -> DataFrame:
+    """The contents with an ``entry`` for each item: itself, its baskets and the one it sits out."""
+    items = sized.groupBy("item").agg(
+        F.count("*").alias("baskets"),
+        F.max(F.when(F.isnotnull("size"), F.struct("size", "basket"))).alias("sat_out"),
+    )
+    joined = Lookup(items.where("baskets >= 2"), ["item"]).join(sized)
+    return joined.select("basket", "size", F.struct("item", "baskets", "sat_out").alias("entry"))
 
 
-def _pair_whole_baskets(contents: DataFrame) -> DataFrame:
-    firsts, seconds = (contents.selectExpr("basket", f"item AS item_{side}") for side in "ab")
-    return _meet(firsts, seconds, ["basket"])
+def _pair_whole_baskets(entries: DataFrame) -> DataFrame:
+    baskets = _spread(entries, "basket").groupBy("basket")
+    listed = baskets.agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    firsts = listed.selectExpr("entries", "posexplode(entries) AS (place, a)")
+    return firsts.selectExpr("a", "explode(slice(entries, place + 2, size(entries))) AS b")
 
 
-def _pair_in_blocks(contents: DataFrame, block_size: int) -> DataFrame:
+def _pair_in_blocks(entries: DataFrame, block_size: int) -> DataFrame:
     """Deal each basket's items into blocks, and let any two meet under a key of their own."""
     blocks = F.ceil(F.col("size") / block_size)
-    own_block = F.pmod(F.xxhash64("item"), blocks)
+    own_block = F.pmod(F.xxhash64("entry.item"), blocks)
     other_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    dealt = contents.select("basket", "item", own_block, other_block)
-    firsts = dealt.toDF("basket", "item_a", "block_a", "block_b")
-    seconds = dealt.toDF("basket", "item_b", "block_b", "block_a")
-    return _meet(firsts, seconds, ["basket", "block_a", "block_b"])
+    dealt, on = entries.select("basket", "entry", own_block, other_block), ["basket", "i", "j"]
+    firsts = _spread(dealt.toDF("basket", "a", "i", "j"), *on)
+    seconds = _spread(dealt.toDF("basket", "b", "j", "i"), *on)
+    return firsts.join(seconds.hint("merge"), on).where("a.item < b.item").select("a", "b")
 
 
-def _meet(firsts: DataFrame, seconds: DataFrame, on: list[str]) -> DataFrame:
-    """The items that share a key, of which no side has more than about a block."""
-    # A fixed number of tasks: these rows are small, but each key expands into many pairs.
-    tasks = shuffle_tasks(firsts.sparkSession)
-    met = firsts.repartition(tasks, *on).join(seconds.repartition(tasks, *on).hint("merge"), on)
-    return met.where("item_a < item_b").select("item_a", "item_b")
+def _spread(rows: DataFrame, *on: str) -> DataFrame:
+    """Over a fixed number of tasks: these rows are small, but each key expands into many pairs."""
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *on)
 
 
-def _add_missed_meeting(counts: DataFrame, sat_out: DataFrame, bulk: DataFrame) -> DataFrame:
+def _count(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy("a", "b").agg(F.count("*").alias("baskets"))
+
+
+def _add_missed_meeting(counts: DataFrame, bulk: DataFrame) -> DataFrame:
     """Count one more basket for pairs that share one which either item sat out.
 
     Only the smaller of the two baskets sat out can hold both, so one lookup settles it.
     """
-    for side in "ab":
-        counts = counts.join(sat_out.toDF(f"item_{side}", f"out_{side}"), f"item_{side}", "left")
     asked = counts.selectExpr(
-        "item_a",
-        "item_b",
-        "baskets",
-        "if(out_a < out_b, out_a.basket, out_b.basket) AS basket",
-        "if(out_a < out_b, item_b, item_a) AS item",
+        "*",
+        "least(a.sat_out, b.sat_out).basket AS basket",
+        "if(a.sat_out < b.sat_out, b.item, a.item) AS item",
+    )
+    members = Lookup(bulk.select("basket", "entry.item", "size"), ["basket", "item"])
+    met = "baskets + int(size IS NOT NULL) AS baskets"
+    return members.join(asked, "left").selectExpr("a", "b", met)
+
+
+def _report(counts: DataFrame) -> DataFrame:
+    pairs = counts.where("baskets >= 2")
+    return pairs.select("a.item", "b.item", "baskets", "a.baskets", "b.baskets").toDF(
+        "item_a", "item_b", "baskets", "baskets_a", "baskets_b"
     )
-    answered = asked.join(bulk, ["basket", "item"], "left")
-    return answered.selectExpr("item_a", "item_b", "baskets + int(size IS NOT NULL) AS baskets")

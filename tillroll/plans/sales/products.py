@@ -87,14 +87,10 @@ def sold_together(lines: DataFrame) -> DataFrame:
     contents = lines.selectExpr("order_id AS basket", "product_id AS item").dropna().distinct()
     contents = materialize(contents)
     all_orders = contents.agg(F.count_distinct("basket").cast("double")).scalar()
-    # Stored, so that Spark can split the join's partition of a product that goes with everything.
-    popularity = materialize(contents.groupBy("item").count())
-    pairs = recurring_pairs(contents).toDF("product_a", "product_b", "orders_both")
-    for side in "ab":
-        pairs = pairs.join(popularity.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    names = "product_a", "product_b", "orders_both", "orders_a", "orders_b"
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    lift = (F.col("orders_both") * all_orders / by_chance).alias("lift")
-    return pairs.select("product_a", "product_b", "orders_both", "orders_a", "orders_b", lift)
+    lift = F.col("orders_both") * all_orders / by_chance
+    return recurring_pairs(contents).toDF(*names).withColumn("lift", lift)
 
 
 def identity_groups(lines: DataFrame) -> DataFrame:
