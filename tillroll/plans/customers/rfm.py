@@ -18,6 +18,7 @@ from tillroll.sources.tables import read_table, save_table
 
 MEASURES = ("recency", "frequency", "monetary")
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
+EXACT_SETTING = "spark.tillroll.rfm.exactFrequency"
 
 # How the totals of two sets of lines combine into the totals of both.
 COMBINE_TOTALS = {"last_order_date": F.max, "lines": F.sum, "sales": total}
@@ -67,9 +68,21 @@ def dated_customers(lines: DataFrame, paired: bool = True) -> DataFrame:
     return dated.select("customer_id", *MEASURES)
 
 
-def reported_measures() -> list[Column | str]:
-    """The id and measures as results show them: a frequency beyond 64 bits is null."""
-    return ["customer_id", "recency", F.col("frequency").try_cast("bigint"), "monetary"]
+def reported(customers: DataFrame, *others: str, exact_frequency: bool | None = None) -> DataFrame:
+    """The customers' id, measures and ``others`` columns as results show them.
+
+    The frequency is a bigint, which holds the square of up to 3.04 billion lines; a larger account
+    fails the query. With ``exact_frequency``, which defaults to the session's ``EXACT_SETTING``, it
+    stays a decimal, as it is in all saved tables.
+    """
+    if exact_frequency is None:
+        exact_frequency = customers.sparkSession.conf.get(EXACT_SETTING, "false").lower() == "true"
+    frequency = F.col("frequency")
+    if not exact_frequency:
+        advice = f"set {EXACT_SETTING} to true, or pass exact_frequency=True"
+        complaint = F.format_string(f"the frequency %s doesn't fit a bigint: {advice}", frequency)
+        frequency = F.coalesce(frequency.try_cast("bigint"), F.raise_error(complaint))
+    return customers.withColumn("frequency", frequency).select("customer_id", *MEASURES, *others)
 
 
 def summarize_segments(customers: DataFrame) -> DataFrame:
@@ -83,7 +96,7 @@ def plain_measures_with_orders(lines: DataFrame) -> DataFrame:
     per_order = customer_totals(lines, "order_id")
     merged = [combine(name).alias(name) for name, combine in COMBINE_TOTALS.items()]
     totals = per_order.groupBy("customer_id").agg(*merged, F.count("order_id").alias("orders"))
-    return with_measures(totals, latest(lines), paired=False).select(*reported_measures(), "orders")
+    return reported(with_measures(totals, latest(lines), paired=False), "orders")
 
 
 def market_segment_summary(lines: DataFrame) -> DataFrame:
@@ -95,7 +108,7 @@ def market_segment_summary(lines: DataFrame) -> DataFrame:
 def save_campaign_lists(lines: DataFrame, path: str) -> DataFrame:
     """Give every customer a ``strategy`` and save them at ``path``, in one folder per strategy."""
     strategy = marketing_strategy("recency", "frequency").alias("strategy")
-    customers = customer_measures(lines).select(*reported_measures(), strategy)
+    customers = customer_measures(lines).select("customer_id", *MEASURES, strategy)
     return save_table(customers, path, partition_by=["strategy"], rebalance=False)
 
 
@@ -119,7 +132,7 @@ def quintile_scores(lines: DataFrame) -> DataFrame:
 def rfm_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's recency, frequency and monetary value on the segmentation's paired scale."""
     lines = read_table(spark, data_dir, "order_history")
-    return customer_measures(lines).select(reported_measures())
+    return reported(customer_measures(lines))
 
 
 def rfm_values_plain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +156,7 @@ def customer_strategy(spark: SparkSession, data_dir: str, folder: str | None = N
     """Write one campaign list per marketing strategy and return all customers with theirs."""
     folder = folder or scratch_folder(spark, "campaign-lists")
     lines = read_table(spark, data_dir, "order_history")
-    return save_campaign_lists(lines, folder)
+    return reported(save_campaign_lists(lines, folder), "strategy")
 
 
 def rfm_quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tillroll.plans.customers.rfm import (
     customer_totals,
     dated_customers,
     latest,
-    reported_measures,
+    reported,
     with_measures,
 )
 from tillroll.scratch import materialize, scratch_folder
@@ -70,7 +70,7 @@ def score_with_earlier_model(
     segment_then = F.when(F.col("lines") > 0, F.col("segment")).alias("segment_then")
     current = model.assign(earlier).select("customer_id", segment_then, "now.*")
     scored = model.assign(with_measures(current, F.col("as_of")), "segment_now")
-    return scored.select(*reported_measures(), "segment_then", "segment_now")
+    return reported(scored, "segment_then", "segment_now")
 
 
 def rfm_segments_reproducible(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tillroll.plans.customers.rfm import (
     COMBINE_TOTALS,
     customer_totals,
     latest,
-    reported_measures,
+    reported,
     with_measures,
 )
 from tillroll.plans.quality.thresholds import Thresholds
@@ -107,4 +107,4 @@ def refresh_rfm(spark: SparkSession, data_dir: str, folder: str | None = None) -
     feed, history = (read_table(spark, data_dir, name) for name in ("order_feed", "order_history"))
     totals = load_customer_totals(feed, history, folder)
     customers = with_measures(totals, latest(totals, "last_order_date"))
-    return customers.select(*reported_measures(), "new_lines")
+    return reported(customers, "new_lines")

@@ -1,80 +1,168 @@
-"""Keeping the customer segments current as new lines arrive."""
+"""Keeping the customer segments current as new lines arrive.
 
-from pyspark.sql import DataFrame, SparkSession
+A segment is stored as the number of its members and the exact sums of their points, so a batch only
+has to take out its own customers' old points and put in their new ones. A point holds the last
+order day in place of the recency: a new day then shifts all recencies alike and moves no point.
+"""
+
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.strategy import marketing_strategy
 from tillroll.operators import kmeans
-from tillroll.operators.joins import unseen
-from tillroll.plans.customers.model import SEGMENTS, Population, SegmentModel
+from tillroll.operators.joins import Lookup
+from tillroll.operators.scaling import Scaler
+from tillroll.plans.customers.model import SEGMENTS, Population
 from tillroll.plans.customers.rfm import (
     COMBINE_TOTALS,
     MEASURES,
     customer_totals,
     latest,
-    reported_measures,
+    reported,
     with_measures,
 )
 from tillroll.scratch import materialize, scratch_folder
-from tillroll.sources.keyed import LOAD_NO
-from tillroll.sources.tables import read_table, small_table, stream_table
+from tillroll.sources import files
+from tillroll.sources.keyed import KeyedTable
+from tillroll.sources.known_ids import save_ids, without_ids
+from tillroll.sources.tables import read_table, save_once, stream_table
 from tillroll.streaming.feed import unique_lines
-from tillroll.streaming.runner import for_each_batch, keyed_table
+from tillroll.streaming.runner import for_each_batch
+
+STORED_COLUMNS = ["customer_id", *COMBINE_TOTALS, "segment"]
 
-CENTRE_SCHEMA = "segment int, " + ", ".join(f"centre_{name} double" for name in MEASURES)
+
+@dataclass(frozen=True)
+class Segments:
+    """The segments after the load ``load_no``, and the fitted ``deviations`` of the measures.
+
+    Each of ``sums`` is a segment's size, then the sums of its members' measures in hundredths.
+    Recencies are as of 1 January 1970, and so negative. A segment that has lost all its members
+    keeps its last entry in ``centres``, where it can win new ones.
+    """
+
+    load_no: int
+    deviations: list[float]
+    sums: list[list[int]]
+    centres: list[list[float]]
+
+    def moved_by(self, points: DataFrame, sign: Column) -> "Segments":
+        """The segments with ``points`` added to theirs, or taken out where ``sign`` is -1."""
+        hundredths = [(F.col(name) * 100 * sign).try_cast("decimal(38,0)") for name in MEASURES]
+        changes = points.where("segment IS NOT NULL").groupBy("segment")
+        sums, centres = list(self.sums), list(self.centres)
+        for segment, *change in changes.agg(*map(F.sum, [sign, *hundredths])).collect():
+            sums[segment] = [old + int(new or 0) for old, new in zip(sums[segment], change)]
+            size, *totals = sums[segment]
+            if size:
+                centres[segment] = [total / (100 * size) for total in totals]
+        return replace(self, sums=sums, centres=centres)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Two files take turns, so a stop while one is written leaves the other."""
+        files.write_json(spark, f"{folder}/segments-{self.load_no % 2}.json", asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Segments | None":
+        """The segments last saved in ``folder``, if any."""
+        found = [files.read_json(spark, f"{folder}/segments-{turn}.json") for turn in range(2)]
+        saved = [cls(**fields) for fields in found if fields]
+        return max(saved, key=lambda segments: segments.load_no, default=None)
 
 
 def keep_segments(feed: DataFrame, folder: str, history: DataFrame) -> DataFrame:
     """Every dated customer's measures and segment, with that segment's centre and strategy.
 
-    The first run stores the customers' totals of ``history`` and fits the model on them. From then
-    on a batch adds its new lines to the totals and moves the centres on from where they stand.
-    The history is only asked which row ids it has. The scaling stays as it was first fitted, so a
-    segment keeps its number and its meaning.
+    The first run stores the row ids and customers' totals of ``history`` and fits the model; the
+    history isn't read again. A batch adds its new lines to the totals and reassigns only the
+    customers that they belong to. Each centre is always the mean of its members. The scaling stays
+    as it was fitted, so a segment keeps its number and its meaning. Only while there are too few
+    different customers to form all segments is the model fitted afresh.
     """
-    spark, model_path = feed.sparkSession, f"{folder}/model"
-    first_totals = customer_totals(history).withColumn(LOAD_NO, F.lit(0).cast("bigint"))
-    totals = keyed_table(first_totals, folder, ["customer_id"])
-    if not totals.exists():
-        first_totals = materialize(first_totals)
-        Population.of(_measures(first_totals)).fit().save(spark, model_path)
-        totals.replace(first_totals)
+    spark = feed.sparkSession
+    customers = KeyedTable(spark, f"{folder}/table", ["customer_id"])
+    known_ids = save_ids(history, "row_id", f"{folder}/history_ids")
+    if Segments.load(spark, folder) is None:
+        _fit(customers, customer_totals(history), load_no=0).save(spark, folder)
 
     def add(batch: DataFrame, load_no: int) -> None:
-        new_lines = unseen(materialize(batch), history, ["row_id"])
-        totals.accumulate(customer_totals(new_lines), load_no, COMBINE_TOTALS)
-        model = SegmentModel.load(spark, model_path)
-        move_centres(model, _measures(totals.read())).save(spark, model_path)
+        lines, segments = materialize(batch), Segments.load(spark, folder)
+        if segments.load_no >= load_no:
+            return
+        # The moves are noted before anything changes, so a replay makes the very same ones.
+        noted = f"{folder}/moves/{load_no}"
+        if not files.is_finished(spark, noted):
+            arrived = customer_totals(without_ids(lines, "row_id", known_ids))
+            save_once(_plan_moves(segments, customers.read(), arrived), noted)
+        moves = spark.read.parquet(noted)
+        customers.upsert(moves.where("sign = 1").select(STORED_COLUMNS))
+        if len(segments.centres) < SEGMENTS:
+            segments = _fit(customers, customers.read(), load_no)
+        else:
+            segments = replace(segments.moved_by(_points(moves), F.col("sign")), load_no=load_no)
+        segments.save(spark, folder)
 
     for_each_batch(unique_lines(feed, "customer_id", "order_date", "sales"), folder, add)
-    return _with_segments(SegmentModel.load(spark, model_path), _measures(totals.read()))
-
-
-def move_centres(model: SegmentModel, customers: DataFrame) -> SegmentModel:
-    """The model with its centres moved to the means of the customers now nearest to them.
-
-    A model that was fitted on too few customers to have all its segments is fitted afresh.
-    """
-    if len(model.centres) < SEGMENTS:
-        return Population.of(customers).fit()
-    features = model.scaler.outputs
-    points = materialize(model.scaler.transform(customers).select(features))
-    assigned = kmeans.nearest(features, model.centres)["cluster"]
-    settled = kmeans.settle(points, features, kmeans.cluster_means(points, features, assigned))
-    return SegmentModel(model.scaler, kmeans.grow(points, features, settled, SEGMENTS))
-
-
-def _measures(totals: DataFrame) -> DataFrame:
-    dated = totals.where("last_order_date IS NOT NULL")
-    return with_measures(dated, latest(totals, "last_order_date")).select("customer_id", *MEASURES)
-
-
-def _with_segments(model: SegmentModel, customers: DataFrame) -> DataFrame:
-    rows = [(segment, *model.scaler.unscale(centre)) for segment, centre in model.centres.items()]
-    centres = small_table(customers.sparkSession, rows, CENTRE_SCHEMA)
-    placed = model.assign(customers).join(F.broadcast(centres), "segment", "left")
-    strategy = marketing_strategy("centre_recency", "centre_frequency").alias("strategy")
-    return placed.select(*reported_measures(), *centres.columns, strategy)
+    return _with_centres(customers.read(), Segments.load(spark, folder))
+
+
+def _fit(customers: KeyedTable, totals: DataFrame, load_no: int) -> Segments:
+    """Segment everyone in ``totals``, and make them the stored ``customers``."""
+    totals = materialize(totals.drop("segment"))
+    model = Population.of(_points(totals).select("customer_id", *MEASURES)).fit()
+    customers.replace(_with_unplaced(model.assign(_points(totals)), totals))
+    centres = [list(model.scaler.unscale(model.centres[n])) for n in range(len(model.centres))]
+    nobody = [[0] * (1 + len(MEASURES))] * len(centres)
+    empty = Segments(load_no, list(model.scaler.deviations), nobody, centres)
+    return empty.moved_by(_points(customers.read()), F.lit(1))
+
+
+def _plan_moves(segments: Segments, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored rows of the ``arrived`` customers, with ``sign`` -1, and their new ones."""
+    arrived = Lookup(arrived, ["customer_id"])
+    before = materialize(arrived.join(stored, "left_semi", hot_keys=[]))
+    both = before.drop("segment").unionByName(arrived.table).groupBy("customer_id")
+    after = materialize(both.agg(*[add(name).alias(name) for name, add in COMBINE_TOTALS.items()]))
+
+    # Measured from one of the centres, z-scores stay small enough to be averaged exactly.
+    origin = segments.centres[0] if segments.centres else [0.0] * len(MEASURES)
+    scaler = Scaler(MEASURES, tuple(origin), tuple(segments.deviations))
+    points = scaler.transform(_points(after))
+    centres = dict(enumerate(map(scaler.scale, segments.centres)))
+    if centres:
+        others = segments.moved_by(_points(before), F.lit(-1))
+        residents = {
+            segment: kmeans.Mass(size, scaler.scale(others.centres[segment]))
+            for segment, (size, *_) in enumerate(others.sums)
+            if size
+        }
+        centres = kmeans.settle(points, scaler.outputs, centres, residents)
+    placed = points.withColumn("segment", kmeans.nearest(scaler.outputs, centres)["cluster"])
+    entering = _with_unplaced(placed, after).withColumn("sign", F.lit(1))
+    return entering.unionByName(before.withColumn("sign", F.lit(-1)))
+
+
+def _points(totals: DataFrame) -> DataFrame:
+    """The dated customers among ``totals``, with their measures on the first day of 1970."""
+    return with_measures(totals.where("last_order_date IS NOT NULL"), F.expr("DATE '1970-01-01'"))
+
+
+def _with_unplaced(placed: DataFrame, totals: DataFrame) -> DataFrame:
+    """The rows to store: customers with their segment, and the totals that are no point."""
+    unplaced = totals.where("customer_id IS NULL OR last_order_date IS NULL")
+    return placed.select(STORED_COLUMNS).unionByName(unplaced, allowMissingColumns=True)
+
+
+def _with_centres(stored: DataFrame, segments: Segments) -> DataFrame:
+    today = latest(stored, "last_order_date")
+    centre = F.get(F.lit(segments.centres).cast("array<array<double>>"), "segment")
+    centres = {f"centre_{name}": centre[axis] for axis, name in enumerate(MEASURES)}
+    centres["centre_recency"] += F.unix_date(today)
+    placed = with_measures(stored.where("segment IS NOT NULL"), today).withColumns(centres)
+    placed = placed.withColumn("strategy", marketing_strategy("centre_recency", "centre_frequency"))
+    return reported(placed, "segment", *centres, "strategy")
 
 
 def stream_segment_updates(
