@@ -2,10 +2,14 @@
 
 Fields are separated by commas and may be enclosed in double quotes, with inner quotes doubled. A
 backslash is plain text. Incoming records never span lines, so an unclosed quote ends with its line.
+A line ends at a line feed, with or without a carriage return before it. One that holds nothing but
+spaces is blank and is skipped.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,7 @@ from tillroll.sources.tables import ANY_FILE_AGE, BYTES_PER_BATCH
 # A double quote encloses a field and also escapes itself.
 QUOTING = {"quote": '"', "escape": '"'}
 INCOMING_FILES = QUOTING | {"header": "true", "recursiveFileLookup": "true"}
+INCOMING_LINES = {"lineSep": "\n", "recursiveFileLookup": "true"}
 EXPORTED_FILES = QUOTING | {
     "header": "true",
     "lineSep": "\n",
@@ -37,8 +42,6 @@ QUOTED_FIELD = r'"(?<![^,]")(?:[^"]++|"")*+"?'
 # Exported values may hold line breaks, so each file is read by one task and has to stay small.
 RECORDS_PER_EXPORTED_FILE = 500_000
 
-_IRREGULAR_LINE = "_irregular_line"
-
 
 def has_unclosed_quote(line: ColumnOrName) -> Column:
     """Whether a line holds an odd number of double quotes."""
@@ -91,24 +94,35 @@ def read_order_files(
     an extra pass infers theirs. With ``check_headers`` the read fails on a file that starts with
     another header.
     """
-    reader = spark.read.options(**_record_options(check_headers))
-    fields = _records(reader.csv(path, _as_text([*header, _IRREGULAR_LINE])), header)
+    lines = _file_lines(spark.read.options(**INCOMING_LINES).text(path))
+    fields = _records(lines, header, check_headers)
     others = [name for name in fields.columns if name not in RAW_TYPES]
     return read_numbers(fields, RAW_TYPES | infer_types(fields, others))
 
 
 def stream_order_files(
-    spark: SparkSession, path: str, file_name: Column, check_headers: bool = True
+    spark: SparkSession,
+    path: str,
+    file_name: Column,
+    header: Sequence[str] = ORDER_HEADER,
+    check_headers: bool = True,
 ) -> DataFrame:
     """The records of the files that land under ``path``, each with its ``file_name``.
 
-    With ``check_headers`` the stream fails on a file that doesn't start with the full order header.
+    Columns of ``header`` beyond the order columns stay text, since later files may hold anything.
+    With ``check_headers`` the stream fails on a file that starts with another header.
     """
-    reader = spark.readStream.options(
-        **_record_options(check_headers), **ANY_FILE_AGE, maxBytesPerTrigger=BYTES_PER_BATCH
-    )
-    fields = reader.csv(path, _as_text([*ORDER_HEADER, _IRREGULAR_LINE]))
-    return read_numbers(_records(fields, ORDER_HEADER, file_name.alias("file_name")))
+    lines = stream_lines(spark, path, file_name.alias("file_name"))
+    return read_numbers(_records(lines, header, check_headers, "file_name"))
+
+
+def stream_lines(spark: SparkSession, path: str, *origin: Column) -> DataFrame:
+    """The ``file_path``, ``line`` and ``is_header`` of each non-blank line that lands in ``path``.
+
+    ``origin`` are further columns, made from ``_metadata``.
+    """
+    options = {**INCOMING_LINES, **ANY_FILE_AGE, "maxBytesPerTrigger": BYTES_PER_BATCH}
+    return _file_lines(spark.readStream.options(**options).text(path), *origin)
 
 
 def export_orders(lines: DataFrame, path: str) -> None:
@@ -124,21 +138,42 @@ def read_exported_orders(spark: SparkSession, path: str) -> DataFrame:
     return reader.csv(path, ddl(ORDER_FIELDS)).toDF(*ORDER_COLUMNS)
 
 
-def _record_options(check_headers: bool) -> dict[str, str | bool]:
-    checks = {"enforceSchema": not check_headers, "columnNameOfCorruptRecord": _IRREGULAR_LINE}
-    return INCOMING_FILES | checks
-
-
 def _as_text(names: Sequence[str]) -> str:
     return ddl(dict.fromkeys(names, "string"))
 
 
-def _records(fields: DataFrame, header: Sequence[str], *origin: Column) -> DataFrame:
-    """Records from the file reader. The few with too few or too many fields are split afresh."""
-    regular = F.isnull(_IRREGULAR_LINE)
-    fields = fields.withColumn("_split", split_fields(_IRREGULAR_LINE, header))
-    values = [
-        F.when(regular, column(name)).otherwise(F.col("_split")[name]).alias(working_name(name))
-        for name in header
-    ]
-    return fields.select(*origin, *values)
+def _file_lines(text: DataFrame, *origin: Column) -> DataFrame:
+    """The non-blank lines of text files, with the first of each file marked as its header.
+
+    Spark's CSV reader would drop a line of tabs and end one at any carriage return. Its text reader
+    doesn't number lines, but a task gets them in order, so a header is where a new file begins.
+    """
+
+    # Nested, so that it travels with the task and the executors need no copy of this package.
+    def begins_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = 0
+        for batch in batches:
+            files = np.append(last, batch.to_numpy())
+            yield pa.array((files[1:] != files[:-1]) & (files[1:] != 0))
+            last = files[-1]
+
+    line = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
+    # Later splits of a large file hold no header, and all go by the number 0.
+    file = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0)")
+    lines = text.select(*origin, "_metadata.file_path", line, file.alias("file"))
+    lines = lines.where("trim(line) != ''")
+    # It depends on the rows before, so no later filter may be moved ahead of it.
+    is_header = F.arrow_udf(begins_file, "boolean").asNondeterministic()
+    return lines.withColumn("is_header", is_header("file")).drop("file")
+
+
+def _records(lines: DataFrame, header: Sequence[str], check: bool, *origin: str) -> DataFrame:
+    """The fields of all lines but the headers, as text and under their working names."""
+    is_record = ~F.col("is_header")
+    if check:
+        found = F.lower(F.replace("line", F.lit('"')))
+        complaint = F.format_string("the header does not conform in %s: %s", "file_path", "line")
+        conforms = found == F.lower(F.lit(",".join(header).replace('"', "")))
+        is_record = F.when(is_record | conforms, is_record).otherwise(F.raise_error(complaint))
+    fields = split_fields("line", list(map(working_name, header))).alias("fields")
+    return lines.where(is_record).select(*origin, fields).select(*origin, "fields.*")

@@ -30,19 +30,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, all_columns: bool | None = None
+) -> DataFrame:
     """A standard table, under its declared names and types.
 
     The files may spell the names as the cleaning job saves them. A column that they lack is an
-    error; Spark alone would read it as null.
+    error; Spark alone would read it as null. With ``all_columns`` any further ones follow, under
+    their working names. That is the default for the raw extract, where they tell rows apart.
     """
     path, types = table_path(data_dir, name), TABLE_TYPES[name]
-    stored = {working_name(column): column for column in spark.read.parquet(path).columns}
+    found = spark.read.parquet(path).schema
+    stored = {working_name(column): column for column in found.names}
     if name in WITHOUT_ROW_IDS:
         stored.setdefault("row_id", "row_id")
     require_columns(stored, types, f"the table {path}")
-    schema = ddl({stored[column]: data_type for column, data_type in types.items()})
-    return spark.read.schema(schema).parquet(path).toDF(*types)
+    schema = StructType.fromDDL(ddl({stored[column]: kind for column, kind in types.items()}))
+    if all_columns or (all_columns is None and name == "raw_orders"):
+        further = [field for field in found if working_name(field.name) not in types]
+        schema = StructType([*schema, *further])
+    return spark.read.schema(schema).parquet(path).toDF(*map(working_name, schema.names))
 
 
 def stream_table(

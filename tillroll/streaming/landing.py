@@ -1,12 +1,14 @@
 """Taking in CSV files as they land in a folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import known, total
 from tillroll.operators.cleaning import parse_dates
 from tillroll.sources.csv_files import stream_order_files
-from tillroll.sources.schemas import DATE_COLUMNS
+from tillroll.sources.schemas import DATE_COLUMNS, ORDER_HEADER, require_order_columns
 from tillroll.streaming.runner import append_to_table
 
 
@@ -16,19 +18,22 @@ def land_order_files(
     folder: str,
     file_name: Column | None = None,
     check_headers: bool = True,
+    header: Sequence[str] = ORDER_HEADER,
 ) -> DataFrame:
     """Append the typed records of each file under ``source`` that hasn't been landed yet.
 
     Returns all landed records. Each carries the name of its file, or the value of ``file_name``,
     an expression over ``_metadata``, for senders who deliver one export as several files.
 
-    Fields are matched by position, so a file with another header fails its batch rather than land
-    in the wrong columns. ``check_headers=False`` trusts the order of the fields.
+    Fields match ``header`` by position, and any beyond the order columns are kept as text. A file
+    with another header fails its batch rather than land in the wrong columns.
+    ``check_headers=False`` trusts the order of the fields.
     """
+    require_order_columns(header, "the declared header")
     if file_name is None:
         # The metadata holds the name as part of a URI, in which a plus sign stands for itself.
         file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    records = stream_order_files(spark, source, file_name, check_headers)
+    records = stream_order_files(spark, source, file_name, header, check_headers)
     return append_to_table(parse_dates(records, DATE_COLUMNS), folder)
 
 
