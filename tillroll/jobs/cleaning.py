@@ -21,9 +21,6 @@ from tillroll.sources.tables import save_table, stage
 
 log = logging.getLogger(__name__)
 
-# Spark skips a file whose name starts with an underscore, so the report can lie in the table.
-REPORT_FILE = "_report.json"
-
 _COPIES = "_copies"
 
 
@@ -56,7 +53,7 @@ def clean_orders(
     Exact duplicates go, order dates are read, missing postal codes become the median code, and only
     records with an amount within ``fence_factor`` interquartile ranges of the quartiles stay. The
     saved columns carry the header's names with underscores for spaces; further columns pass through
-    with inferred types. The report is returned, and kept with the table as ``REPORT_FILE``.
+    with inferred types. The report is returned, and kept with the table.
 
     The header is taken from the files, which must all agree on it, unless ``header`` declares it.
     With ``strict_dates`` an unreadable date fails the job before it touches ``target``.
@@ -92,7 +89,7 @@ def clean_orders(
         thresholds=thresholds,
         **done["counts"].asDict(),
     )
-    files.write_json(spark, f"{target}/{REPORT_FILE}", asdict(report))
+    files.save_report(spark, target, asdict(report))
     log.info("cleaned %s into %s: %s", source, target, report)
     return report
 

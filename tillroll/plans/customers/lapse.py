@@ -2,7 +2,7 @@
 
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.strategy import LAPSED_AFTER_DAYS
 from tillroll.plans.customers.lifecycle import totals_then_and_now
 from tillroll.plans.customers.rfm import MEASURES, with_measures
-from tillroll.scratch import materialize
+from tillroll.scratch import materialize, scratch_folder
 from tillroll.session import run_together
+from tillroll.sources.files import save_report
 from tillroll.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -83,8 +84,12 @@ def _fit_log_odds(training: DataFrame) -> Column:
     return sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
 
 
-def customer_lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's held-out probability of staying away for 300 days; logs its quality."""
+def customer_lapse_model(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Each customer's held-out probability of staying away for 300 days; saves its quality."""
     scored = predict_lapses(read_table(spark, data_dir, "order_history"))
-    log.info("lapse model on held-out customers: %s", lapse_quality(scored))
+    quality = lapse_quality(scored)
+    save_report(spark, folder or scratch_folder(spark, "lapse-model"), asdict(quality))
+    log.info("lapse model on held-out customers: %s", quality)
     return scored

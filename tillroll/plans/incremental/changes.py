@@ -6,7 +6,7 @@ difference, and applying a log twice is the same as applying it once.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tillroll.functions.amounts import known, tally, total
 from tillroll.functions.dates import calendar_parts
 from tillroll.operators.joins import Lookup, stored_keys
 from tillroll.scratch import materialize, scratch_folder
+from tillroll.sources.files import save_report
 from tillroll.sources.keyed import DELETED, KeyedTable
 from tillroll.sources.tables import read_table
 
@@ -44,7 +45,10 @@ def winning_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def merge_changes(table: KeyedTable, changes: DataFrame) -> MergeReport:
-    """Apply the log to a table of lines keyed by ``row_id``, writing only the changed lines."""
+    """Apply the log to a table of lines keyed by ``row_id``, writing only the changed lines.
+
+    The report is returned, and kept with the table.
+    """
     before = table.read()
     winners = materialize(winning_changes(changes, before.columns))
     existing = stored_keys(before, Lookup(winners.select("row_id"), ["row_id"]))
@@ -53,6 +57,7 @@ def merge_changes(table: KeyedTable, changes: DataFrame) -> MergeReport:
     outcomes = ~found & ~deleted, found & ~deleted, found & deleted
     report = MergeReport(*compared.agg(*map(F.count_if, outcomes)).first())
     table.upsert(winners)
+    save_report(table.spark, table.path, asdict(report))
     log.info("merged into %s: %s", table.path, report)
     return report
 

@@ -79,6 +79,10 @@ class Database:
         parts = self._ranges(by, cuts) if cuts else self._length_classes(load().dtypes)
         return load(predicates=parts or None)
 
+    def column_types(self, spark: SparkSession, table: str) -> dict[str, str]:
+        """The columns of ``table`` in their order, with the Spark types that they are read as."""
+        return dict(spark.read.jdbc(self.url, table, properties=self.options).dtypes)
+
     def publish(self, rows: DataFrame, table: str) -> DataFrame:
         """Replace ``table`` with ``rows`` and return a verified copy of what is read back.
 
@@ -91,7 +95,6 @@ class Database:
         for attempt in range(1, LOAD_ATTEMPTS + 1):
             self.write(rows, table)
             stored = self.read(rows.sparkSession, table, by, written.cuts or ())
-            log.info("table %s has the schema %s", table, stored.schema.simpleString())
             arrived = stage(stored.select(as_written), table)
             found = _measure(arrived)
             if (found.rows, found.checksum) == (written.rows, written.checksum):

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 SUCCESS_MARKER = "_SUCCESS"
 # The writer option that asks for the marker, whatever the cluster's default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Spark skips a file whose name starts with an underscore, so a job's report can lie in its table.
+REPORT_FILE = "_report.json"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -54,6 +56,11 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.write(json.dumps(content, indent=2).encode())
 
 
+def save_report(spark: SparkSession, folder: str, report: Any) -> None:
+    """Keep what a job found, as JSON, in the ``REPORT_FILE`` of its folder."""
+    write_json(spark, f"{folder}/{REPORT_FILE}", report)
+
+
 def read_json(spark: SparkSession, path: str) -> Any | None:
     """What ``write_json`` stored; None if the file is absent or a stop cut it short."""
     file_system, location = resolve(spark, path)
