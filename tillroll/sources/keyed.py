@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.functions.columns import column
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ranking import first_per_group
 from tillroll.sources import files
@@ -30,7 +31,7 @@ REWRITE_SHARE = 0.1
 class KeyedTable:
     """The table at ``path``. Null is a key value like any other.
 
-    Without ``schema`` the columns are taken from the stored files. Once ``max_deltas`` updates have
+    Without ``schema`` the columns are those of the latest write. Once ``max_deltas`` updates have
     piled up they are compacted, which keeps reading cheap.
     """
 
@@ -52,11 +53,20 @@ class KeyedTable:
         """Whether any write has finished."""
         return bool(self._current_folders())
 
+    def row_schema(self) -> StructType:
+        """The columns of the table."""
+        if self._schema is None:
+            folders = self._current_folders()
+            if not folders:
+                raise FileNotFoundError(f"no table has been stored at {self.path}")
+            self._schema = self.spark.read.parquet(folders[-1]).drop(DELETED).schema
+        return self._schema
+
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes don't affect the returned frame."""
         full, changed = self._parts()
         if changed is None:
-            return full if full is not None else small_table(self.spark, [], self._row_schema())
+            return full if full is not None else small_table(self.spark, [], self.row_schema())
         live = changed.where(~F.col(DELETED)).drop(DELETED)
         if full is None:
             return live
@@ -85,14 +95,19 @@ class KeyedTable:
             self.compact()
 
     def accumulate(
-        self, increments: DataFrame, load_no: int, combine: Mapping[str, Callable[[str], Column]]
+        self,
+        increments: DataFrame,
+        load_no: int,
+        combine: Mapping[str, Callable[[Column], Column]],
+        counter: str | None = None,
     ) -> None:
         """Merge ``increments`` into the stored rows, with one aggregate per column in ``combine``.
 
         Each row remembers in ``LOAD_NO`` the last load that it includes, so a load that is
-        repeated after a stop is not counted again. Loads must come in rising order.
+        repeated after a stop is not counted again. Loads must come in rising order. A row is
+        removed when its column ``counter`` falls to zero.
         """
-        combined = [merge(name).alias(name) for name, merge in combine.items()]
+        combined = [merge(column(name)).alias(name) for name, merge in combine.items()]
         arrived = Lookup(increments.groupBy(self.key).agg(*combined), self.key)
         merged = (
             arrived.join(self.read(), "left_semi")
@@ -101,7 +116,8 @@ class KeyedTable:
             .agg(*combined, F.max(LOAD_NO).alias(LOAD_NO))
         )
         behind = merged.where(F.col(LOAD_NO) < load_no)
-        self.upsert(behind.withColumn(LOAD_NO, F.lit(load_no).cast("bigint")))
+        spent = column(counter) <= 0 if counter else F.lit(False)
+        self.upsert(behind.withColumns({LOAD_NO: F.lit(load_no).cast("bigint"), DELETED: spent}))
 
     def compact(self) -> None:
         """Fold the updates into a new full copy, or into one folder while they are still few."""
@@ -138,7 +154,7 @@ class KeyedTable:
 
     def _parts(self) -> tuple[DataFrame | None, DataFrame | None]:
         """The full copy, and the latest change of each key since; None where there is none."""
-        folders, schema = self._current_folders(), self._row_schema()
+        folders, schema = self._current_folders(), self.row_schema()
         full = changed = None
         if folders and folders[0].endswith("-full"):
             full = self.spark.read.schema(schema).parquet(folders.pop(0))
@@ -150,14 +166,6 @@ class KeyedTable:
             changed = first_per_group(dated, self.key, [F.desc("_file")]).drop("_file")
         return full, changed
 
-    def _row_schema(self) -> StructType:
-        if self._schema is None:
-            folders = self._current_folders()
-            if not folders:
-                raise FileNotFoundError(f"no table has been stored at {self.path}")
-            self._schema = self.spark.read.parquet(folders[0]).drop(DELETED).schema
-        return self._schema
-
     def _write(self, rows: DataFrame, kind: str) -> None:
         folders = self._folders()
         last = int(folders[-1].rpartition("/")[2].partition("-")[0]) if folders else 0
