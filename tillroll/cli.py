@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import __version__
 from tillroll.catalog import is_stream, named_queries, purpose, stores_tables
-from tillroll.jobs import analysis, cleaning, mart, refresh, reporting, segmentation
+from tillroll.jobs import analysis, cleaning, evolving, mart, refresh, reporting, segmentation
 from tillroll.operators.cleaning import FENCE_FACTOR
 from tillroll.plans.customers.model import SEED, SEGMENTS
 from tillroll.scratch import disposable_scratch
@@ -22,7 +22,7 @@ from tillroll.session import build_session, size_shuffles
 from tillroll.sources import files
 from tillroll.sources.cleaned import read_cleaned
 from tillroll.sources.database import CONNECTIONS, Database, open_database
-from tillroll.sources.schemas import TABLE_TYPES
+from tillroll.sources.schemas import ORDER_HEADER, TABLE_TYPES
 from tillroll.sources.tables import save_table, table_path
 from tillroll.streaming import landing
 from tillroll.streaming.runner import INTERVAL_SETTING
@@ -85,10 +85,16 @@ def _refresh(spark: SparkSession, options: Namespace) -> Mapping[str, DataFrame]
 
 def _land(spark: SparkSession, options: Namespace) -> Mapping[str, DataFrame]:
     """Append the CSV files that have arrived since the last run to a typed table."""
-    landed = landing.land_order_files(spark, options.csv_files, options.target)
+    header = options.header.split(",") if options.header else ORDER_HEADER
+    landed = landing.land_order_files(spark, options.csv_files, options.target, header=header)
     return {"landed files": landing.load_summary(landed).orderBy("file_name")}
 
 
+def _collect(spark: SparkSession, options: Namespace) -> Mapping[str, DataFrame]:
+    """Add new CSV files, whatever their columns, to one table of distinct records."""
+    return {"records": evolving.load_evolving_files(spark, options.csv_files, options.target)}
+
+
 def _analyse(spark: SparkSession, options: Namespace) -> Mapping[str, DataFrame]:
     """Deliver the mart, the profile, the sales reports and the customer segments."""
     with _database(spark, options) as database:
@@ -100,7 +106,7 @@ def _analyse(spark: SparkSession, options: Namespace) -> Mapping[str, DataFrame]
 def _mart(spark: SparkSession, options: Namespace) -> Mapping[str, DataFrame]:
     """Publish the lines and their star schema to a database, and verify what arrived."""
     with _database(spark, options) as database:
-        columns = mart.build_mart(spark, options.cleaned, database)
+        columns = mart.build_mart(spark, options.cleaned, database, options.folder)
     return {"mart": columns.orderBy("table_name", "column_name")}
 
 
@@ -182,8 +188,12 @@ def _parser() -> ArgumentParser:
     )
     command("refresh", _refresh, "csv_files", "target")
     land = command("land", _land, "csv_files", "target")
+    land.add_argument("--header", help="the files' first line, if it isn't the standard one")
+    command("collect", _collect, "csv_files", "target")
     analyse = command("analyse", _analyse, "cleaned", "target")
-    for loading in analyse, command("mart", _mart, "cleaned"):
+    publish = command("mart", _mart, "cleaned")
+    publish.add_argument("--folder", help="where to keep the tables' schemas as read back")
+    for loading in analyse, publish:
         loading.add_argument("--database", help="the JDBC URL of the mart")
         loading.add_argument("--properties", type=Path, help="a JSON file of JDBC properties")
         loading.add_argument("--connections", type=int, default=CONNECTIONS, help="per table")
