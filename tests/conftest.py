@@ -63,6 +63,8 @@ def as_if_large(configure):
 @pytest.fixture(scope="session")
 def sample_data():
     """The generated tables at scale 0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder with the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

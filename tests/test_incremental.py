@@ -1,5 +1,7 @@
 """Incremental loads equal a full recomputation, however often they are stopped and repeated."""
 
+import json
+from dataclasses import asdict
 from datetime import date, datetime
 
 import pytest
@@ -8,8 +10,12 @@ from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.stops import stopped_at
 from tests.tables import deliver, frame, messy_tables, write_tables
 from tillroll.catalog import expected_sql
+from tillroll.jobs.update import StoredMart, mart_update_job
 from tillroll.plans.incremental import changes, feed
 from tillroll.plans.quality.thresholds import Thresholds
+from tillroll.plans.sales.reports import REPORTS
+from tillroll.plans.star.schema import Star
+from tillroll.sources.files import REPORT_FILE
 from tillroll.sources.keyed import KeyedTable
 
 
@@ -76,6 +82,7 @@ def test_merge_counts_the_row_ids_that_it_changes(spark, tmp_path):
     ]
     report = changes.merge_changes(table, frame(spark, "order_changes", log + log))
     assert report == changes.MergeReport(inserted=2, updated=1, deleted=1)
+    assert json.loads((tmp_path / REPORT_FILE).read_text()) == asdict(report)
     assert_same_rows(table.read().select("row_id").collect(), [(1,), (3,), (7,), (8,), (None,)])
 
 
@@ -93,3 +100,25 @@ def test_only_affected_months_are_restated(spark, tmp_path):
         changes.refresh_monthly_sales(spark, data_dir, str(folder)).collect(),
         [(2024, 1, 1, 10.0, 1, 10.0), (2024, 2, 1, 10.0, 0, 0.0)],
     )
+
+
+def test_stopped_mart_update_ends_equal_to_a_full_rebuild(spark, tmp_path):
+    data_dir, folder = str(tmp_path / "data"), tmp_path / "job"
+    later = half_delivered(data_dir, "order_changes")
+    with stopped_at(KeyedTable, "upsert", after=True):
+        mart_update_job(spark, data_dir, str(folder))
+    deliver(data_dir, "order_changes", later)
+    result = mart_update_job(spark, data_dir, str(folder))
+    assert_matches_sql(result, data_dir, expected_sql(mart_update_job))
+
+    written = set(folder.glob("*/*-delta"))
+    mart_update_job(spark, data_dir, str(folder))
+    assert set(folder.glob("*/*-delta")) == written
+
+    mart = StoredMart(spark, str(folder))
+    rebuilt = Star.of(mart.tables["cleaned"].read().checkpoint())
+    for name, rows in rebuilt.tables.items():
+        assert_same_rows(mart.tables[name].read().select(rows.columns).collect(), rows.collect())
+    known_amounts = rebuilt._replace(fact_trans=rebuilt.fact_trans.fillna(0.0, "sales"))
+    for name, report in REPORTS.items():
+        assert_same_rows(mart.report(name).collect(), report.run(known_amounts).collect())

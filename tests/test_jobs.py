@@ -11,7 +11,8 @@ from tests.compare import assert_same_rows
 from tests.stops import stopped_at
 from tillroll.jobs import refresh as refresh_job
 from tillroll.jobs.analysis import analyse, retail_analysis_job
-from tillroll.jobs.cleaning import REPORT_FILE, clean_orders
+from tillroll.jobs.cleaning import clean_orders
+from tillroll.jobs.evolving import load_evolving_files
 from tillroll.jobs.reporting import ask, report_sales
 from tillroll.jobs.segmentation import (
     rfm_segment_strategies,
@@ -22,6 +23,8 @@ from tillroll.plans.quality.thresholds import Thresholds
 from tillroll.plans.sales.reports import sales_by_subcategory_product
 from tillroll.plans.star.schema import Star
 from tillroll.sources.database import open_database
+from tillroll.sources.files import REPORT_FILE
+from tillroll.sources.keyed import KeyedTable
 from tillroll.sources.schemas import MissingColumnsError
 from tillroll.sources.tables import table_path
 
@@ -166,6 +169,8 @@ def test_analysis_delivers_every_part_and_replaces_it_on_a_rerun(spark, cleaned,
         stored = {name: database.read(spark, name).count() for name in done.mart}
     assert stored == {"retail_data": 5, **dict(zip(Star._fields, [3, 4, 3, 5, 5]))}
     assert dict(done.mart["retail_data"].dtypes)["ship_date"] == "date"
+    schemas = json.loads((tmp_path / "mart" / REPORT_FILE).read_text())
+    assert schemas == {name: dict(rows.dtypes) for name, rows in done.mart.items()}
     assert {name: in_order(rows) for name, rows in done.reports.items()} == shop.REPORTS
     assert_same_rows(
         done.profile["numeric"].collect(),
@@ -226,3 +231,27 @@ def test_refresh_starts_over_when_a_file_arrives(spark, tmp_path):
     assert refresh_job.refresh(spark, source, target) == ["cleaned", "star", "reports"]
     yearly = spark.read.parquet(f"{target}/reports/yearly").collect()
     assert_same_rows(yearly, [*shop.REPORTS["yearly"], (2019, 30.0)])
+
+
+def test_files_with_changing_columns_are_each_counted_once(spark, tmp_path):
+    def load(name, header, *records):
+        source = shop.write_order_file(tmp_path / "in", name, records, header)
+        return load_evolving_files(spark, source, str(tmp_path / "out"))
+
+    load("first.csv", "Order ID,Sales", "O1,0", "O1,-0", "O2,NaN")
+    with stopped_at(KeyedTable, "accumulate", after=True):
+        load("wider.csv", "Qty.,sales,Order ID", ",0.0,O1", "3,0,O1", ",NaN,O2,surplus")
+    stored = load("narrower.csv", "Order ID,,Ship Mode", "O1,unnamed,Air", "O3")
+    assert_same_rows(
+        stored.collect(),
+        [
+            ("O1", 0.0, None, None, 3),
+            ("O1", 0.0, "3", None, 1),
+            ("O1", None, None, "Air", 1),
+            ("O2", float("nan"), None, None, 2),
+            ("O3", None, None, None, 1),
+        ],
+    )
+    report = json.loads((tmp_path / "out" / REPORT_FILE).read_text())
+    assert report["nulls"] == {"Order_ID": 0, "Sales": 2, "Qty.": 4, "Ship_Mode": 4}
+    assert list(report["schema"].values()) == ["string", "double", "string", "string"]

@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date
 from fractions import Fraction
 from itertools import accumulate, combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -15,10 +16,13 @@ from pyspark.sql import functions as F
 
 from tests.clusters import assert_is_clustering, z_scores
 from tests.compare import assert_same_rows
+from tests.plans import operators, physical_plan
 from tests.tables import BAD_DATES
 from tillroll.functions.amounts import total
 from tillroll.functions.dates import calendar_parts
 from tillroll.functions.strategy import marketing_strategy
+from tillroll.jobs.segmentation import save_segments
+from tillroll.operators import joins, kmeans
 from tillroll.operators.baskets import recurring_pairs
 from tillroll.operators.cleaning import Fences, count_copies, parse_dates
 from tillroll.operators.components import connected_components
@@ -28,7 +32,8 @@ from tillroll.operators.joins import Lookup
 from tillroll.operators.quantiles import count_values, exact_quantiles
 from tillroll.operators.ranking import running_totals
 from tillroll.operators.sampling import stored_position, stratified_sample
-from tillroll.plans.customers.rfm import reported_measures, with_measures
+from tillroll.plans.customers import rfm
+from tillroll.plans.customers.rfm import EXACT_SETTING, reported, with_measures
 from tillroll.plans.star import surrogate
 from tillroll.plans.star.schema import DIMENSIONS
 from tillroll.sources.tables import read_table, save_table, small_table
@@ -123,12 +128,27 @@ def test_marketing_rules_at_their_thresholds(spark):
     assert customers.select("*", marketing_strategy("r", "f")).collect() == expected
 
 
-def test_paired_frequency_of_a_huge_account_does_not_stop_the_job(spark):
+def huge_account(spark):
     schema = "customer_id string, last_order_date date, lines bigint, sales double"
-    totals = small_table(spark, [("counter", date(2024, 1, 1), 10**11, 2.0)], schema)
-    customers = with_measures(totals, F.col("last_order_date"))
-    assert customers.first().frequency == 10**22
-    assert customers.select(reported_measures()).first() == ("counter", 0, None, 2e11)
+    return small_table(spark, [("counter", date(2024, 1, 1), 10**11, 2.0)], schema)
+
+
+def test_frequency_beyond_a_bigint_is_exact_or_an_error(spark, configure):
+    customers = with_measures(huge_account(spark), F.col("last_order_date"))
+    assert reported(customers, exact_frequency=True).first() == ("counter", 0, 10**22, 2e11)
+    with pytest.raises(Exception, match=f"{10**22} doesn't fit a bigint: set {EXACT_SETTING}"):
+        reported(customers).collect()
+    configure({EXACT_SETTING: "true"})
+    assert reported(customers).first().frequency == 10**22
+
+
+def test_saved_tables_keep_the_exact_frequency(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rfm, "customer_totals", lambda lines: huge_account(spark))
+    lines = huge_account(spark).selectExpr("last_order_date AS order_date")
+    rfm.save_campaign_lists(lines, str(tmp_path / "lists"))
+    save_segments(lines, str(tmp_path))
+    for table in "lists", "customers":
+        assert spark.read.parquet(str(tmp_path / table)).first().frequency == 10**22
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -172,7 +192,21 @@ def test_recurring_pairs_are_exact_for_baskets_of_any_size(spark, block_size):
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     found = recurring_pairs(small_table(spark, contents, "basket int, item int"), block_size)
-    assert_same_rows(found.collect(), [(*pair, n) for pair, n in counts.items() if n >= 2])
+    alone = Counter(item for _, item in contents)
+    expected = [(a, b, n, alone[a], alone[b]) for (a, b), n in counts.items() if n >= 2]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_pairs_of_an_item_in_a_third_of_the_baskets_are_spread_over_tasks(spark, as_if_large):
+    baskets = spark.range(6_000).selectExpr("id AS basket", "id div 2 + 1 AS usual")
+    items = "explode(array(usual, if(usual % 3 = 0, 0, -usual), 1000000 + basket)) AS item"
+    pairs = recurring_pairs(baskets.selectExpr("basket", items))
+    placed = pairs.withColumn("task", F.spark_partition_id()).collect()
+    per_task = Counter(row.task for row in placed if row.item_a == 0)
+    assert len(placed) == 3_000 and per_task.total() == 1_000 and max(per_task.values()) < 300
+    steps = operators(pairs)
+    last_pairing = max(place for place, name in enumerate(steps) if name == "Generate")
+    assert not [name for name in steps[last_pairing:] if "Join" in name]
 
 
 def test_distinct_counts_equal_those_of_a_plain_cube(spark, as_if_large):
@@ -196,13 +230,30 @@ def test_large_groups_are_clustered_as_well_as_small_ones(spark):
     }
     rows = [(name, *point) for name, points in groups.items() for point in points.tolist()]
     points = small_table(spark, rows, "name string, x double, y double")
-    clustered = cluster_per_group(points, "name", ["x", "y"], k=4, seed=1, small_group=50).collect()
+    clustered = cluster_per_group(points, "name", ["x", "y"], k=4, seed=1).collect()
     assert len(clustered) == len(rows)
     for name in groups:
         members = [row for row in clustered if row.name == name]
         assert_is_clustering(np.array([row[1:3] for row in members]), [row[3] for row in members])
 
 
+def test_settled_centres_lie_on_their_means_even_if_no_point_changes_cluster(spark):
+    points = small_table(spark, [(x,) for x in (0.0, 1.0, 2.0, 500.0, 1000.0)], "x double")
+    start = {0: (0.0,), 1: (500.0,), 2: (1000.0,), 3: (9000.0,)}
+    assert kmeans.settle(points, ["x"], start) == {0: (1.0,), 1: (500.0,), 2: (1000.0,)}
+    residents = {0: kmeans.Mass(1, (5.0,)), 3: kmeans.Mass(2, (8000.0,))}
+    settled = kmeans.settle(points, ["x"], start, residents)
+    assert settled == {0: (2.0,), 1: (500.0,), 2: (1000.0,), 3: (8000.0,)}
+
+
+def test_running_out_of_iterations_is_reported(spark):
+    points = spark.range(9).selectExpr("'all' AS name", "id / 1000 AS x")
+    with pytest.warns(kmeans.NotSettledWarning):
+        kmeans.settle(points, ["x"], {0: (0.0,), 1: (0.001,)}, max_iterations=1)
+    with pytest.warns(kmeans.NotSettledWarning, match="1 groups"):
+        cluster_per_group(points, "name", ["x"], k=2, seed=1, max_iterations=1)
+
+
 def test_components_span_long_chains_and_large_stars(spark):
     chain = random.Random(3).sample(range(100), 100)
     star = [(499, leaf) for leaf in range(200, 500)]
@@ -239,6 +290,15 @@ def test_surrogate_keys_stay_unique_when_hashes_collide(spark, messy_data, tmp_p
     assert_keys_stand_for_combinations(surrogate.flatten(tables).collect(), lines)
 
 
+def test_hot_keys_of_all_dimensions_are_found_in_one_pass(spark, messy_data, as_if_large, tmp_path):
+    lines = read_table(spark, messy_data, "order_history")
+    tables = surrogate.save_keyed_star(lines, str(tmp_path))
+    with patch.object(joins, "for_sketching", wraps=joins.for_sketching) as sketched:
+        surrogate.flatten(tables)
+    sketched.assert_called_once()
+    assert "Join" not in physical_plan(*sketched.call_args.args)
+
+
 @pytest.mark.parametrize("keys", [[1], [0, 0, 1]], ids=["no row", "two rows"])
 def test_broken_surrogate_key_is_found(spark, keys):
     dimension = small_table(spark, [(key,) for key in keys], "id bigint")

@@ -1,5 +1,6 @@
 """The segmentations and the lapse model, against brute force and held-out accuracy."""
 
+import json
 from datetime import date, timedelta
 from itertools import groupby, permutations
 
@@ -8,11 +9,12 @@ import pytest
 
 from tests.clusters import assert_is_clustering, means_by_label, measures, nearest, spread, z_scores
 from tests.compare import assert_same_rows, sql_rows
-from tests.tables import frame, messy_tables
+from tests.tables import frame, messy_tables, write_tables
 from tillroll.jobs.segmentation import rfm_segmentation_job
 from tillroll.plans.customers import diagnostics, lapse, segments
 from tillroll.plans.customers.model import Population, SegmentModel
 from tillroll.plans.customers.rfm import dated_customers
+from tillroll.sources.files import REPORT_FILE
 from tillroll.sources.tables import read_table
 
 DATED_CUSTOMERS = """
@@ -134,6 +136,26 @@ def test_every_state_has_a_clustering_of_its_own(spark, data_dir):
         assert_is_clustering(z_scores(measures(members)), [row.segment for row in members])
 
 
+def test_tiny_and_huge_states_keep_the_same_laws(spark, tmp_path):
+    draw, sizes = np.random.default_rng(2), {"Tiny": 3, "Huge": 21_000}
+    lines = [
+        {
+            "state": state,
+            "customer_id": f"C{number}",
+            "order_date": date(2024, 12, 31) - timedelta(days=int(draw.integers(900))),
+            "sales": round(draw.lognormal(3), 2),
+        }
+        for state, size in sizes.items()
+        for number in [*range(size), *draw.integers(size, size=size // 2)]
+    ]
+    data_dir = write_tables(tmp_path, order_history=lines)
+    rows = segments.rfm_segments_by_state(spark, data_dir).collect()
+    for state, size in sizes.items():
+        members = [row for row in rows if row.state == state]
+        assert len(members) == size
+        assert_is_clustering(z_scores(measures(members)), [row.segment for row in members])
+
+
 def test_sweep_describes_settled_fits_whose_cost_never_rises(spark, data_dir):
     rows = sorted(diagnostics.rfm_segment_count_sweep(spark, data_dir).collect())
     values = [row[1:] for row in paired_measures(data_dir)]
@@ -161,8 +183,12 @@ def test_sweep_replaces_a_fit_that_is_worse_than_the_smaller_one(spark, monkeypa
         "fit",
         lambda self, k: SegmentModel(self.scaler, stuck) if k == 4 else fit(self, k),
     )
-    costs = dict(diagnostics.sweep_segment_counts(population, 4).groupBy("k").sum("cost").collect())
+    sweep = diagnostics.sweep_segment_counts(population, 4)
+    costs = dict(sweep.groupBy("k").sum("cost").collect())
     assert costs[4] < costs[3] < 0.001
+    centres = {row.segment: row[2:5] for row in sweep.where("k = 4").collect()}
+    labels, _ = nearest(np.array(places), centres)
+    assert spread(np.array(places), labels) >= 0.95 * costs[4]
 
 
 def test_stability_aligns_five_valid_clusterings(spark, data_dir):
@@ -201,8 +227,9 @@ def test_nobody_gets_a_segment_when_nothing_could_be_fitted(spark, tmp_path):
     assert [row[-2:] for row in rows] == [(None, None)] * 2
 
 
-def test_lapse_model_describes_customers_at_the_cutoff(spark, data_dir):
-    rows = lapse.customer_lapse_model(spark, data_dir).collect()
+def test_lapse_model_describes_customers_at_the_cutoff(spark, data_dir, tmp_path):
+    rows = lapse.customer_lapse_model(spark, data_dir, str(tmp_path)).collect()
+    assert json.loads((tmp_path / REPORT_FILE).read_text())["customers"] == len(rows)
     expected = [
         (customer, *values, not returned)
         for customer, (*values, returned) in purchases_until(data_dir, 300).items()

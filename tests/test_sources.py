@@ -10,14 +10,17 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.shop import write_order_file
 from tests.tables import HEADER_LINE, ODD_TEXT, csv_line, frame
 from tillroll.plans.customers.rfm import customer_strategy
 from tillroll.plans.ingest.csv_lines import csv_quarantine, csv_typed_ingest
-from tillroll.plans.ingest.storage import store_by_month
+from tillroll.plans.ingest.storage import history_partitioned_store, store_by_month
+from tillroll.plans.quality.duplicates import dedup_orders
 from tillroll.scratch import disposable_scratch, shared_folder
 from tillroll.sources import csv_files, files
 from tillroll.sources.database import Database, LoadMismatchError, open_database
 from tillroll.sources.keyed import DELETED, LOAD_NO, KeyedTable
+from tillroll.sources.known_ids import save_ids, without_ids
 from tillroll.sources.schemas import MissingColumnsError
 from tillroll.sources.tables import append_rows, read_table, save_table, small_table, table_path
 
@@ -38,6 +41,39 @@ def test_whole_and_cut_lines_split_as_in_the_csv_module(spark, records):
         assert list(fields) == [field or None for field in (expected + [""] * 4)[:4]]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("split_bytes", ["64", "1m"])
+def test_files_lose_only_headers_and_blank_lines(spark, configure, tmp_path, line_end, split_bytes):
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": split_bytes,
+            "spark.sql.files.openCostInBytes": "0",
+            "spark.sql.files.minPartitionNum": "1",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
+        }
+    )
+    header = "Order ID,Product Name"
+    # Deliberately odd lines.
+    lines = ["\t", "", "  ", 'O1,"two\rparts"', header, 'O2,"cut off', *["O3,plain"] * 20]
+    for name in "one.csv", "two.csv":
+        write_order_file(tmp_path, name, lines, "\N{BYTE ORDER MARK}" + header, line_end)
+    records = csv_files.read_order_files(spark, str(tmp_path), header.split(","))
+    expected = [("\t", None), ("O1", "two\rparts"), header.split(","), ("O2", "cut off")]
+    assert_same_rows(records.collect(), 2 * (expected + [("O3", "plain")] * 20))
+    assert records.where("order_id = 'O1'").count() == 2
+
+
+def test_further_columns_tell_raw_rows_apart_and_are_stored_by_month(spark, tmp_path):
+    modes = F.explode(F.lit(["Air", "Air", "Road"])).alias("Ship Mode")
+    for name in "raw_orders", "order_history":
+        save_table(frame(spark, name, [{}]).select("*", modes), table_path(str(tmp_path), name))
+    unique = dedup_orders(spark, str(tmp_path)).select("ship_mode", "copies")
+    assert_same_rows(unique.collect(), [("Air", 2), ("Road", 1)])
+    history_partitioned_store(spark, str(tmp_path), str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    assert sorted(row.ship_mode for row in stored.collect()) == ["Air", "Air", "Road"]
+
+
 def test_export_has_the_header_and_loses_nothing(spark, tmp_path):
     names = [*filter(None, ODD_TEXT), "two\nlines", "three\r\nlines\r", '"', "#1", "null", "\0"]
     lines = frame(spark, "raw_orders", [{"product_name": name, "sales": 0.1 * 3} for name in names])
@@ -130,6 +166,14 @@ def test_keyed_table_ignores_a_write_that_did_not_finish(spark, tmp_path):
     assert_same_rows(table.read().collect(), [(0,), (7,)])
 
 
+def test_known_ids_are_told_from_their_neighbours(spark, tmp_path):
+    known = [None, -(2**63), -65, -1, 0, 63, 63, 64, 10**12, 2**63 - 1]
+    others = [None, -64, -2, 1, 62, 65, 10**12 + 1, 5 * 10**6]
+    stored = save_ids(small_table(spark, list(zip(known)), "id bigint"), "id", str(tmp_path))
+    asked = small_table(spark, list(zip(known[1:] + others)), "id bigint")
+    assert_same_rows(without_ids(asked, "id", stored).collect(), zip(others))
+
+
 def test_repeated_load_is_accumulated_once(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.replace(small_table(spark, [(1, 10, 0)], f"id int, n bigint, {LOAD_NO} bigint"))

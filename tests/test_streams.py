@@ -14,7 +14,7 @@ from tests.shop import RECORDS, write_order_file
 from tests.stops import stopped_at
 from tests.tables import HEADER_LINE, deliver, frame, messy_tables, write_tables
 from tillroll.catalog import expected_sql
-from tillroll.plans.customers.model import Population, SegmentModel
+from tillroll.plans.customers.model import Population
 from tillroll.plans.customers.rfm import dated_customers
 from tillroll.plans.incremental.feed import refresh_rfm
 from tillroll.sources.keyed import KeyedTable
@@ -23,7 +23,7 @@ from tillroll.streaming import feed
 from tillroll.streaming.corrections import stream_fact_corrections
 from tillroll.streaming.landing import land_order_files, load_summary
 from tillroll.streaming.runner import INTERVAL_SETTING
-from tillroll.streaming.segments import stream_segment_updates
+from tillroll.streaming.segments import Segments, stream_segment_updates
 
 STREAMS = [
     feed.stream_dedup_orders,
@@ -146,6 +146,13 @@ def test_file_with_other_columns_is_not_landed(spark, tmp_path):
     assert land_order_files(spark, source, str(tmp_path / "job")).count() == 1
 
 
+def test_further_column_is_landed_too(spark, tmp_path):
+    header = f"Ship Mode,{HEADER_LINE}"
+    source = write_order_file(tmp_path / "in", "wide.csv", [f"Air,1,{RECORDS[0]}"], header)
+    landed = land_order_files(spark, source, str(tmp_path / "job"), header=header.split(","))
+    assert landed.select("ship_mode", "row_id", "sales").collect() == [("Air", 1, 10.0)]
+
+
 def assert_segments_are_current(spark, rows, data_dir):
     everyone = sql_rows(data_dir, expected_sql(refresh_rfm))
     assert_same_rows([row[:4] for row in rows], [row[:4] for row in everyone if row[1] is not None])
@@ -164,14 +171,42 @@ def test_live_segments_resume_without_refitting(spark, tmp_path, monkeypatch):
     for part in arrivals(data_dir, parts=2):
         if part == 0:
             stream_segment_updates(spark, data_dir, folder)
-    before = SegmentModel.load(spark, f"{folder}/model")
+    before = Segments.load(spark, folder)
     monkeypatch.delattr(Population, "fit")
-    with stopped_at(KeyedTable, "accumulate", after=True):
+    with stopped_at(KeyedTable, "upsert", after=True):
         stream_segment_updates(spark, data_dir, folder)
     rows = stream_segment_updates(spark, data_dir, folder).collect()
     assert_segments_are_current(spark, rows, data_dir)
-    after = SegmentModel.load(spark, f"{folder}/model")
-    assert after.scaler == before.scaler and after.centres != before.centres
+    after = Segments.load(spark, folder)
+    assert after.deviations == before.deviations and after.centres != before.centres
+
+
+def test_batch_moves_only_its_own_customers_and_only_once(spark, tmp_path):
+    today = date(2024, 12, 31)
+    days_ago = {"A": 0, "B": 10, "C": 240, "D": 250, "E": 600, "F": 610, "G": 1000}
+    history = [
+        {"row_id": n, "customer_id": name, "order_date": today - timedelta(days=days), "sales": 5.0}
+        for n, (name, days) in enumerate(days_ago.items())
+    ]
+    known, new = ({"row_id": n, "order_date": "02/01/2025", "sales": 1.0} for n in (0, 99))
+    messages = [known | {"customer_id": "G"}, new | {"customer_id": "F"}]
+    data_dir = write_tables(tmp_path / "data", order_history=history, order_feed=messages)
+    folder = tmp_path / "job"
+    first = stream_segment_updates(spark, data_dir, str(folder)).collect()
+
+    # Two days on, F has two lines for 6 in all and has left E for A and B.
+    recent = (2 + 12 + 0) / 3, (1 + 1 + 4) / 3, (5 + 5 + 12) / 3, "discount"
+    expected = [
+        *[(name, *recent) for name in "ABF"],
+        *[(name, 247.0, 1.0, 5.0, None) for name in "CD"],
+        ("E", 602.0, 1.0, 5.0, "reactivate"),
+        ("G", 1002.0, 1.0, 5.0, "reactivate"),
+    ]
+    assert_same_rows([(row.customer_id, *row[-4:]) for row in first], expected)
+    (delta,) = (folder / "table").glob("*-delta")
+    assert [row.customer_id for row in spark.read.parquet(str(delta)).collect()] == ["F"]
+    forget_last_commit(folder)
+    assert sorted(stream_segment_updates(spark, data_dir, str(folder)).collect()) == sorted(first)
 
 
 def test_live_segments_are_fitted_once_the_feed_brings_enough_customers(spark, tmp_path):
