@@ -17,6 +17,7 @@ JUNK = {
     quality.too_few_words: prose(1, 19),
     quality.repeated_passages: f"{prose(1, 8)} {prose(2, 37)} {prose(1, 8)}",
     quality.repeated_lines: prose(1) + "\nhome" * 4,
+    quality.stuttering: " ".join(f"{word} {word}" for word in words(1, 30)),
     quality.odd_word_length: " ".join(word * 2 for word in words(1, 30)),
     quality.many_symbols: prose(1).replace(" ", "# ", 7),
     quality.few_words_with_letters: prose(1, 40) + "".join(f" {n}." for n in range(18)),

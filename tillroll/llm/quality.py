@@ -8,6 +8,7 @@ Most thresholds follow Rae et al., "Scaling Language Models" (2021), loosened to
 that puts spaces between words.
 """
 
+import operator
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
@@ -104,6 +105,11 @@ def repeated_lines(text: Text) -> bool:
     return text.n_dup_lines > max(2, 0.3 * len(text.lines))
 
 
+def stuttering(text: Text) -> bool:
+    """Over 30% of the words repeat the one before them."""
+    return sum(map(operator.eq, text.words, text.words[1:])) > 0.3 * text.n_words
+
+
 def odd_word_length(text: Text) -> bool:
     """Words have under 2 or over 15 characters on average."""
     return not 2 * text.n_words <= text.word_chars <= 15 * text.n_words
@@ -150,6 +156,7 @@ BASE_RULES = (too_few_words, repeated_passages)
 RULES = (
     *BASE_RULES,
     repeated_lines,
+    stuttering,
     odd_word_length,
     many_symbols,
     few_words_with_letters,
