@@ -8,6 +8,7 @@ Spans whose form is proof enough are always kept, and anchor the training as kno
 """
 
 import re
+import warnings
 import zlib
 from collections import Counter
 from dataclasses import dataclass
@@ -34,8 +35,10 @@ PRIOR_SHARE = 0.25
 PRIOR_EXAMPLES = 10
 # In log odds. A span's looks alone can't outweigh the vote of a reliable labeler.
 MAX_BELIEF = 2.0
-# Estimation stops once no probability moves by more than this.
-TOLERANCE = 1e-4
+# Fitting stops once no probability, or no weight, moves by more than this.
+PROBABILITY_TOLERANCE = 1e-4
+WEIGHT_TOLERANCE = 1e-3
+MAX_ITERATIONS = 5_000
 
 _RELIABILITY_RANGE = (0.5, 0.99)
 _CONTEXT_CHARS = 48
@@ -98,9 +101,9 @@ def estimate_reliability(patterns: list[tuple]) -> SpanClassifier:
         return model
     kind, certain, votes, count = _columns(patterns)
     no_features, before = np.empty((len(kind), 0), int), np.inf
-    while True:
+    for _ in range(MAX_ITERATIONS):
         truth = model.probabilities(kind, certain, votes, no_features)
-        if np.abs(truth - before).max() <= TOLERANCE:
+        if np.abs(truth - before).max() <= PROBABILITY_TOLERANCE:
             return model
         right = (count * truth) @ (votes > 0) + (count * (1 - truth)) @ (votes < 0)
         reliability = _smoothed(right, count @ np.abs(votes), PRIOR_RELIABILITY)
@@ -108,6 +111,8 @@ def estimate_reliability(patterns: list[tuple]) -> SpanClassifier:
         share = _smoothed(true, proposed, PRIOR_SHARE)
         model = SpanClassifier(reliability.clip(*_RELIABILITY_RANGE), share, weights)
         before = truth
+    warnings.warn("the labelers' reliabilities haven't converged", RuntimeWarning, 2)
+    return model
 
 
 def train_weights(model: SpanClassifier, examples: list[Example]) -> SpanClassifier:
@@ -121,14 +126,16 @@ def train_weights(model: SpanClassifier, examples: list[Example]) -> SpanClassif
     kind, certain, votes, features = _columns(examples)
     per_example = features.shape[1]
     curvature = np.bincount(features.ravel(), minlength=FEATURES) * per_example / 4 + 1
-    while True:
+    for _ in range(MAX_ITERATIONS):
         predicted = _logistic(_log_odds(model.share)[kind] + model.weights[features].sum(axis=1))
         errors = model.probabilities(kind, certain, votes, features) - predicted
         slope = np.bincount(features.ravel(), errors.repeat(per_example), FEATURES) - model.weights
         step = slope / curvature
-        if np.abs(step).max() <= 10 * TOLERANCE:
+        if np.abs(step).max() <= WEIGHT_TOLERANCE:
             return model
         model = SpanClassifier(model.reliability, model.share, model.weights + step)
+    warnings.warn("the span classifier's weights haven't converged", RuntimeWarning, 2)
+    return model
 
 
 def find_personal_data(
