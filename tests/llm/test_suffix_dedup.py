@@ -43,7 +43,8 @@ def test_fifty_bytes_go_and_forty_nine_stay(spark):
 
 
 @pytest.mark.parametrize(("length", "bucket_suffixes"), [(50, 200_000), (50, 150), (17, 2_000)])
-def test_repeats_are_found_within_and_across_buckets(spark, length, bucket_suffixes):
+def test_repeats_are_found_within_and_across_buckets(spark, monkeypatch, length, bucket_suffixes):
+    monkeypatch.setattr(suffix_dedup, "MAX_FAN_OUT", bucket_suffixes // 20)
     pick = random.Random(length)
     sources = [prose("shared", 30, "eastern"), prose("common", 12), "a" * 90, "ab\0" * 40]
 

@@ -8,11 +8,14 @@ afterwards. Bytes are compared, not hashes, so the result is exact.
 The idea is that of Lee et al., "Deduplicating Training Data Makes Language Models Better" (2022).
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +40,12 @@ BUCKET_SUFFIXES = 200_000
 SAMPLES_PER_BUCKET = 64
 # Keeps the splitters that every task receives under 100 MB.
 MAX_BUCKETS = 4_000_000
+# Dealt into more ranges at once, the blocks get so small that dealing twice is cheaper.
+MAX_FAN_OUT = 16_384
 
 _IDS_PER_PARTITION = 1 << 33
 _DOCUMENT = ["doc_id", "variant"]
+_BLOCK_SCHEMA = "bucket long, places binary, content binary"
 _FINDING_SCHEMA = "doc_id long, variant long, start int, end int, window binary"
 _CUT_TYPE = "spans array<struct<start: long, end: long>>, kept binary"
 
@@ -93,23 +99,23 @@ def _tell_apart(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _sort_buckets(texts: DataFrame, length: int, bucket_suffixes: int) -> DataFrame:
     """The stretches that repeat within a bucket, and with their ``window`` those left undecided."""
-    context = texts.sparkSession.sparkContext
     splitters = _choose_splitters(texts, length, bucket_suffixes)
-    shared = context.broadcast(splitters)
+    deal = partial(_deal, texts.sparkSession.sparkContext.broadcast(splitters), 2 * bucket_suffixes)
+    tasks = min(len(splitters) + 1, MAX_SHUFFLE_TASKS)
 
-    def deal(batches):
-        compressor = zstandard.ZstdCompressor(level=1)
-        for suffixes in _gather(batches, length, 2 * bucket_suffixes):
-            buckets = np.searchsorted(shared.value, suffixes.range_keys())
-            blocks = [(b, *suffixes[rows].pack(compressor)) for b, rows in groups(buckets)]
-            yield pa.record_batch(dict(zip(["bucket", "places", "content"], zip(*blocks))))
+    def unpack(blocks: pa.RecordBatch | pa.Table) -> Suffixes:
+        return Suffixes.unpack(blocks["places"].to_pylist(), blocks["content"].to_pylist(), length)
 
     def search(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = pa.Table.from_batches(blocks).select(["places", "content"]).to_pydict()
-        yield from _search_bucket(*split_off_copies(Suffixes.unpack(**packed, length=length)))
-
-    blocks = texts.mapInArrow(deal, "bucket long, places binary, content binary")
-    tasks = min(len(splitters) + 1, MAX_SHUFFLE_TASKS)
+        yield from _search_bucket(*split_off_copies(unpack(pa.Table.from_batches(blocks))))
+
+    stride = 1 if len(splitters) < MAX_FAN_OUT else math.isqrt(len(splitters))
+    from_texts = partial(anchored_suffixes, length=length)
+    blocks = texts.mapInArrow(partial(deal, from_texts, stride), _BLOCK_SCHEMA)
+    if stride > 1:
+        shares = blocks.withColumn("share", F.spark_partition_id() % stride)
+        coarse = shares.repartition(tasks, "bucket", "share").sortWithinPartitions("bucket")
+        blocks = coarse.mapInArrow(partial(deal, lambda batch: [unpack(batch)], 1), _BLOCK_SCHEMA)
     blocks = blocks.withColumn("task", (F.col("bucket") % tasks).cast("int"))
     buckets = blocks.repartitionById(tasks, "task").groupBy("task", "bucket")
     return buckets.applyInArrow(search, _FINDING_SCHEMA)
@@ -137,18 +143,32 @@ def _choose_splitters(texts: DataFrame, length: int, bucket_suffixes: int) -> np
     return np.sort(np.array(spaced.toArrow()["key"].to_pylist(), RANGE_KEY))
 
 
-def _gather(batches: Iterable[pa.RecordBatch], length: int, size: int) -> Iterator[Suffixes]:
-    """The suffixes of all batches in sets of about ``size``: larger blocks compress better."""
-    parts, count = [], 0
-    for batch in batches:
-        for suffixes in anchored_suffixes(batch, length):
-            parts.append(suffixes)
-            count += len(suffixes)
-            if count >= size:
-                gathered, parts, count = Suffixes.concatenate(parts), [], 0
-                yield gathered
+def _deal(
+    splitters: Broadcast,
+    at_once: int,
+    read: Callable[[pa.RecordBatch], Iterable[Suffixes]],
+    stride: int,
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Pack the suffixes that ``read`` finds into a block for every ``stride`` buckets."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    for suffixes in _gather((part for batch in batches for part in read(batch)), at_once):
+        buckets = np.searchsorted(splitters.value, suffixes.range_keys()) // stride
+        blocks = [(bucket, *suffixes[rows].pack(compressor)) for bucket, rows in groups(buckets)]
+        yield pa.record_batch(dict(zip(["bucket", "places", "content"], zip(*blocks))))
+
+
+def _gather(parts: Iterable[Suffixes], size: int) -> Iterator[Suffixes]:
+    """The same suffixes in sets of about ``size``, since larger blocks compress better."""
+    waiting, count = [], 0
+    for part in parts:
+        waiting.append(part)
+        count += len(part)
+        if count >= size:
+            gathered, waiting, count = Suffixes.concatenate(waiting), [], 0
+            yield gathered
     if count:
-        yield Suffixes.concatenate(parts)
+        yield Suffixes.concatenate(waiting)
 
 
 def _search_bucket(ordered: Suffixes, copies: np.ndarray) -> Iterator[pa.RecordBatch]:
