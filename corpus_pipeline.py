@@ -3,18 +3,26 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before it kept and
 ``sf_dir`` is the data folder. All but the last return the columns of ``docs``, whatever those are
 called. Every stage reads texts whole, however long, and makes no rows of no rows.
+
+As a script, it saves the packed sequences: ``python corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.corpus import read_documents
 from tillroll.llm.decontamination import decontaminate
 from tillroll.llm.language import fit_language_model, keep_identified
 from tillroll.llm.line_dedup import without_common_lines
-from tillroll.llm.packing import pack_documents
+from tillroll.llm.packing import assemble_sequences, pack_documents
 from tillroll.llm.queries import PACKING_TOKENIZER
 from tillroll.llm.simhash import drop_near_duplicates
 from tillroll.llm.tokenizing import Tokenization
+from tillroll.scratch import disposable_scratch
+from tillroll.session import build_session, size_shuffles
+from tillroll.sources import files
 from tillroll.sources.tables import stage, table_path
 
 
@@ -74,3 +82,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn the documents of a data folder into a Parquet table of training sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with the tables documents and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    if files.exists(spark, options.output):
+        parser.error(f"{options.output} exists already")
+    size_shuffles(spark, files.total_bytes(spark, table_path(options.data_dir, "documents")))
+    with disposable_scratch(spark):
+        assemble_sequences(run(spark, options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
