@@ -1,5 +1,8 @@
 """The stages of the corpus pipeline, one after the other, on made-up documents."""
 
+from collections import Counter
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -32,10 +35,13 @@ def test_every_stage_takes_effect_on_what_the_one_before_left(spark, data_dir):
     }
     rows = [(n, text, "soft" if n < 10 else None, "web", len(text)) for n, text in texts.items()]
     save_table(documents(spark, rows, COLUMNS), table_path(data_dir, "documents"))
-    pieces = corpus_pipeline.run(spark, data_dir).collect()
-    assert {row.doc_id for row in pieces} == {*range(10), 31}
-    assert all(row.length < 300 for row in pieces if row.doc_id < 10)
-    assert max(row.offset + row.length for row in pieces) == 2_048
+    corpus_pipeline.main([data_dir, f"{data_dir}/sequences"])
+    sequences, tokens = spark.read.parquet(f"{data_dir}/sequences").collect(), Counter()
+    for row in sequences:
+        tokens.update(dict(zip(row.doc_ids, np.diff([*row.offsets, len(row.ids) // 4]))))
+    assert set(tokens) == {*range(10), 31}
+    assert all(tokens[doc_id] < 300 for doc_id in range(10))
+    assert max(len(row.ids) for row in sequences) == 4 * 2_048
 
 
 def test_stages_keep_the_columns_of_odd_rows(spark, data_dir, odd_documents, odd_rows):
