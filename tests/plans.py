@@ -2,7 +2,10 @@
 
 import io
 import re
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
+from unittest.mock import patch
+
+from pyspark.sql.classic.dataframe import DataFrame
 
 
 def physical_plan(rows):
@@ -30,3 +33,15 @@ def assert_stays_distributed(rows):
         assert not step.startswith(("CartesianProduct", "BroadcastNestedLoop", "BatchEvalPython"))
         if "Arguments: SinglePartition" in step:
             assert "partial_" in before, step
+
+
+@contextmanager
+def stored_frames():
+    """A list that gathers every DataFrame which the block checkpoints or writes."""
+    frames, checkpoint, write = [], DataFrame.checkpoint, DataFrame.write.fget
+
+    def noting(store):
+        return lambda rows: frames.append(rows) or store(rows)
+
+    with patch.multiple(DataFrame, checkpoint=noting(checkpoint), write=property(noting(write))):
+        yield frames

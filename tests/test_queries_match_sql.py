@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.plans import assert_stays_distributed
+from tests.plans import assert_stays_distributed, stored_frames
 from tillroll.catalog import expected_sql, named_queries
 
 QUERIES = {name: query for name, query in named_queries().items() if expected_sql(query)}
@@ -11,6 +11,8 @@ QUERIES = {name: query for name, query in named_queries().items() if expected_sq
 
 @pytest.mark.parametrize("query", QUERIES.values(), ids=QUERIES)
 def test_query_matches_its_sql(spark, data_dir, query):
-    result = query(spark, data_dir)
-    assert_stays_distributed(result)
+    with stored_frames() as earlier_steps:
+        result = query(spark, data_dir)
+    for rows in *earlier_steps, result:
+        assert_stays_distributed(rows)
     assert_matches_sql(result, data_dir, expected_sql(query))
