@@ -57,8 +57,8 @@ def test_hostile_conversations_come_back_unchanged(spark, template):
         return "".join(pick.choices(pieces, k=pick.randrange(6)))
 
     source = {
-        conv_id: [(pick.choice(["user", "assistant", hostile()]), hostile()) for _ in range(7)]
-        for conv_id in range(60)
+        n: [(pick.choice(["user", "assistant", hostile()]), hostile()) for _ in range(1 + n % 9)]
+        for n in range(80)
     }
     rows = [(conv_id, n, *turn) for conv_id in source for n, turn in enumerate(source[conv_id])]
     parts = format_conversations(documents(spark, rows, COLUMNS), template, turns_per_part=3)
@@ -71,7 +71,8 @@ def test_hostile_conversations_come_back_unchanged(spark, template):
     assert_same_rows(digest_conversations(parts, template).collect(), expected)
 
 
-def test_nulls_ties_and_repeats_have_their_place(spark):
+@pytest.mark.parametrize(("turns_per_part", "parts"), [(6, 1), (1, 6)])
+def test_nulls_ties_and_repeats_have_their_place(spark, turns_per_part, parts):
     long = prose(1, 40_000)
     rows = [
         (None, 1, "user", "b"),
@@ -84,8 +85,9 @@ def test_nulls_ties_and_repeats_have_their_place(spark):
     turns = documents(spark, rows, COLUMNS).withColumns(clashing)
     ordered = [("", "first"), ("assistant", ""), *[("assistant", long)] * 2]
     ordered += [("user", "a"), ("user", "b")]
-    (row,) = digest_conversations(format_conversations(turns)).collect()
-    assert row[:5] == (None, *digests(ordered))
+    formatted = format_conversations(turns, turns_per_part=turns_per_part)
+    (row,) = digest_conversations(formatted).collect()
+    assert row[:5] == (None, *digests(ordered)) and formatted.count() == parts
 
 
 def test_no_turns_give_no_conversations_and_no_python_runs(spark):

@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import all_of
 from tillroll.llm.corpus import whole_text
+from tillroll.operators.joins import Lookup
+from tillroll.operators.ranking import running_totals
 
-TURNS_PER_PART = 128
+TURNS_PER_PART = 512
+
+_TURN_ORDER = ["turn", "role", "text"]
 
 
 class Escaping(IntEnum):
@@ -102,23 +106,18 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training text.
 
     Returns ``conv_id``, ``part``, ``text`` and ``loss_spans``: the ``start`` and ``end`` of each
-    content of ``loss_role``, in code points from 0, end exclusive. A part holds ``turns_per_part``
-    consecutive turn numbers, so no task gathers an endless conversation; its parts in ascending
-    order make up the whole. Each part is parsed once more, and the job fails if it differs.
+    content of ``loss_role``, in code points from 0, end exclusive. A conversation of more than
+    ``turns_per_part`` turns is cut into parts, numbered from 0, so that no task gathers an endless
+    one. Each part is parsed once more, and the job fails if it differs from its source.
 
     A null role or text is empty, and texts of any length are kept whole. Rows without a turn
-    number come first, in a null part. Rows with the same number are ordered by role, then text,
-    and repeated rows all stay. Rows without ``conv_id`` form one conversation. Other columns are
-    ignored, and no rows give no rows.
+    number come first. Rows with the same number are ordered by role, then text, and repeated rows
+    all stay. Rows without ``conv_id`` form one conversation. Other columns are ignored, and no
+    rows give no rows.
     """
-    source = turns.select(
-        "conv_id",
-        F.expr(f"bigint(turn) div {turns_per_part}").alias("part"),
-        "turn",
-        whole_text("role"),
-        whole_text("text"),
-    )
-    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    source = turns.select("conv_id", "turn", whole_text("role"), whole_text("text"))
+    source = _in_parts(source, turns_per_part)
+    in_order = Window.partitionBy("conv_id", "part").orderBy(_TURN_ORDER)
     # Rendering follows the shuffle, so that each text crosses it only once.
     rendered = source.repartition("conv_id", "part").withColumn("rendered", _faithful(template))
     placed = rendered.withColumn(
@@ -175,6 +174,20 @@ def digest_conversations(parts: DataFrame, template: ChatTemplate = CHATML) -> D
     )
 
 
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Add each turn's ``part``. Only conversations of several parts have to be ranked for that."""
+    several_parts = turns.groupBy("conv_id").count().where(F.col("count") > size)
+    long = Lookup(several_parts, ["conv_id"], conversations=F.count("*"))
+    in_one_part = turns.selectExpr("*", "0L AS part")
+    if not long.measured["conversations"]:
+        return in_one_part
+    # Equal rows may come in any order, so their origin can spread them over several tasks.
+    rows = long.join(turns, "left_semi").withColumn("origin", F.spark_partition_id())
+    ranked = running_totals(rows, [*_TURN_ORDER, "origin"], {"turns": F.lit(1)}, by=["conv_id"])
+    cut = ranked.selectExpr(*turns.columns, f"(turns_so_far - 1) div {size} AS part")
+    return long.join(in_one_part, "left_anti").union(cut)
+
+
 def _faithful(template: ChatTemplate) -> Column:
     """The least escaped rendering of a turn that parses back to it. Later ones aren't computed."""
     role, text = F.col("role"), F.col("text")
