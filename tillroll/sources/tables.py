@@ -1,11 +1,11 @@
 """Parquet tables: the standard ones of a data folder, and the ones that jobs save."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.scratch import scratch_folder
@@ -23,6 +23,8 @@ from tillroll.sources.schemas import (
 BYTES_PER_BATCH = 64 << 30
 # Left to itself, a stream skips a file that was last changed a week before the newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# The writer option that says how the names of new files begin.
+FILE_PREFIX = "mapreduce.output.basename"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -86,12 +88,9 @@ def save_once(rows: DataFrame, path: str) -> DataFrame:
 
 def append_rows(rows: DataFrame, path: str) -> DataFrame:
     """Add ``rows`` to the Parquet folder at ``path``, and read back only the new files."""
-    reader = rows.sparkSession.read.schema(rows.schema)
-    before = set(reader.parquet(path).inputFiles())
-    rows.write.options(**MARK_SUCCESS).parquet(path, mode="append")
-    table = reader.parquet(path)
-    added = [file.rpartition("/")[2] for file in table.inputFiles() if file not in before]
-    return table.where(F.col("_metadata.file_name").isin(added))
+    prefix = f"part-{uuid.uuid4().hex}"
+    rows.write.options(**MARK_SUCCESS, **{FILE_PREFIX: prefix}).parquet(path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path, pathGlobFilter=f"{prefix}*")
 
 
 def save_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
