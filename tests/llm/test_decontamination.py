@@ -2,12 +2,14 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.texts import documents, prose, words
+from tillroll.llm import decontamination
 from tillroll.llm.decontamination import (
     OverlapRule,
     decontaminate,
@@ -53,6 +55,16 @@ def test_overlaps_equal_those_of_all_windows(spark, as_if_large, filter_bits):
     assert_same_rows(overlaps.drop("text_hash").collect(), expected)
 
 
+def test_stock_phrase_of_many_items_is_not_compared_with_each_of_them(spark):
+    rule, phrase = OverlapRule(window=8, substitutions=1, masks=("1111",)), prose("stock", 5)
+    items = [(n, f"{phrase} {prose(n, 1 + n % 3 * 2)}") for n in range(60)]
+    texts = [f"{phrase} {prose('other', 9)}", items[3][1], changed(items[5][1].split(), [5])]
+    with patch.object(decontamination, "_verify", wraps=decontamination._verify) as verify:
+        found = find_overlaps(documents(spark, enumerate(texts)), benchmark(spark, *items), rule)
+    assert sorted(found.drop("text_hash").collect()) == [(1, [3], 6), (2, [5], 10)]
+    assert verify.call_args.args[0].count() < len(items)
+
+
 def test_text_without_spaces_is_compared_by_character(spark):
     item = "".join(map(chr, range(0x4E00, 0x4E14)))
     rows = documents(spark, [(1, f"あ{item[:5]}ん{item[6:]}")])

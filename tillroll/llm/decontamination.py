@@ -6,6 +6,7 @@ Tromp and Li, "PatternHunter", 2002). Seeds of both sides are joined, and the wo
 are compared. Words are runs of letters and digits; case, spacing and punctuation don't count.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import corpus
 from tillroll.operators.joins import Lookup
+from tillroll.operators.ranking import first_per_group
 from tillroll.sources.tables import stage
 
 # Kana and Han are written without spaces, so each of their characters is a word.
@@ -61,9 +63,9 @@ def find_overlaps(
 ) -> DataFrame:
     """One row per document that overlaps ``benchmark``, which has ``item_id`` and ``text``.
 
-    Returns ``doc_id``, ``text_hash``, the sorted ``item_ids`` and ``n_overlap_words``. A passage
-    that several items share word for word is put down to the smallest id. An item shorter than
-    the window must occur whole and unchanged, and one shorter than every mask matches nothing.
+    Returns ``doc_id``, ``text_hash``, the sorted ``item_ids`` and ``n_overlap_words``. Of items
+    that agree with a passage in the same words, only the smallest id need be listed. An item
+    shorter than the window must occur whole and unchanged; one shorter than every mask is ignored.
 
     Documents are first held against a Bloom filter of the benchmark's seeds, whose size
     ``filter_bits`` bounds. Only seeds that pass are stored and joined, so a benchmark of any size
@@ -79,7 +81,7 @@ def find_overlaps(
     places = _places(documents, corpus.identity(), rule).join(F.broadcast(bloom), passes)
     hits = stage(places.select(*corpus.IDENTITY, "at", "seed", _around(rule)), "seed-hits")
 
-    verified = _verify(wanted.join(hits), rule)
+    verified = _verify(_candidates(hits, wanted, rule), rule)
     words = F.expr("transform(collect_set(struct(first, last)), s -> sequence(s.first, s.last))")
     return verified.groupBy(corpus.IDENTITY).agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -126,7 +128,10 @@ def _benchmark_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
 
 
 def _places(texts: DataFrame, keys: list[Column], rule: OverlapRule) -> DataFrame:
-    """A row for each mask ``at`` each word, with its ``seed`` and the hashes of all ``words``."""
+    """A row for each mask ``at`` each word, with its ``seed`` and the hashes of all ``words``.
+
+    Generated code shares that array between a text's rows, so it must be dropped before a shuffle.
+    """
     words = F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(WORD), 0)
     hashed = texts.select(*keys, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
     masked = hashed.withColumn("mask", F.explode(F.lit(list(range(len(rule.masks))))))
@@ -145,6 +150,41 @@ def _around(rule: OverlapRule) -> Column:
     return F.array(*[_word(place) for place in range(-rule.reach, rule.window)]).alias("around")
 
 
+def _candidates(hits: DataFrame, wanted: Lookup, rule: OverlapRule) -> DataFrame:
+    """Each hit with the benchmark's surroundings of its seed, of which it meets a bounded number.
+
+    A stock phrase gives one seed in thousands of surroundings. Such a seed is replaced on both
+    sides by sharper ones that each prove an overlap, so that one item per sharper seed is enough.
+    """
+    sharper_seeds = (rule.reach + 1) * math.comb(rule.window, rule.substitutions)
+    stock = wanted.table.groupBy("seed").count().where(F.col("count") > sharper_seeds)
+    crowded = Lookup(stock, ["seed"], seeds=F.count("*"))
+    if not crowded.measured["seeds"]:
+        return wanted.join(hits)
+    items = _sharpen(crowded.join(wanted.table, "left_semi"), "item_around", rule)
+    items = first_per_group(items.where("length = needed"), ["seed"], ["item_id", "item_around"])
+    items = crowded.join(wanted.table, "left_anti").union(items.select(wanted.table.columns))
+    sharp_hits = _sharpen(crowded.join(hits, "left_semi"), "around", rule).select(hits.columns)
+    return Lookup(items, ["seed"]).join(crowded.join(hits, "left_anti").union(sharp_hits))
+
+
+def _sharpen(seeds: DataFrame, around: str, rule: OverlapRule) -> DataFrame:
+    """A seed for each whole window ``around`` a seed and each choice of words to ignore in it."""
+    choices = [
+        f"({shift}, {length}, array({', '.join(map(str, (-1, *ignored)))}))"
+        for shift in range(rule.reach + 1)
+        for length in range(rule.window - rule.reach, rule.window + 1)
+        for ignored in combinations(range(length), rule.substitutions * (length == rule.window))
+    ]
+    windows = (
+        seeds.selectExpr("*", f"inline(array({', '.join(choices)})) AS (shift, length, ignored)")
+        .withColumn("stretch", F.slice(around, F.col("shift") + 1, "length"))
+        .where("forall(stretch, word -> word IS NOT NULL)")
+    )
+    compared = F.expr("filter(stretch, (word, place) -> NOT array_contains(ignored, place))")
+    return windows.withColumn("seed", F.xxhash64("seed", "shift", "ignored", compared))
+
+
 def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """A row for each overlapping window around a hit, with its ``first`` and ``last`` word.
 
