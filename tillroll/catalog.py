@@ -9,7 +9,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,8 +44,7 @@ def is_stream(query: Query) -> bool:
 
 def expected_sql(query: Query) -> str | None:
     """The DuckDB SQL beside a query's code that states its result, if SQL can state it."""
-    package = query.__module__.rpartition(".")[0]
-    source = resources.files(package) / f"{query.__name__}.sql"
+    source = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return source.read_text(encoding="utf-8") if source.is_file() else None
 
 
