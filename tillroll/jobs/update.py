@@ -23,7 +23,7 @@ from tillroll.session import run_together
 from tillroll.sources import files
 from tillroll.sources.keyed import DELETED, LOAD_NO, KeyedTable
 from tillroll.sources.schemas import ORDER_COLUMNS
-from tillroll.sources.tables import read_table, save_table, save_tables
+from tillroll.sources.tables import read_table, save_tables
 
 # The tables with a row per line, and those with the lines and sales of each key.
 LINE_TABLES = {"cleaned": ORDER_COLUMNS, "fact_trans": ("row_id", *FACT_COLUMNS)}
@@ -70,16 +70,14 @@ class StoredMart:
         before a new one is worked out.
         """
         loads = map(int, files.list_names(self.spark, f"{self.folder}/loads"))
-        load_no = max(loads, default=0)
+        last = max(loads, default=0)
         if not self._is_applied(0):
             self._start_from(history)
-        elif not self._is_applied(load_no) and files.is_finished(self.spark, self._load(load_no)):
-            self._apply(load_no)
-        if self._is_applied(load_no):
-            load_no += 1
+        elif not self._is_applied(last) and files.is_finished(self.spark, self._load(last)):
+            self._apply(last)
         difference = self._difference(thresholds.apply(feed.select(*ORDER_COLUMNS)), changes)
-        save_table(difference, self._load(load_no))
-        self._apply(load_no)
+        difference.write.options(**files.MARK_SUCCESS).parquet(self._load(last + 1))
+        self._apply(last + 1)
 
     def _start_from(self, history: DataFrame) -> None:
         first = {name: history.select(*columns) for name, columns in LINE_TABLES.items()}
