@@ -38,7 +38,8 @@ MIN_REPEAT_BYTES = 50
 # Sorting takes about 700 bytes of a worker's memory per suffix.
 BUCKET_SUFFIXES = 200_000
 SAMPLES_PER_BUCKET = 64
-# Keeps the splitters that every task receives under 100 MB.
+# Keeps the splitters that every task receives to about 100 MB. Beyond 14 TB of text the buckets
+# grow instead, to a gigabyte of memory at 100 TB.
 MAX_BUCKETS = 4_000_000
 # Dealt into more ranges at once, the blocks get so small that dealing twice is cheaper.
 MAX_FAN_OUT = 16_384
@@ -134,9 +135,7 @@ def _choose_splitters(texts: DataFrame, length: int, bucket_suffixes: int) -> np
 
     sample = stage(corpus.map_batches(texts, draw, "key binary"), "suffix-sample")
     size, cores = sample.count(), texts.sparkSession.sparkContext.defaultParallelism
-    spacing = max(min(bucket_suffixes // one_in, size // cores), 1)
-    if size // spacing > MAX_BUCKETS:
-        raise ValueError(f"more than {MAX_BUCKETS} buckets are needed: raise bucket_suffixes")
+    spacing = max(min(bucket_suffixes // one_in, size // cores), size // MAX_BUCKETS + 1)
     # Each sorted partition gives its first key, so that small partitions leave no wider gap.
     place_in_partition = F.monotonically_increasing_id() % _IDS_PER_PARTITION
     spaced = sample.orderBy("key").where(place_in_partition % spacing == 0)
