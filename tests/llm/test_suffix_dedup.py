@@ -21,6 +21,7 @@ SHAPES = st.tuples(st.integers(0, 60), st.integers(1, 20))
 def assert_matches_brute_force(result, rows, length=50):
     found = result.collect()
     assert all(row.n_bytes == len(row.kept) + sum(b - a for a, b in row.spans) for row in found)
+    assert all(row.text == row.kept.decode(errors="replace") for row in found)
     assert_same_rows(
         [(row.doc_id, list(map(tuple, row.spans)), bytes(row.kept)) for row in found],
         brute_force.removed_bytes(rows, length),

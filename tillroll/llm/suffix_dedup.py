@@ -57,8 +57,9 @@ def remove_repeated_passages(
     """Remove each byte within ``length`` bytes that also occur under a smaller ``doc_id``.
 
     Returns for every row ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start`` and
-    ``end`` in UTF-8 bytes, end exclusive) and the bytes that are ``kept``. A cut may fall inside a
-    character. Repeats are judged on the input, and never cross documents.
+    ``end`` in UTF-8 bytes, end exclusive), the bytes that are ``kept``, and those as ``text``, with
+    U+FFFD where a cut fell inside a character. Repeats are judged on the input, and never cross
+    documents.
 
     A null text is empty, and texts of any length are searched whole. Rows that share an id remove
     nothing from each other, so repeated rows get equal results. A row without an id has no place
@@ -80,7 +81,8 @@ def remove_repeated_passages(
     cut = corpus.batch_column(spark, _cut_texts, _CUT_TYPE, F.col("text"), F.col("stretches"))
     joined = rows.join(stretches.hint("merge"), _DOCUMENT, "left")
     n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
-    return joined.select("doc_id", n_bytes, cut.alias("cut")).select("doc_id", "n_bytes", "cut.*")
+    result = joined.select("doc_id", n_bytes, cut.alias("cut")).select("doc_id", "n_bytes", "cut.*")
+    return result.withColumn("text", corpus.whole_text("kept"))
 
 
 def _tell_apart(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
