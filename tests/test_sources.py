@@ -66,9 +66,10 @@ def test_files_lose_only_headers_and_blank_lines(spark, configure, tmp_path, lin
 def test_further_columns_tell_raw_rows_apart_and_are_stored_by_month(spark, tmp_path):
     modes = F.explode(F.lit(["Air", "Air", "Road"])).alias("Ship Mode")
     for name in "raw_orders", "order_history":
-        save_table(frame(spark, name, [{}]).select("*", modes), table_path(str(tmp_path), name))
-    unique = dedup_orders(spark, str(tmp_path)).select("ship_mode", "copies")
-    assert_same_rows(unique.collect(), [("Air", 2), ("Road", 1)])
+        wide = frame(spark, name, [{}]).select("*", modes, F.lit(7).alias("Copies"))
+        save_table(wide, table_path(str(tmp_path), name))
+    unique = dedup_orders(spark, str(tmp_path)).select("ship_mode", "copies_given", "copies")
+    assert_same_rows(unique.collect(), [("Air", 7, 2), ("Road", 7, 1)])
     history_partitioned_store(spark, str(tmp_path), str(tmp_path / "stored"))
     stored = spark.read.parquet(str(tmp_path / "stored"))
     assert sorted(row.ship_mode for row in stored.collect()) == ["Air", "Air", "Road"]

@@ -28,8 +28,10 @@ def count_copies(
     a row that is repeated any number of times travels once per task.
 
     With ``keep`` only these columns are returned. The others still tell rows apart, but their text
-    travels as one digest, which spares most of the shuffle.
+    travels as one digest, which spares most of the shuffle. A column that is already called
+    ``counter`` gets the suffix ``_given``.
     """
+    rows = rows.withColumnRenamed(counter, f"{counter}_given")
     keep = rows.columns if keep is None else keep
     unwanted = [name for name, kind in rows.dtypes if kind == "string" and name not in keep]
     identity = [column(name) for name in rows.columns if name not in unwanted]
