@@ -13,10 +13,10 @@ BLOCK_SIZE = 256
 def recurring_pairs(contents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The pairs ``item_a < item_b`` that two or more ``baskets`` hold.
 
-    ``baskets_a`` and ``baskets_b`` count all baskets of either item. ``contents`` has one row per
-    ``basket`` and ``item`` and is read several times. An item that is in a single basket can't
-    recur and is never paired. The others carry their counts with them, so pairs are never joined
-    on one item, which might be in a third of them.
+    ``baskets_a`` and ``baskets_b`` count the baskets of either item, out of ``all_baskets``.
+    ``contents`` has one row per ``basket`` and ``item`` and is read several times. An item that is
+    in a single basket can't recur and is never paired. The others carry their counts with them, so
+    pairs are never joined on one item, which might be in a third of them.
 
     Baskets of up to ``block_size`` items are paired directly. Pairing a huge one would mostly yield
     pairs that occur nowhere else, so every item sits out the largest oversized basket that it is
@@ -24,20 +24,29 @@ def recurring_pairs(contents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
     looked up afterwards. The largest basket thus yields no pairs at all and the second largest only
     pairs that do recur. What is left of oversized baskets is paired block by block, in many tasks.
     """
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+    sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")))
     oversized = Lookup(sizes.where(F.col("size") > block_size), ["basket"], baskets=F.count("*"))
     entries = _recurring_items(oversized.join(contents, "left"))
-    if not oversized.measured["baskets"]:
-        return _report(_count(_pair_whole_baskets(entries)))
+    if oversized.measured["baskets"]:
+        counts = _count_with_oversized(materialize(entries), block_size)
+    else:
+        counts = _count(_pair_whole_baskets(entries))
+    return counts.where("baskets >= 2").select(
+        *[F.col(f"{side}.item").alias(f"item_{side}") for side in "ab"],
+        "baskets",
+        *[F.col(f"{side}.baskets").alias(f"baskets_{side}") for side in "ab"],
+        sizes.agg(F.count("*")).scalar().alias("all_baskets"),
+    )
+
 
-    entries = materialize(entries)
+def _count_with_oversized(entries: DataFrame, block_size: int) -> DataFrame:
     bulk = entries.where("size IS NOT NULL")
     in_blocks = _pair_in_blocks(bulk.where("basket != entry.sat_out.basket"), block_size)
     counts = _count(_pair_whole_baskets(entries.where("size IS NULL")).unionByName(in_blocks))
     may_have_missed = F.isnotnull("a.sat_out") & F.isnotnull("b.sat_out")
     counts = materialize(counts.where((F.col("baskets") >= 2) | may_have_missed))
     corrected = _add_missed_meeting(counts.where(may_have_missed), bulk)
-    return _report(counts.where(~may_have_missed).unionByName(corrected))
+    return counts.where(~may_have_missed).unionByName(corrected)
 
 
 def _recurring_items(sized: DataFrame) -> DataFrame:
@@ -90,10 +99,3 @@ def _add_missed_meeting(counts: DataFrame, bulk: DataFrame) -> DataFrame:
     members = Lookup(bulk.select("basket", "entry.item", "size"), ["basket", "item"])
     met = "baskets + int(size IS NOT NULL) AS baskets"
     return members.join(asked, "left").selectExpr("a", "b", met)
-
-
-def _report(counts: DataFrame) -> DataFrame:
-    pairs = counts.where("baskets >= 2")
-    return pairs.select("a.item", "b.item", "baskets", "a.baskets", "b.baskets").toDF(
-        "item_a", "item_b", "baskets", "baskets_a", "baskets_b"
-    )

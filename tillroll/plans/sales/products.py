@@ -85,12 +85,10 @@ def sold_together(lines: DataFrame) -> DataFrame:
     A lift above 1 means that they meet more often than their popularity alone would have them.
     """
     contents = lines.selectExpr("order_id AS basket", "product_id AS item").dropna().distinct()
-    contents = materialize(contents)
-    all_orders = contents.agg(F.count_distinct("basket").cast("double")).scalar()
-    names = "product_a", "product_b", "orders_both", "orders_a", "orders_b"
-    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    lift = F.col("orders_both") * all_orders / by_chance
-    return recurring_pairs(contents).toDF(*names).withColumn("lift", lift)
+    pairs = recurring_pairs(materialize(contents))
+    lift = F.expr("double(baskets) * all_baskets / (double(baskets_a) * baskets_b)")
+    names = "product_a", "product_b", "orders_both", "orders_a", "orders_b", "lift"
+    return pairs.withColumn("lift", lift).drop("all_baskets").toDF(*names)
 
 
 def identity_groups(lines: DataFrame) -> DataFrame:
