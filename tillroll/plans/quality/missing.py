@@ -5,19 +5,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import all_of, column
 from tillroll.functions.parsing import day_first_date, loose_date
-from tillroll.operators.cleaning import (
-    fill_missing,
-    median,
-    parse_dates,
-    unique_rows,
-    unique_values,
-)
+from tillroll.operators.cleaning import fill_missing, median, parse_dates, unique_rows
 from tillroll.operators.joins import Lookup
 from tillroll.operators.profiling import summarize
 from tillroll.operators.ranking import first_per_group
 from tillroll.scratch import materialize
 from tillroll.sources.schemas import DATE_COLUMNS
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, stage
 
 PLACE = ["country", "state", "city"]
 
@@ -62,9 +56,10 @@ def count_missing(raw: DataFrame) -> DataFrame:
 
 def fill_with_median_code(raw: DataFrame) -> DataFrame:
     """The unique rows, with the median in place of missing postal codes and ``was_filled``."""
-    code = median(unique_values(raw, ["postal_code"]), "postal_code", weight="count")
+    unique = stage(raw.distinct(), "unique-lines")
+    code = median(unique, "postal_code")
     was_filled = F.isnull("postal_code") & F.lit(code is not None)
-    return fill_missing(raw.distinct().withColumn("was_filled", was_filled), "postal_code", code)
+    return fill_missing(unique.withColumn("was_filled", was_filled), "postal_code", code)
 
 
 def repair_codes_by_city(raw: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tillroll.operators.joins import Lookup
 from tillroll.operators.quantiles import quantile, value_distribution, values_at
 from tillroll.operators.sketches import estimated_quantiles, for_sketching
 from tillroll.scratch import materialize, scratch_folder
-from tillroll.sources.tables import read_table, save_table, small_table
+from tillroll.sources.tables import read_table, save_table, small_table, stage
 
 TRIM_SCHEMA = (
     "round_no int, lines_in bigint, q1 double, q3 double, lower_fence double, upper_fence double,"
@@ -74,11 +74,11 @@ def monthly_cleaning_impact(raw: DataFrame) -> DataFrame:
 
 def remove_outliers_approximately(raw: DataFrame, path: str) -> DataFrame:
     """Save the unique rows within estimated fences at ``path``, and report those fences' effect."""
-    amounts, amount = for_sketching(unique_rows(raw, ["sales"])), known("sales")
+    unique, amount = stage(raw.distinct(), "unique-lines"), known("sales")
     measures = F.count("*"), F.count(amount), estimated_quantiles(amount, QUARTILES)
-    row_count, value_count, quartiles = amounts.agg(*measures).first()
+    row_count, value_count, quartiles = for_sketching(unique).agg(*measures).first()
     fences = Fences(*quartiles) if value_count else Fences(None, None)
-    return save_table(raw.where(fences.keeps("sales")).distinct(), path).agg(
+    return save_table(unique.where(fences.keeps("sales")), path).agg(
         F.lit(value_count).cast("bigint").alias("value_count"),
         F.lit(row_count - value_count).cast("bigint").alias("no_amount"),
         *fences.columns(),
