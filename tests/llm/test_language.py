@@ -61,6 +61,16 @@ def test_penalty_keeps_a_lone_foreign_word_from_making_a_span(model):
     assert len(model.predict([text], switch_penalty=0.5)[0][2]) == 3
 
 
+def test_looping_phrase_has_its_span_but_does_not_outvote_the_prose(model):
+    loop = f" {prose(2, 2, 'hard')}." * 300
+    text = prose(1, 40) + loop
+    alone, first, again = model.predict([loop, text, text])
+    assert alone[0] == "hard" and first == again
+    lang, score, spans = first
+    assert lang == "soft" and score > 0.8
+    assert spans[-1] == (len(prose(1, 40)) + 1, len(text) - 1, "hard")
+
+
 def test_script_alone_rules_languages_in_and_out(model):
     unseen, unknown, marks = model.predict(["фэъ", "αβγ δεζ", "\N{COMBINING ACUTE ACCENT} 42"])
     assert (unseen[:2], unknown[:2], marks) == (("eastern", 1.0), ("soft", 0.0), ("und", 0.0, []))

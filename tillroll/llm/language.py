@@ -25,6 +25,8 @@ MAX_LANGUAGES = 256
 # In nats. No word counts against a language by more, so a lone odd word causes no switch.
 MAX_WORD_EVIDENCE = 5.0
 SWITCH_PENALTY = 10.0
+# A phrase of this many words counts once per text, so that a looping line can't outvote the prose.
+PHRASE_WORDS = 3
 # A language is a candidate for the scripts that hold this share of its letters.
 MIN_SCRIPT_SHARE = 0.01
 MIN_SCORE = 0.3
@@ -59,12 +61,12 @@ class LanguageModel:
         evidence = np.add.reduceat(scores, firsts, axis=1)
         odds = np.exp(evidence - evidence.max(axis=0))
         certainty = odds[states, np.arange(len(states))] / odds.sum(axis=0)
-        readable = words.letters * self.writes.any(axis=0)[words.scripts]
+        counted = words.letters[words.entries] * words.ends_new_phrase(PHRASE_WORDS)
+        readable = counted * self.writes.any(axis=0)[words.scripts][words.entries]
         owners = np.searchsorted(words.text_bounds, firsts, "right") - 1
         support = np.zeros((len(texts), len(self.languages)))
-        weighed = certainty * np.add.reduceat(readable[words.entries], firsts)
-        np.add.at(support, (owners, states), weighed)
-        letters = np.diff(offsets(words.letters[words.entries])[words.text_bounds])
+        np.add.at(support, (owners, states), certainty * np.add.reduceat(readable, firsts))
+        letters = np.diff(offsets(counted)[words.text_bounds])
 
         starts, ends = words.starts[firsts], words.ends[np.append(firsts[1:], 0) - 1]
         spans = list(zip(starts.tolist(), ends.tolist(), [self.languages[i] for i in states]))
@@ -173,8 +175,9 @@ def identify_languages(
 
     ``spans`` lists the stretches of one language as code points, end exclusive. ``lang_pred`` is
     the language with the most letters, each span weighed by how certain it is, and ``score`` is
-    its share of all letters. Letters of a script that the model doesn't know support no language;
-    a text of only those gets the model's first language and a score of 0.
+    its share of all letters. A phrase that a text repeats counts once in both. Letters of a script
+    that the model doesn't know support no language; a text of only those gets the model's first
+    language and a score of 0.
 
     A text that is null or has no letter is ``und`` with a score of 0, as is every text if the
     model has no language. Ids may be null or repeated. Columns that already have one of the new

@@ -4,7 +4,7 @@ import unicodedata
 
 import numpy as np
 
-from tillroll.llm.arrays import cut_bytes, flat_bytes, offsets
+from tillroll.llm.arrays import cut_bytes, flat_bytes, offsets, scramble
 
 # The Unicode blocks of each script, as inclusive ranges of code points.
 SCRIPT_RANGES = {
@@ -100,6 +100,17 @@ class Words:
             features.append((state >> (64 - FEATURE_BITS)).astype(np.intp))
         return features
 
+    def ends_new_phrase(self, length: int) -> np.ndarray:
+        """For each word, whether the ``length`` words that end with it are new to its text."""
+        texts = np.repeat(np.arange(len(self.text_bounds) - 1), np.diff(self.text_bounds))
+        places, phrases = np.arange(len(texts)) - self.text_bounds[texts], texts
+        for back in range(length):
+            earlier = np.where(places >= back, np.roll(self.entries, back) + 1, 0)
+            phrases = scramble(phrases) + earlier.astype(np.uint64)
+        is_new = np.zeros(len(phrases), bool)
+        is_new[np.unique(phrases, return_index=True)[1]] = True
+        return is_new
+
     def sum_by_entry(self, values: np.ndarray) -> np.ndarray:
         """Add up values of the vocabulary's characters, along the last axis, for each entry."""
         return np.add.reduceat(values, self._bounds[:-1], axis=-1)
