@@ -65,6 +65,24 @@ def test_stock_phrase_of_many_items_is_not_compared_with_each_of_them(spark):
     assert verify.call_args.args[0].count() < len(items)
 
 
+def test_passage_is_found_wherever_the_end_of_a_block_cuts_it(spark):
+    passage, edge = words("item", 13), decontamination.BLOCK_WORDS
+    texts = [
+        f"{prose('lead', lead)} {changed(passage, places)}"
+        for lead in range(edge - 13, edge + 1)
+        for places in combinations(range(13), 2)
+    ]
+    table = benchmark(spark, (7, " ".join(passage)))
+    overlaps = find_overlaps(documents(spark, enumerate(texts)), table)
+    assert overlaps.groupBy("n_overlap_words").count().collect() == [(13, len(texts))]
+
+
+def test_long_text_is_searched_without_generated_code_too(spark, configure):
+    configure({"spark.sql.codegen.wholeStage": "false"})
+    rows = documents(spark, [(1, f"{prose('long', 200_000)} {prose('item', 20)}")])
+    assert find_overlaps(rows, benchmark(spark, (7, prose("item", 20)))).first().item_ids == [7]
+
+
 def test_text_without_spaces_is_compared_by_character(spark):
     item = "".join(map(chr, range(0x4E00, 0x4E14)))
     rows = documents(spark, [(1, f"あ{item[:5]}ん{item[6:]}")])

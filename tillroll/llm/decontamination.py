@@ -23,6 +23,8 @@ _UNSPACED = r"\x{3040}-\x{30ff}\x{3400}-\x{9fff}"
 WORD = rf"[a-z0-9[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[{_UNSPACED}]"
 # The Bloom filter has at most 2**FILTER_BITS rows of 16 bytes, and suits six seeds per row.
 FILTER_BITS = 21
+# Texts are searched in overlapping blocks that each hold the seeds of this many words.
+BLOCK_WORDS = 256
 
 
 @dataclass(frozen=True)
@@ -121,21 +123,25 @@ def _benchmark_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """Each distinct seed and surrounding, with the number of words ``needed`` for an overlap."""
     span = F.get(F.lit([len(mask) for mask in rule.masks]), "mask")
     places = _places(benchmark, [F.col("item_id")], rule)
-    places = places.where(F.col("at") + span <= F.size("words"))
-    needed = F.least(F.size("words"), F.lit(rule.window)).alias("needed")
+    places = places.where(F.col("at") + span <= F.col("n_words"))
+    needed = F.least("n_words", F.lit(rule.window)).alias("needed")
     distinct = places.groupBy("seed", _around(rule).alias("item_around"), needed)
     return distinct.agg(F.min("item_id").alias("item_id"))
 
 
 def _places(texts: DataFrame, keys: list[Column], rule: OverlapRule) -> DataFrame:
-    """A row for each mask ``at`` each word, with its ``seed`` and the hashes of all ``words``.
+    """A row for each mask ``at`` each word, with its ``seed`` and its ``index`` in a ``block``.
 
-    Generated code shares that array between a text's rows, so it must be dropped before a shuffle.
+    Generated code shares a block between its rows, so it should be dropped before a shuffle.
     """
-    words = F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(WORD), 0)
-    hashed = texts.select(*keys, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
-    masked = hashed.withColumn("mask", F.explode(F.lit(list(range(len(rule.masks))))))
-    places = masked.withColumn("at", F.expr("explode(sequence(0, greatest(size(words) - 1, 0)))"))
+    masks = F.explode(F.lit(list(range(len(rule.masks)))))
+    last = F.least(F.col("start") + BLOCK_WORDS, "n_words") - 1
+    places = (
+        _blocks(texts, keys, rule)
+        .withColumn("mask", masks)
+        .withColumn("at", F.explode(F.sequence("start", last)))
+        .withColumn("index", F.col("at") - F.col("start") + rule.reach)
+    )
     seeds = [
         F.xxhash64("mask", *[_word(place) for place in _selected(mask)]) for mask in rule.masks
     ]
@@ -145,6 +151,27 @@ def _places(texts: DataFrame, keys: list[Column], rule: OverlapRule) -> DataFram
     return places.withColumn("seed", seed)
 
 
+def _blocks(texts: DataFrame, keys: list[Column], rule: OverlapRule) -> DataFrame:
+    """Each text's word hashes in rows of bounded size, with all that their windows can reach.
+
+    A ``block`` begins ``rule.reach`` words ahead of its ``start``, with nulls before the text.
+    """
+    n_words = F.size("words")
+
+    def block(start: Column) -> Column:
+        end = F.least(start + BLOCK_WORDS + rule.window - 1, n_words)
+        hashes = F.transform(
+            F.sequence(start - rule.reach, end - 1),
+            lambda at: F.when(at >= 0, F.xxhash64(F.get("words", at))),
+        )
+        return F.struct(n_words.alias("n_words"), start.alias("start"), hashes.alias("block"))
+
+    words = F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(WORD), 0)
+    starts = F.when(n_words > 0, F.sequence(F.lit(0), n_words - 1, F.lit(BLOCK_WORDS)))
+    split = texts.select(*keys, words.alias("words"))
+    return split.select("*", F.inline(F.transform(starts, block))).drop("words")
+
+
 def _around(rule: OverlapRule) -> Column:
     """The words of all windows that can hold the seed; null beyond the ends of the text."""
     return F.array(*[_word(place) for place in range(-rule.reach, rule.window)]).alias("around")
@@ -201,7 +228,7 @@ def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
 
 
 def _word(place: int) -> Column:
-    return F.get("words", F.col("at") + place)
+    return F.get("block", F.col("index") + place)
 
 
 def _selected(mask: str) -> list[int]:
