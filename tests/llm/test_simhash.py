@@ -2,6 +2,7 @@
 
 import random
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from tillroll.llm.simhash import (
     near_duplicate_groups,
     simhash,
 )
+from tillroll.operators.ranking import first_per_group
 
 UNEQUAL_PLAN = [Part(tuple(range(first, 64, 3)), t) for first, t in enumerate([2, -1, 1])]
 
@@ -86,6 +88,15 @@ def test_chain_of_small_edits_is_one_group(spark):
     assert any(not are_close(prints[doc_id], prints[root]) for doc_id, root in expected.items())
 
 
+def test_only_rows_with_the_same_id_and_text_are_ranked_by_their_other_columns(spark):
+    unique = [(n, prose(n), "web") for n in range(1, 20)]
+    twins = [(0, prose(0), "web"), (0, prose(0), "books")]
+    table = documents(spark, unique + twins, "doc_id bigint, text string, source string")
+    with patch("tillroll.llm.simhash.first_per_group", wraps=first_per_group) as ranking:
+        assert_same_rows(drop_near_duplicates(table).collect(), [*unique, twins[1]])
+    assert ranking.call_args.args[0].count() == len(twins)
+
+
 def test_exactly_one_of_the_odd_rows_of_each_group_stays(as_if_large, odd_documents, odd_rows):
     groups = near_duplicate_groups(odd_documents).collect()
     expected = [(doc_id, brute_force.fingerprint(text)) for doc_id, text in odd_rows]

@@ -20,7 +20,7 @@ from tillroll.llm import corpus
 from tillroll.llm.arrays import ranges, slices, whole_groups
 from tillroll.llm.pigeonhole import BITS, Part, plan_search
 from tillroll.operators.components import connected_components
-from tillroll.operators.joins import Lookup
+from tillroll.operators.joins import Lookup, find_hot_keys
 from tillroll.operators.ranking import first_per_group
 from tillroll.sources.tables import stage
 
@@ -96,14 +96,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``: its first, with all its columns.
 
-    If several rows have that id and text, their other columns decide, compared as JSON.
+    If several rows have that id and text, their other columns decide, compared as JSON. Only such
+    rows are ranked.
     """
     grouped = near_duplicate_groups(documents, shingle_words, max_distance)
+    grouped = stage(grouped.select(*corpus.IDENTITY, "is_first"), "simhash-groups")
     firsts = grouped.where("is_first").groupBy(corpus.IDENTITY).count()
     keepers = Lookup(firsts, corpus.IDENTITY, repeated=F.count_if(F.col("count") > 1))
-    kept = keepers.join(corpus.identified_rows(documents), "left_semi")
+    # The groups have the same keys as the documents, which saves a pass over the texts.
+    (hot_keys,) = find_hot_keys(grouped, [keepers])
+    kept = keepers.join(corpus.identified_rows(documents), hot_keys=hot_keys)
     if keepers.measured["repeated"]:
-        kept = first_per_group(kept, corpus.IDENTITY, [F.to_json("row")])
+        chosen = first_per_group(kept.where("count > 1"), corpus.IDENTITY, [F.to_json("row")])
+        kept = kept.where("count = 1").union(chosen)
     return kept.select("row.*")
 
 
