@@ -4,11 +4,15 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage bef
 ``sf_dir`` is the data folder. All but the last return the columns of ``docs``, whatever those are
 called. Every stage reads texts whole, however long, and makes no rows of no rows.
 
-As a script, it saves the packed sequences: ``python corpus_pipeline.py DATA_DIR OUTPUT``.
+As a script, it saves the packed sequences: ``python corpus_pipeline.py DATA_DIR OUTPUT``. With
+``--work-dir`` the stages' tables are kept, and a later run goes on from them.
 """
 
+import hashlib
+import uuid
 from argparse import ArgumentParser
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +24,7 @@ from tillroll.llm.packing import assemble_sequences, pack_documents
 from tillroll.llm.queries import PACKING_TOKENIZER
 from tillroll.llm.simhash import drop_near_duplicates
 from tillroll.llm.tokenizing import Tokenization
-from tillroll.scratch import disposable_scratch
+from tillroll.scratch import disposable_scratch, scratch_folder
 from tillroll.session import build_session, size_shuffles
 from tillroll.sources import files
 from tillroll.sources.tables import stage, table_path
@@ -84,18 +88,55 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def save_stages(spark: SparkSession, data_dir: str, work_dir: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep every stage's table in ``work_dir``, and return them by name.
+
+    A finished stage leaves a note of what it read, and is skipped while that stays the same. So a
+    stopped run goes on where it was, and a new benchmark repeats only the last two stages. Each
+    attempt writes a new folder, and older ones are left as they are.
+    """
+    docs, inputs = read_documents(spark, data_dir), _outside_inputs(spark, data_dir)
+    tables, previous = {}, None
+    for name, apply in STAGES:
+        reads, note_path = [previous, inputs.get(name)], f"{work_dir}/{name}.json"
+        note = files.read_json(spark, note_path) or {}
+        if note.get("reads") != reads or not files.exists(spark, f"{work_dir}/{note['table']}"):
+            note = {"reads": reads, "table": f"{name}-{uuid.uuid4().hex}"}
+            apply(spark, docs, data_dir).write.parquet(f"{work_dir}/{note['table']}")
+            files.write_json(spark, note_path, note)
+        previous = note["table"]
+        docs = tables[name] = spark.read.parquet(f"{work_dir}/{previous}")
+    return tables
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Turn the documents of a data folder into a Parquet table of training sequences."""
     parser = ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="the folder with the tables documents and benchmark")
     parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--work-dir", help="a shared folder to keep the stages in and resume from")
     options = parser.parse_args(arguments)
     spark = build_session()
     if files.exists(spark, options.output):
         parser.error(f"{options.output} exists already")
     size_shuffles(spark, files.total_bytes(spark, table_path(options.data_dir, "documents")))
     with disposable_scratch(spark):
-        assemble_sequences(run(spark, options.data_dir)).write.parquet(options.output)
+        work_dir = options.work_dir or scratch_folder(spark, "stages")
+        tables = save_stages(spark, options.data_dir, work_dir)
+        assemble_sequences(tables["best_fit_packing"]).write.parquet(options.output)
+        tables = {"documents": read_documents(spark, options.data_dir), **tables}
+        rows = {name: table.count() for name, table in tables.items()}
+        files.save_report(spark, options.output, {"rows": rows})
+
+
+def _outside_inputs(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """By stage, a fingerprint of what it reads besides the table of the stage before."""
+    tokenizer = Path(Tokenization.named(PACKING_TOKENIZER).file)
+    return {
+        "language_id": files.fingerprint(spark, table_path(data_dir, "documents")),
+        "benchmark_decontamination": files.fingerprint(spark, table_path(data_dir, "benchmark")),
+        "best_fit_packing": hashlib.sha256(tokenizer.read_bytes()).hexdigest(),
+    }
 
 
 if __name__ == "__main__":
