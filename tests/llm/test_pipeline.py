@@ -1,12 +1,14 @@
 """The stages of the corpus pipeline, one after the other, on made-up documents."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from tests.llm.texts import documents, prose, words
+from tillroll.sources import files
 from tillroll.sources.tables import save_table, stage, table_path
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -42,6 +44,33 @@ def test_every_stage_takes_effect_on_what_the_one_before_left(spark, data_dir):
     assert set(tokens) == {*range(10), 31}
     assert all(tokens[doc_id] < 300 for doc_id in range(10))
     assert max(len(row.ids) for row in sequences) == 4 * 2_048
+    report = files.read_json(spark, f"{data_dir}/sequences/{files.REPORT_FILE}")
+    pieces = sum(len(row.doc_ids) for row in sequences)
+    assert list(report["rows"].values()) == [16, 14, 14, 12, 11, pieces]
+
+
+def test_rerun_repeats_only_the_stages_that_stopped_or_read_something_new(
+    spark, data_dir, monkeypatch
+):
+    stages = {name: Mock(wraps=lambda _, docs, __: docs) for name, _ in corpus_pipeline.STAGES}
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+
+    def rerun():
+        for each in stages.values():
+            each.reset_mock(side_effect=True)
+        tables = corpus_pipeline.save_stages(spark, data_dir, f"{data_dir}/work")
+        return [each.call_count for each in stages.values()], tables["best_fit_packing"].collect()
+
+    save_table(documents(spark, [(1, "old")]), table_path(data_dir, "documents"))
+    stages["simhash_near_dedup"].side_effect = [spark.sql("SELECT int(raise_error('stopped')) n")]
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.save_stages(spark, data_dir, f"{data_dir}/work")
+    assert rerun() == ([0, 0, 1, 1, 1], [(1, "old")])
+    assert rerun() == ([0, 0, 0, 0, 0], [(1, "old")])
+    save_table(spark.sql("SELECT 2L item_id, 'new' text"), table_path(data_dir, "benchmark"))
+    assert rerun() == ([0, 0, 0, 1, 1], [(1, "old")])
+    save_table(documents(spark, [(1, "new")]), table_path(data_dir, "documents"))
+    assert rerun() == ([1, 1, 1, 1, 1], [(1, "new")])
 
 
 def test_stages_keep_the_columns_of_odd_rows(spark, data_dir, odd_documents, odd_rows):
