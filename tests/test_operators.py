@@ -163,9 +163,13 @@ def test_lookup_equals_a_null_safe_join(spark, configure, threshold, how):
     assert_same_rows(Lookup(table, ["key"]).join(rows, how).collect(), expected.collect())
 
 
-def test_lookup_spreads_a_hot_key_over_the_tasks(spark, as_if_large, configure):
+@pytest.mark.parametrize(
+    ("partitions", "line"), [(16, "0"), (1, "id")], ids=["equal rows", "in one partition"]
+)
+def test_lookup_spreads_a_hot_key_over_the_tasks(spark, as_if_large, configure, partitions, line):
     configure({"spark.sql.shuffle.partitions": "16"})
-    rows = spark.range(0, 48_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    rows = spark.range(0, 48_000, 1, partitions)
+    rows = rows.selectExpr(f"{line} AS line", "if(id % 3 = 0, 0, id) AS id")
     joined = Lookup(spark.range(48_000), ["id"]).join(rows)
     per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 48_000 and max(per_task) < 48_000 / 6

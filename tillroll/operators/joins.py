@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 
 from tillroll.functions.amounts import tally
 from tillroll.functions.columns import all_of, column, quoted
@@ -57,8 +57,7 @@ class Lookup:
             return join_on(rows, table, self.on, how)
         tasks = shuffle_tasks(rows.sparkSession)
         pieces = F.when(self.key_hash().isin(hot_keys), tasks).otherwise(1)
-        # A row's partition is the same when its task is retried, which a random salt wouldn't be.
-        salted = rows.withColumn(_SALT, F.spark_partition_id() % pieces)
+        salted = rows.withColumn(_SALT, F.pmod(_scatter(rows), pieces).cast("int"))
         repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
         return join_on(salted, repeated, [*self.on, _SALT], how).drop(_SALT)
 
@@ -100,6 +99,16 @@ def unseen(arrived: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFra
     return Lookup(stored_keys(stored, wanted), key).join(arrived, "left_anti")
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """A number that differs between the rows of one key, also within a partition.
+
+    It is made of the row's partition and its whole numbers, which are cheap to read. Unlike random
+    numbers and sums of fractions, they are the same when a task is retried.
+    """
+    numbers = [column(each.name) for each in rows.schema if isinstance(each.dataType, IntegralType)]
+    return F.hash(F.lit(0), *numbers).cast("long") + F.spark_partition_id()
+
+
 def _row_bytes(table: DataFrame) -> Column:
     """About the memory that a row takes in a broadcast hash table."""
     sizes = [f"{16 + 8 * len(table.columns)}L"]
