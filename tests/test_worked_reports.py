@@ -186,6 +186,12 @@ def test_backtest_fits_without_the_last_twelve_months(run):
     assert_same_rows(rows, [(None, None, *errors)])
 
 
+def test_backtest_misses_all_sales_of_a_series_that_began_in_the_last_year(run):
+    lines = [(month(n), "North", 5.0) for n in range(36)] + [(month(24), "South", 24.0)]
+    rows = run(trends.sales_forecast_backtest, "order_date region sales", *lines)
+    assert_same_rows(rows, [("North", None, 5.0, 0.0, 0.0), ("South", None, 2.0, 2.0, 2.0)])
+
+
 def test_growth_needs_an_earlier_total_and_the_year_starts_afresh(run):
     lines = (month(0), 4.0), (month(1), 0.004), (month(11), 2.0), (month(12), 6.0), (month(13), 3.0)
     rows = run(trends.monthly_sales_growth, "order_date sales", *lines)

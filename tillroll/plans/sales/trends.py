@@ -75,7 +75,8 @@ def forecast_next_year(lines: DataFrame, by: Sequence[str], held_out: int = 0) -
     the same month in all years, the slope is sum(centred * sales) / sum(centred ** 2), and a level
     is that month's mean sales. Months without lines add nothing to these sums, so they are implied.
 
-    The table's last ``held_out`` months are treated as still to come.
+    The table's last ``held_out`` months are treated as still to come, so a series that began in
+    them is forecast to sell nothing.
     """
     dated = lines.where("order_date IS NOT NULL").withColumn("month", month_number("order_date"))
     first, last = dated.agg(F.min("month"), F.max("month") - held_out).first()
@@ -89,8 +90,8 @@ def forecast_next_year(lines: DataFrame, by: Sequence[str], held_out: int = 0) -
     middle = F.lit([fmean(months) for months in seasons])[F.col("ahead")]
     years = F.lit([len(months) for months in seasons])[F.col("ahead")]
 
-    past = dated.where(F.col("month") <= last)
-    observed = past.groupBy(*by, "month").agg(total("sales").alias("sales"))
+    known_sales = F.when(F.col("month") <= last, total("sales")).otherwise(0)
+    observed = dated.groupBy(*by, "month").agg(known_sales.alias("sales"))
     observed = observed.withColumn("ahead", F.pmod(F.col("month") - last - 1, F.lit(12)))
     season_sums = [F.expr(f"sum(if(ahead = {ahead}, sales, 0))") for ahead in range(12)]
     models = observed.groupBy(*by).agg(
@@ -110,7 +111,7 @@ def backtest_forecast(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """How well each series' last twelve months are forecast from the months before them.
 
     The forecast's mean absolute error stands beside the mean monthly sales, and beside the error of
-    simply expecting the same as a year before. A series that began in those months has no row.
+    simply expecting the same as a year before. Both expect 0 of a series that is new.
     """
     dated = lines.where("order_date IS NOT NULL")
     months = dated.groupBy(*by, F.trunc("order_date", "month").alias("order_date"))
