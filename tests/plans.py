@@ -15,6 +15,11 @@ def physical_plan(rows):
     return printed.getvalue()
 
 
+def estimated_bytes(rows):
+    """The size that the optimizer expects of ``rows``."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def operators(rows):
     """The names of the plan's operators, each after its inputs."""
     return re.findall(r"^\(\d+\) (\w+)", physical_plan(rows), re.MULTILINE)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.clusters import assert_is_clustering, z_scores
 from tests.compare import assert_same_rows
-from tests.plans import operators, physical_plan
+from tests.plans import estimated_bytes, operators, physical_plan
 from tests.tables import BAD_DATES
 from tillroll.functions.amounts import total
 from tillroll.functions.dates import calendar_parts
@@ -241,6 +241,16 @@ def test_large_groups_are_clustered_as_well_as_small_ones(spark):
         assert_is_clustering(np.array([row[1:3] for row in members]), [row[3] for row in members])
 
 
+def test_size_estimate_of_grouped_clusters_does_not_grow_with_the_iterations(spark):
+    points = spark.range(0, 500, 1, 2).selectExpr("'all' AS name", "pow(id / 500, 3) / 25 AS x")
+    bits = []
+    for iterations in 1, 5:
+        with pytest.warns(kmeans.NotSettledWarning):
+            clustered = cluster_per_group(points, "name", ["x"], 8, 1, max_iterations=iterations)
+        bits.append(estimated_bytes(clustered).bit_length())
+    assert bits[1] <= bits[0] + 1
+
+
 def test_settled_centres_lie_on_their_means_even_if_no_point_changes_cluster(spark):
     points = small_table(spark, [(x,) for x in (0.0, 1.0, 2.0, 500.0, 1000.0)], "x double")
     start = {0: (0.0,), 1: (500.0,), 2: (1000.0,), 3: (9000.0,)}

@@ -24,6 +24,7 @@ from tillroll.operators.kmeans import (
     mean_point,
     nearest_of,
 )
+from tillroll.sources.tables import stage
 
 # Cells are a tenth of a deviation wide near the mean and widen in proportion further out. The
 # z-scores of ten billion points then fit in 250 cells per feature.
@@ -53,7 +54,9 @@ def cluster_per_group(
         placed = models.join(points.select(group, *features)).where("NOT settled")
         moved = _next_models(models.join(_measure(placed, group, features, k)), group, k)
         everything = moved.unionByName(models.table.where("settled")).repartition(group)
-        models = Lookup(everything, [group], moving=moving)
+        # A checkpoint keeps its plan's size estimate, which the two joins would square in every
+        # iteration until that number alone fills the heap. Files are known by their real size.
+        models = Lookup(stage(everything, "cluster-models"), [group], moving=moving)
     if unsettled := models.measured["moving"]:
         complaint = f"{unsettled} groups haven't settled in {max_iterations} iterations"
         warnings.warn(complaint, NotSettledWarning, 2)
