@@ -40,6 +40,13 @@ def assert_stays_distributed(rows):
             assert "partial_" in before, step
 
 
+def shuffled_bytes(spark):
+    """The bytes that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 @contextmanager
 def stored_frames():
     """A list that gathers every DataFrame which the block checkpoints or writes."""

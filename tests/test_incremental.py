@@ -5,8 +5,10 @@ from dataclasses import asdict
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
+from tests.plans import shuffled_bytes
 from tests.stops import stopped_at
 from tests.tables import deliver, frame, messy_tables, write_tables
 from tillroll.catalog import expected_sql
@@ -31,6 +33,13 @@ def change(change_id, change_type, row_id, **line):
     return made | {"row_id": row_id, **line}
 
 
+def bulky_history(spark, lines):
+    """Lines whose order ids are 512 made-up characters that a shuffle can't compress."""
+    digests = [F.sha2(F.concat("id", F.lit(part)), 512) for part in "abcd"]
+    ids = spark.range(lines).select("id", F.concat(*digests)).toDF("row_id", "order_id")
+    return frame(spark, "order_history", [{}]).drop(*ids.columns).hint("broadcast").crossJoin(ids)
+
+
 @pytest.mark.parametrize("after", [False, True], ids=["before the write", "after the write"])
 @pytest.mark.parametrize(
     ("load", "arriving"),
@@ -86,6 +95,18 @@ def test_merge_counts_the_row_ids_that_it_changes(spark, tmp_path):
     assert_same_rows(table.read().select("row_id").collect(), [(1,), (3,), (7,), (8,), (None,)])
 
 
+def test_merge_of_a_large_log_does_not_shuffle_the_stored_lines(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    table = KeyedTable(spark, str(tmp_path), ["row_id"])
+    table.replace(bulky_history(spark, 20_000))
+    log = frame(spark, "order_changes", [change(n, "delete", n) for n in range(0, 20_000, 100)])
+    before = shuffled_bytes(spark)
+    assert changes.merge_changes(table, log) == changes.MergeReport(0, 0, 200)
+    kept = sorted(row.row_id for row in table.read().collect())
+    assert kept == [n for n in range(20_000) if n % 100]
+    assert 0 < shuffled_bytes(spark) - before < 20_000 * 512 / 10
+
+
 def test_only_affected_months_are_restated(spark, tmp_path):
     data_dir, folder = str(tmp_path / "data"), tmp_path / "job"
     history = [{"row_id": n, "order_date": date(2024, n, 1), "sales": 10.0} for n in (1, 2)]

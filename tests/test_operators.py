@@ -22,7 +22,7 @@ from tillroll.functions.amounts import total
 from tillroll.functions.dates import calendar_parts
 from tillroll.functions.strategy import marketing_strategy
 from tillroll.jobs.segmentation import save_segments
-from tillroll.operators import joins, kmeans
+from tillroll.operators import bloom, joins, kmeans
 from tillroll.operators.baskets import recurring_pairs
 from tillroll.operators.cleaning import Fences, count_copies, parse_dates
 from tillroll.operators.components import connected_components
@@ -163,6 +163,35 @@ def test_lookup_equals_a_null_safe_join(spark, configure, threshold, how):
     assert_same_rows(Lookup(table, ["key"]).join(rows, how).collect(), expected.collect())
 
 
+@pytest.mark.parametrize(
+    ("key", "wanted"),
+    [
+        ("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 4 ELSE id END", "key"),
+        ("CASE id WHEN 0 THEN double('-0.0') WHEN 7 THEN double('NaN') ELSE id END", "abs(key)"),
+        ("collate(concat('k', id), 'UTF8_LCASE')", "upper(key)"),
+        ("id", "concat('0', key)"),
+    ],
+    ids=["null and hot", "zero and NaN", "collated", "another type"],
+)
+def test_filtered_lookup_equals_a_null_safe_join(spark, configure, key, wanted):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    rows = spark.range(0, 900, 1, 3).selectExpr("id", f"{key} AS key")
+    table = rows.where("id % 7 = 0").selectExpr(f"{wanted} AS key")
+    lookup = Lookup(table, ["key"])
+    for found, how in (lookup.matched, "left_semi"), (lookup.unmatched, "left_anti"):
+        expected = joins.join_on(rows, table, ["key"], how)
+        assert sorted(map(str, found(rows).collect())) == sorted(map(str, expected.collect()))
+
+
+@pytest.mark.parametrize(("size", "most"), [(bloom.MAX_FILTER_BYTES, 5_450), (1_024, 45_000)])
+def test_bloom_filter_loses_no_key_even_when_it_is_full(spark, monkeypatch, size, most):
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", size)
+    keys = bloom.BloomFilter(spark.range(0, 50_000, 10), F.xxhash64("id"), 5_000)
+    maybe, absent = ([n for (n,) in part.collect()] for part in keys.split(spark.range(50_000)))
+    assert sorted(maybe + absent) == list(range(50_000))
+    assert all(n % 10 for n in absent) and len(maybe) < most
+
+
 @pytest.mark.parametrize(
     ("partitions", "line"), [(16, "0"), (1, "id")], ids=["equal rows", "in one partition"]
 )

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 
 from tillroll.functions.amounts import tally
 from tillroll.functions.columns import all_of, column, quoted
+from tillroll.operators.bloom import BloomFilter
 from tillroll.operators.sketches import for_sketching, frequent_values
 from tillroll.scratch import materialize
 from tillroll.session import shuffle_tasks
@@ -61,6 +63,19 @@ class Lookup:
         repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
         return join_on(salted, repeated, [*self.on, _SALT], how).drop(_SALT)
 
+    def matched(self, rows: DataFrame) -> DataFrame:
+        """A semi join for ``rows`` of which few match. Only those that may are shuffled."""
+        if self._can_filter(rows):
+            rows, _ = self._filter.split(rows)
+        return self.join(rows, "left_semi")
+
+    def unmatched(self, rows: DataFrame) -> DataFrame:
+        """An anti join for ``rows`` of which few match. The others are read again, not shuffled."""
+        if not self._can_filter(rows):
+            return self.join(rows, "left_anti")
+        candidates, others = self._filter.split(rows)
+        return others.union(self.join(candidates, "left_anti"))
+
     def is_small(self) -> bool:
         """Whether the table is within the session's broadcast threshold."""
         return self.measured["bytes"] <= _broadcast_threshold(self.table.sparkSession)
@@ -70,6 +85,16 @@ class Lookup:
         schema = self.table.schema
         return F.xxhash64(*[column(name).try_cast(schema[name].dataType) for name in self.on])
 
+    @cached_property
+    def _filter(self) -> BloomFilter:
+        return BloomFilter(self.table, self.key_hash(), self.table.count())
+
+    def _can_filter(self, rows: DataFrame) -> bool:
+        """Whether a filter spares a shuffle, may be broadcast, and hashes equal keys alike."""
+        ours, theirs = dict(self.table.dtypes), dict(rows.dtypes)
+        alike = all(ours[key] == theirs.get(key) and "collate" not in ours[key] for key in self.on)
+        return alike and not self.is_small() and _broadcast_threshold(rows.sparkSession) > 0
+
 
 def find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
     """For each lookup, the key hashes that hold more than a task's fair share of ``rows``.
@@ -87,7 +112,7 @@ def find_hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]
 
 def stored_keys(stored: DataFrame, wanted: Lookup) -> DataFrame:
     """The keys of ``wanted`` that occur in the much larger ``stored``, each once."""
-    return wanted.join(stored.select(wanted.on), "left_semi").distinct()
+    return wanted.matched(stored.select(wanted.on)).distinct()
 
 
 def unseen(arrived: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -79,7 +79,7 @@ def restate_monthly_report(report: KeyedTable, history: DataFrame, changes: Data
     A month's new figures are its first reported ones, minus the replaced lines, plus the new ones.
     """
     winners = Lookup(winning_changes(changes, ["order_date", "sales"]), ["row_id"])
-    leaving = winners.join(history, "left_semi").selectExpr("order_date", "sales", "-1 AS sign")
+    leaving = winners.matched(history).selectExpr("order_date", "sales", "-1 AS sign")
     entering = winners.table.where(~F.col(DELETED)).selectExpr("order_date", "sales", "1 AS sign")
     shifts = _per_month(leaving.union(entering)).withColumn("affected", F.lit(True))
     # A month restated earlier goes back if the change that entered it has been superseded since.

@@ -70,7 +70,7 @@ class KeyedTable:
         live = changed.where(~F.col(DELETED)).drop(DELETED)
         if full is None:
             return live
-        return Lookup(changed.select(self.key), self.key).join(full, "left_anti").unionByName(live)
+        return Lookup(changed.select(self.key), self.key).unmatched(full).unionByName(live)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Keys may repeat here."""
