@@ -123,6 +123,20 @@ def test_only_affected_months_are_restated(spark, tmp_path):
     )
 
 
+def test_large_mart_update_does_not_shuffle_the_stored_lines(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    mart, history = StoredMart(spark, str(tmp_path)), bulky_history(spark, 20_000)
+    sent = frame(spark, "order_feed", [{"row_id": n, "sales": 5.0} for n in range(19_800, 20_200)])
+    log = frame(spark, "order_changes", [change(n, "delete", n) for n in range(0, 20_200, 100)])
+    before = shuffled_bytes(spark)
+    mart.update(history, sent, log, Thresholds(1, 1.0, 9.0))
+    assert 0 < shuffled_bytes(spark) - before < 20_000 * 512 / 10
+    kept = sorted(row.row_id for row in mart.tables["fact_trans"].read().collect())
+    assert kept == [n for n in range(20_200) if n % 100]
+    report = json.loads((tmp_path / "loads" / "1" / REPORT_FILE).read_text())
+    assert report == {"lines_added": 198, "lines_removed": 200}
+
+
 def test_stopped_mart_update_ends_equal_to_a_full_rebuild(spark, tmp_path):
     data_dir, folder = str(tmp_path / "data"), tmp_path / "job"
     later = half_delivered(data_dir, "order_changes")

@@ -93,16 +93,19 @@ class StoredMart:
         stored = self.tables["cleaned"].read()
         winners = materialize(winning_changes(changes, ORDER_COLUMNS))
         corrected = Lookup(winners.select("row_id"), ["row_id"])
-        uncorrected = materialize(corrected.join(arrived, "left_anti").distinct())
+        uncorrected = materialize(corrected.unmatched(arrived).distinct())
         new = unseen(uncorrected, stored, ["row_id"])
-        entering = new.unionByName(winners.where(~F.col(DELETED)).drop(DELETED))
-        leaving = corrected.join(stored, "left_semi")
+        entering = winners.where(~F.col(DELETED)).drop(DELETED)
+        leaving = corrected.matched(stored)
         moves = entering.selectExpr("*", "1 AS entering", "0 AS leaving")
         moves = moves.unionByName(leaving.selectExpr("*", "0 AS entering", "1 AS leaving"))
         counts = [F.sum(name).alias(name) for name in ("entering", "leaving")]
         lines = materialize(moves.groupBy(*ORDER_COLUMNS).agg(*counts))
-        changed = lines.where("entering != leaving").select("row_id").distinct()
-        return Lookup(changed, ["row_id"]).join(lines, "left_semi")
+        ids = lines.groupBy("row_id").agg(F.expr("bool_and(entering = leaving) AS unchanged"))
+        unchanged = Lookup(ids.where("unchanged").select("row_id"), ["row_id"])
+        # A new row id is neither stored nor corrected, so there is nothing to set its line against.
+        added = new.selectExpr("*", "1L AS entering", "0L AS leaving")
+        return unchanged.unmatched(lines).unionByName(added)
 
     def _apply(self, load_no: int) -> None:
         lines = self.spark.read.parquet(self._load(load_no))

@@ -121,7 +121,7 @@ def unseen(arrived: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFra
     A plain anti join would shuffle every stored key, however few rows have arrived.
     """
     wanted = Lookup(arrived.select(*key).distinct(), key)
-    return Lookup(stored_keys(stored, wanted), key).join(arrived, "left_anti")
+    return Lookup(stored_keys(stored, wanted), key).unmatched(arrived)
 
 
 def _scatter(rows: DataFrame) -> Column:

@@ -110,7 +110,7 @@ class KeyedTable:
         combined = [merge(column(name)).alias(name) for name, merge in combine.items()]
         arrived = Lookup(increments.groupBy(self.key).agg(*combined), self.key)
         merged = (
-            arrived.join(self.read(), "left_semi")
+            arrived.matched(self.read())
             .unionByName(arrived.table.withColumn(LOAD_NO, F.lit(load_no - 1)))
             .groupBy(self.key)
             .agg(*combined, F.max(LOAD_NO).alias(LOAD_NO))
