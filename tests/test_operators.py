@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from datetime import date
 from fractions import Fraction
@@ -22,7 +23,7 @@ from tillroll.functions.amounts import total
 from tillroll.functions.dates import calendar_parts
 from tillroll.functions.strategy import marketing_strategy
 from tillroll.jobs.segmentation import save_segments
-from tillroll.operators import bloom, joins, kmeans
+from tillroll.operators import bloom, cubes, joins, kmeans
 from tillroll.operators.baskets import recurring_pairs
 from tillroll.operators.cleaning import Fences, count_copies, parse_dates
 from tillroll.operators.components import connected_components
@@ -253,6 +254,17 @@ def test_distinct_counts_equal_those_of_a_plain_cube(spark, as_if_large):
     assert_same_rows(found.collect(), expected.select("id", "a", "b", "c", "keys").collect())
 
 
+def test_distinct_counts_take_more_tasks_rather_than_larger_ones(spark):
+    def tasks(count):
+        rows = spark.range(count).selectExpr("id", *[f"id % 3 AS {axis}" for axis in "abcdefgh"])
+        plan = physical_plan(distinct_counts(rows, list("abcdefgh"), "id"))
+        (found,) = re.findall(r"hashpartitioning\(id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
+        return int(found)
+
+    per_task, cores = cubes.MEMBERS_PER_TASK // 2**8, spark.sparkContext.defaultParallelism
+    assert [tasks(n * cores * per_task) for n in (2, 20)] == [2 * cores, 20 * cores]
+
+
 def test_large_groups_are_clustered_as_well_as_small_ones(spark):
     draw = np.random.default_rng(5)
     groups = {

@@ -4,13 +4,19 @@ A subtotal's ``ROLLED_UP`` has one bit per axis that is summed over, the first a
 SQL's ``grouping_id``. Those axes are null.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import MAX_SHUFFLE_TASKS
+
 ROLLED_UP = "rolled_up"
 
+# What a task has to keep distinct if each of its rows is rolled up along every axis.
+MEMBERS_PER_TASK = 4_000_000
+
 
 def in_every_subtotal(cells: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Each row once for every subset of ``axes``."""
@@ -25,7 +31,12 @@ def distinct_counts(rows: DataFrame, axes: Sequence[str], key: str) -> DataFrame
     counted twice along an axis on which its own rows differ, and most keys have few such axes or
     none. So a key is rolled up and made distinct along those alone; along the others, the counts
     simply add up. One task sees a key's distinct cells, which are at most as many as the cube has.
+
+    ``rows`` are counted first, to give every task a bounded share. Left to itself, Spark sizes the
+    tasks by their compressed input, which says little about what they hold after the roll-up.
     """
+    needed = math.ceil(rows.count() * 2 ** len(axes) / MEMBERS_PER_TASK)
+    tasks = min(max(needed, rows.sparkSession.sparkContext.defaultParallelism), MAX_SHUFFLE_TASKS)
     same_key = Window.partitionBy(key)
     differences = [
         F.when(F.col(axis).eqNullSafe(F.first(axis).over(same_key)), 0).otherwise(bit)
@@ -35,6 +46,7 @@ def distinct_counts(rows: DataFrame, axes: Sequence[str], key: str) -> DataFrame
         rows.where(F.isnotnull(key))
         .select(key, *axes)
         .distinct()
+        .repartition(tasks, key)
         .withColumns({"varying": sum(differences), ROLLED_UP: F.lit(0)})
         .withColumn("varying", F.bit_or("varying").over(same_key))
     )
